@@ -8,6 +8,7 @@ per item rather than once per exported version.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -18,6 +19,15 @@ from pyspark.sql.functions import pandas_udf
 
 from realign.functions import payload as P
 
+try:
+    # Ship the payload rules with each UDF so executors need not have the package installed.
+    from pyspark import cloudpickle as _cloudpickle
+    import sys as _sys
+    _cloudpickle.register_pickle_by_value(P)
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError, AttributeError):
+    pass
+
 
 def _decoded(segment, text):
     return P.decode(text, segment)
@@ -73,6 +83,29 @@ def _rule_unwrap_choice(segment, text):
     return P.to_text(P.unchoice(value, segment))
 
 
+def _attribute_member(name, integer_width):
+    def rule(segment, text):
+        value = _decoded(segment, text)
+        if not isinstance(value, dict):
+            return None
+        return P.to_text(P.repair_printed(value.get(name), integer_width))
+    return rule
+
+
+def _rule_path_types(segment, text):
+    value = P.decode(text, segment, unwrap=False)
+    if value is P._MISSING or value is None:
+        return None
+    return json.dumps(P.path_types(value))
+
+
+def _rule_top_types(segment, text):
+    value = P.decode(text, segment, unwrap=False)
+    if value is P._MISSING or value is None:
+        return None
+    return json.dumps(P.top_level_types(value))
+
+
 def _rule_migrate(segment, text):
     name = (segment or "").upper()
     if name.endswith("ATTRIBUTES"):
@@ -84,6 +117,10 @@ def _rule_migrate(segment, text):
 
 RULES: dict[str, Callable] = {
     "migrate": _rule_migrate,
+    "printed_street": _attribute_member("street", True),
+    "printed_title": _attribute_member("title", False),
+    "path_types": _rule_path_types,
+    "top_types": _rule_top_types,
     "decode": _rule_decode,
     "decode_keep_wrappers": _rule_decode_keep_wrappers,
     "decode_items": _rule_decode_items,

@@ -360,3 +360,46 @@ def media_documents(rows: DataFrame, country: str = "ae", run_time: str = "2025-
     """Media envelopes within the document size limit (in characters)."""
     sized = media_documents_sized(rows, country, run_time)
     return sized.where(F.col("chars") <= limit).select(*ENVELOPE_COLUMNS)
+
+
+# ---------------------------------------------------------------- optional and restricted fields
+
+def optional_field(df: DataFrame, name: str, payload: Column, dtype: str = "string") -> Column:
+    """A field read when present: the top-level column if the schema has it, else the payload's.
+
+    Fields absent from both give a null of the requested type.
+    """
+    from_payload = F.try_variant_get(payload, f"$.{name}", dtype)
+    if name in df.columns:
+        return F.coalesce(F.col(name).try_cast(dtype), from_payload)
+    return from_payload
+
+
+# PRICE payload fields allowed in a rebuilt payload (``amount`` is left out).
+PRICE_ALLOW_LIST = (
+    "FilterAmount", "SortAmount", "downpayment", "number_of_cheques", "number_of_mortgage_years",
+    "amounts", "type", "minimal_rental_period", "on_request", "utilities_inclusive",
+    "payment_methods", "mortgage", "obligation", "value_affected",
+)
+
+
+def _as_variant(col: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(F.to_json(F.struct(col.alias("v")))), "$.v", "variant")
+
+
+def restricted_payload(df: DataFrame, plain: Column, allowed=PRICE_ALLOW_LIST) -> Column:
+    """JSON object of the allowed fields found: a non-null top-level column first, else the payload's.
+
+    Null when no allowed field is found.
+    """
+    v = F.try_parse_json(plain)
+    fields = []
+    for f in allowed:
+        from_payload = F.try_variant_get(v, f"$.{f}", "variant")
+        if f in df.columns:
+            top = F.col(f)
+            fields.append(F.when(top.isNotNull(), _as_variant(top)).otherwise(from_payload).alias(f))
+        else:
+            fields.append(from_payload.alias(f))
+    text = F.to_json(F.struct(*fields))
+    return F.when(text != "{}", text)

@@ -117,3 +117,16 @@ def migrate_references(references: DataFrame, country: str = "AE") -> DataFrame:
         prefix_id(country, "listing_id").alias("catalog_id"),
         F.col("client_id"),
     )
+
+
+def replace_scope(catalog: DataFrame, rows: DataFrame, state_map: DataFrame, scope_ids: DataFrame,
+                  country: str = "AE") -> DataFrame:
+    """The catalog with the scoped listings deleted and migrated again.
+
+    Rows outside the scope (and other countries) are kept unchanged; an empty
+    scope leaves the catalog as it is.
+    """
+    from realign.operators.mutate import delete_catalog
+    remaining, _ = delete_catalog(catalog, scope_ids, country)
+    fresh = migrate_segments(rows.join(scope_ids, "listing_id", "left_semi"), state_map, country)
+    return remaining.unionByName(fresh, allowMissingColumns=True)
