@@ -725,3 +725,69 @@ def approx_listing_cardinality(spark: SparkSession, base: str, country: str = CO
     segs = spark.createDataFrame([(s,) for s in V.SIX], "segment string")
     return segs.join(src, "segment", "left").join(tgt, "segment", "left").na.fill(
         0.0, ["source_listings", "target_listings"])
+
+
+# ---------------------------------------------------------------- items, ingest, schemas, reports
+
+def decode_items(spark: SparkSession, base: str) -> DataFrame:
+    """Plain typed rows of the readable exported item lines."""
+    from realign.sources.items import decode_items as dec
+    return dec(_t(spark, base).item_lines)
+
+
+def encode_items(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog rows as type-tagged item lines."""
+    from realign.sources.items import encode_items as enc
+    c = _t(spark, base).catalog_rows
+    return c.select("catalog_id", "segment", enc(c).alias("line"))
+
+
+def ingest_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Validated, de-duplicated export rows with payloads normalised to plain JSON."""
+    from realign.sources.ingest import ingest_listings as ing
+    accepted, _ = ing(_t(spark, base).listing_rows)
+    return accepted
+
+
+def infer_payload_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Union of field paths and JSON types over every ATTRIBUTES payload."""
+    from realign.operators.schema_infer import infer_payload_schema as inf
+    rows = L.keyed_rows(_t(spark, base).listing_rows, ["ATTRIBUTES"]).where(F.col("data").isNotNull())
+    return inf(rows)
+
+
+def type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level ATTRIBUTES fields arriving with several JSON types."""
+    from realign.operators.schema_infer import type_conflicts as tc
+    rows = L.keyed_rows(_t(spark, base).listing_rows, ["ATTRIBUTES"]).where(F.col("data").isNotNull())
+    return tc(rows)
+
+
+def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_time: str = RUN_TIME,
+                 prefix: str | None = None) -> DataFrame:
+    """Publish the reconciliation summary and resync list as JSON; returns the summary read back."""
+    import os
+    from realign.session import checkpoint_dir
+    from realign.sources.sinks import write_report as publish
+    media, docs = diff_media(spark, base, country.lower()), diff_documents(spark, base, country.lower())
+    frames = {
+        "summary": V.reconcile_summary(media, docs),
+        "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id").unionByName(
+            media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),
+        "counts": reconcile_counts(spark, base, country),
+    }
+    folder = publish(frames, prefix or os.path.join(checkpoint_dir(spark), "reports"), country, run_time)
+    return spark.read.schema(frames["summary"].schema).json(os.path.join(folder, "summary"))
+
+
+def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
+    """The catalog kept current from the change export read as a stream."""
+    from realign.streaming.changes import stream_catalog_upsert as run
+    out = run(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+    return out.select("catalog_id", "segment", "updated_at", "state_type", "category", "price_type")
+
+
+def stream_search_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
+    """Search envelopes kept current from the change export read as a stream."""
+    from realign.streaming.changes import stream_search_documents as run
+    return run(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
