@@ -438,7 +438,7 @@ def upsert_by_key(spark: SparkSession, base: str, country: str = COUNTRY) -> Dat
     """The catalog after merging a full migration run by (catalog_id, segment)."""
     t = _t(spark, base)
     incoming = M.migrate_segments(t.listing_rows, t.state_map, country)
-    merged = X.upsert_by_key(t.catalog_rows, incoming, ["catalog_id", "segment"], check=False)
+    merged = X.upsert_by_key(t.catalog_rows, incoming, ["catalog_id", "segment"])
     return merged.select(*_CATALOG_VIEW)
 
 
@@ -544,9 +544,12 @@ def trial_rows(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- deletes
 
 def delete_catalog(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
-    """Catalog rows remaining after deleting the run scope of one country."""
+    """Catalog rows remaining after deleting the run scope of one country.
+
+    Clients select the listings any of whose METADATA versions they own.
+    """
     t = _t(spark, base)
-    scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients)
+    scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients, any_version=True)
     remaining, _ = X.delete_catalog(t.catalog_rows, scope, country)
     return remaining.select("catalog_id", "segment", "updated_at", "state_type")
 
@@ -752,7 +755,9 @@ def ingest_listings(spark: SparkSession, base: str) -> DataFrame:
 def infer_payload_schema(spark: SparkSession, base: str) -> DataFrame:
     """Union of field paths and JSON types over every ATTRIBUTES payload."""
     from realign.operators.schema_infer import infer_payload_schema as inf
-    rows = L.keyed_rows(_t(spark, base).listing_rows, ["ATTRIBUTES"]).where(F.col("data").isNotNull())
+    raw = _t(spark, base).listing_rows
+    rows = raw.withColumn("segment", K.segment_name(raw)).where(
+        (F.col("segment") == K.seg("ATTRIBUTES")) & F.col("data").isNotNull())
     return inf(rows)
 
 

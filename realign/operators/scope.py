@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realign.functions.keys import prefix_id, seg
+from realign.functions.keys import prefix_id
 from realign.operators.latest import latest_of_segment
 
 
@@ -42,22 +42,33 @@ def resolve_clients(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
         .select("listing_id", "client_id")
 
 
+def listings_ever_owned(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
+    """Distinct listings having any METADATA row (any version) owned by one of the clients."""
+    from realign.operators.latest import keyed_rows
+    meta = keyed_rows(rows, ["METADATA"]).select("listing_id", "client_id")
+    return meta.join(client_ids(scope_clients), "client_id", "left_semi").select("listing_id").distinct()
+
+
 def has_rows(df: DataFrame) -> bool:
     """Whether a frame holds any row (reads at most one row)."""
     return len(df.limit(1).collect()) > 0
 
 
 def run_scope(rows: DataFrame, scope_listings: DataFrame | None,
-              scope_clients: DataFrame | None) -> DataFrame:
+              scope_clients: DataFrame | None, any_version: bool = False) -> DataFrame:
     """Listing ids a run covers: the listing list if it has ids, else the clients' listings.
 
-    Listings win over clients.  An empty scope selects nothing.
+    Listings win over clients.  Clients own a listing through its current
+    METADATA row, or through any METADATA version with ``any_version``.  An
+    empty scope selects nothing.
     """
     if scope_listings is not None:
         ids = listing_ids(scope_listings)
         if has_rows(ids):
             return ids
     if scope_clients is not None:
+        if any_version:
+            return listings_ever_owned(rows, scope_clients)
         return resolve_clients(rows, scope_clients).select("listing_id").distinct()
     return rows.sparkSession.createDataFrame([], "listing_id string")
 
@@ -96,7 +107,3 @@ def web_ids_of(rows: DataFrame, scope_ids: DataFrame) -> DataFrame:
     ids = meta.select(F.explode(F.array_union(F.coalesce("web_ids", F.array().cast("array<string>")),
                                               F.array("web_id"))).alias("id"))
     return ids.where(F.col("id").isNotNull()).distinct()
-
-
-def segment_of(name: str):
-    return seg(name)
