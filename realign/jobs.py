@@ -17,6 +17,7 @@ from realign.functions.payload_udfs import payload_rule
 from realign.functions.states import raw_state_type, state_stage, translate_states
 from realign.functions.times import instant, run_time_text, run_version
 from realign.operators import latest as L
+from realign.operators.latest import RANKED_ROWS_SQL
 from realign.operators import mutate as X
 from realign.operators import nulls as N
 from realign.operators import scope as S
@@ -796,3 +797,107 @@ def stream_search_documents(spark: SparkSession, base: str, country: str = "ae")
     """Search envelopes kept current from the change export read as a stream."""
     from realign.streaming.changes import stream_search_documents as run
     return run(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COUNT_BY_SQL = """
+WITH c AS (SELECT * FROM catalog_rows WHERE starts_with(catalog_id, 'AE#'))
+SELECT 'segment' AS dimension, segment AS value, count(*) AS rows FROM c GROUP BY segment
+UNION ALL SELECT 'state', state_type, count(*) FROM c WHERE segment = 'SEGMENT#STATE' GROUP BY state_type
+UNION ALL SELECT 'total', 'all', count(*) FROM c"""
+
+DISTINCT_KEYS_SQL = """
+SELECT count(*) AS rows, count(DISTINCT change_seq) AS distinct_rows, count(DISTINCT listing_id) AS listings,
+       count(DISTINCT CASE WHEN listing_id IS NOT NULL AND coalesce(segment, SK) IS NOT NULL
+                           THEN (listing_id, coalesce(segment, SK)) END) AS items,
+       count(*) FILTER (WHERE listing_id IS NULL) AS null_ids
+FROM listing_rows"""
+
+PREFIX_ID_SQL = "SELECT 'AE#' || listing_id AS catalog_id, coalesce(segment, SK) AS segment, change_seq FROM listing_rows"
+
+REKEY_REFERENCE_SQL = """
+SELECT PK AS old_pk, 'AE#REFERENCE#' || substr(PK, 11) AS PK, SK FROM reference_rows
+WHERE starts_with(PK, 'REFERENCE#')"""
+
+MIGRATE_REFERENCES_SQL = """
+SELECT 'AE#REFERENCE#' || substr(PK, 11) AS PK, coalesce(SK, 'SK#NONE') AS SK,
+       'AE#' || listing_id AS catalog_id, client_id FROM reference_rows WHERE starts_with(PK, 'REFERENCE#')"""
+
+ASSERT_KEYS_SQL = """
+SELECT count(*) AS rows, count(*) FILTER (WHERE listing_id IS NULL) AS null_catalog_id,
+       count(*) FILTER (WHERE segment IS NULL AND SK IS NULL) AS null_segment,
+       count(*) FILTER (WHERE listing_id IS NULL) = 0 AND count(*) FILTER (WHERE segment IS NULL AND SK IS NULL) = 0 AS ok
+FROM listing_rows"""
+
+TRIAL_ROWS_SQL = """
+SELECT segment, listing_id, change_seq FROM (
+  SELECT coalesce(segment, SK) AS segment, listing_id, change_seq,
+         row_number() OVER (PARTITION BY coalesce(segment, SK) ORDER BY listing_id, change_seq) AS rn
+  FROM listing_rows WHERE listing_id IS NOT NULL AND coalesce(segment, SK) IS NOT NULL) WHERE rn = 1"""
+
+SCAN_SEGMENT_SQL = """
+SELECT listing_id, coalesce(segment, SK) AS segment, created_at, updated_at, data, price_type, type, change_seq
+FROM listing_rows WHERE coalesce(segment, SK) = 'SEGMENT#PRICE'"""
+
+LOOKUP_SEGMENT_SQL = f"""
+SELECT listing_id, created_at, updated_at, data, state_type, change_seq FROM ({RANKED_ROWS_SQL})
+WHERE rn = 1 AND seg = 'SEGMENT#STATE'
+  AND listing_id IN (SELECT listing_id FROM scope_listings WHERE listing_id IS NOT NULL)"""
+
+LOOKUP_ENTITIES_SQL = f"""
+SELECT listing_id, seg AS segment, updated_at, data, change_seq FROM ({RANKED_ROWS_SQL})
+WHERE rn = 1 AND seg IN ('SEGMENT#AMENITIES', 'SEGMENT#ATTRIBUTES', 'SEGMENT#DESCRIPTION', 'SEGMENT#PRICE',
+                         'SEGMENT#METADATA', 'SEGMENT#STATE', 'SEGMENT#MEDIA')
+  AND listing_id IN (SELECT listing_id FROM scope_listings WHERE listing_id IS NOT NULL)"""
+
+EXTRACT_METADATA_SQL = f"""
+SELECT listing_id, client_id AS clientId, location_id AS locationId, assigned_to_id AS assignedToId,
+       created_by_id AS createdById, updated_by_id AS updatedById, coalesce(reference, listing_id) AS reference,
+       created_at AS createdAt, first_published_at AS firstPublishedAt,
+       coalesce(published_at, first_published_at) AS publishedAt
+FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#METADATA'"""
+
+EXTRACT_DESCRIPTION_SQL = f"""
+SELECT listing_id, description.en AS en, description.ar AS ar
+FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#DESCRIPTION'"""
+
+STAMP_TIMES_SQL = f"""
+SELECT listing_id, substr(created_at, 1, 10) AS created_date, '2025-01-01T00:00:00Z' AS run_time,
+       1735689600000000000 AS version
+FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#METADATA'"""
+
+REMAP_VALUES_SQL = f"""
+SELECT listing_id, lower(state_type) AS raw, coalesce(m.to_state, lower(state_type)) AS mapped
+FROM ({RANKED_ROWS_SQL}) r LEFT JOIN state_map m ON m.from_state = lower(r.state_type)
+WHERE rn = 1 AND seg = 'SEGMENT#STATE' AND state_type IS NOT NULL"""
+
+STATE_STAGE_SQL = """
+SELECT catalog_id, state_type,
+  CASE WHEN state_type IN ('draft', 'draft_pending_approval', 'rejected', 'approved', 'unpublished',
+                           'validation_requested', 'validation_failed', 'allocation_requested', 'allocation_failed')
+         THEN 'draft'
+       WHEN starts_with(state_type, 'live') THEN 'live'
+       WHEN starts_with(state_type, 'takendown') THEN 'takendown'
+       WHEN starts_with(state_type, 'archived') THEN 'archived'
+       ELSE state_type END AS stage
+FROM catalog_rows WHERE segment = 'SEGMENT#STATE'"""
+
+PURGE_COUNTRY_SQL = "SELECT * FROM search_rows WHERE country IS DISTINCT FROM 'sa'"
+
+IMAGE_TOTAL_SQL = """
+SELECT country, count(*) AS documents,
+       CAST(sum(coalesce(json_array_length(try_cast(data AS JSON), '$.images'), 0)) AS BIGINT) AS images
+FROM search_rows WHERE SK = 'SEGMENT#media' GROUP BY country"""
+
+TOMBSTONE_AND_DELETE_SQL = """
+SELECT DISTINCT PK, 'SEGMENT#catalog' AS SK, 'ae' AS country, '{}' AS data, 'listing.updated' AS status,
+       '2025-01-01T00:00:00Z' AS updated_at, 1735689600000000000 AS version
+FROM search_rows WHERE SK = 'SEGMENT#catalog' AND country = 'ae'
+  AND PK IN (SELECT listing_id FROM scope_listings WHERE listing_id IS NOT NULL)"""
+
+DELETE_REFERENCES_SQL = """
+SELECT * FROM catalog_refs r
+WHERE NOT (starts_with(PK, 'AE#REFERENCE#')
+           AND coalesce(catalog_id IN (SELECT 'AE#' || listing_id FROM scope_listings WHERE listing_id IS NOT NULL), false)
+           AND coalesce(client_id IN (SELECT client_id FROM scope_clients WHERE client_id IS NOT NULL), false))"""

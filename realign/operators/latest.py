@@ -100,3 +100,42 @@ def entity_rows(rows: DataFrame, segment_columns: Mapping[str, Sequence[str]],
         aggs.append(F.max_by(F.col("updated_at"),
                              F.when(up.isNotNull(), F.struct(up, F.col("change_seq")))).alias("updated_at"))
     return keyed.groupBy("listing_id").agg(*aggs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def sql_instant(col: str) -> str:
+    """DuckDB expression of a text time as an instant: no zone is UTC, unparsable is null."""
+    return (f"try_cast(CASE WHEN regexp_matches(trim({col}), '(Z|z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+            f"THEN trim({col}) ELSE trim({col}) || 'Z' END AS TIMESTAMPTZ)")
+
+
+# Rows of the export keyed by (listing_id, segment) with their version instant.
+KEYED_ROWS_SQL = f"""
+SELECT *, coalesce(segment, SK) AS seg,
+       coalesce({sql_instant('updated_at')}, {sql_instant('created_at')}) AS t
+FROM listing_rows WHERE listing_id IS NOT NULL AND coalesce(segment, SK) IS NOT NULL"""
+
+# The current version of every (listing_id, segment) item as a ranked CTE body.
+RANKED_ROWS_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY listing_id, seg ORDER BY t DESC NULLS LAST, change_seq DESC) AS rn
+FROM ({KEYED_ROWS_SQL})"""
+
+LATEST_PER_SEGMENT_SQL = f"""
+SELECT listing_id, seg AS segment, change_seq, updated_at, created_at
+FROM ({RANKED_ROWS_SQL}) WHERE rn = 1"""
+
+MERGE_ENTITY_COLUMNS_SQL = f"""
+WITH p AS (
+  SELECT *, {sql_instant('updated_at')} AS u,
+         CASE seg WHEN 'SEGMENT#METADATA' THEN 0 WHEN 'SEGMENT#AMENITIES' THEN 1
+                  WHEN 'SEGMENT#ATTRIBUTES' THEN 2 WHEN 'SEGMENT#DESCRIPTION' THEN 3
+                  WHEN 'SEGMENT#MEDIA' THEN 4 WHEN 'SEGMENT#PRICE' THEN 5 WHEN 'SEGMENT#STATE' THEN 6
+                  ELSE 7 END AS pr
+  FROM ({KEYED_ROWS_SQL}))
+SELECT listing_id,
+  arg_max(updated_at, (u, change_seq)) FILTER (WHERE u IS NOT NULL) AS updated_at,
+  (array_agg(client_id ORDER BY pr, t DESC NULLS LAST, change_seq DESC) FILTER (WHERE client_id IS NOT NULL))[1] AS client_id,
+  (array_agg(reference ORDER BY pr, t DESC NULLS LAST, change_seq DESC) FILTER (WHERE reference IS NOT NULL))[1] AS reference,
+  (array_agg(created_at ORDER BY pr, t DESC NULLS LAST, change_seq DESC) FILTER (WHERE created_at IS NOT NULL))[1] AS created_at
+FROM p GROUP BY listing_id"""

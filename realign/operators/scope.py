@@ -107,3 +107,35 @@ def web_ids_of(rows: DataFrame, scope_ids: DataFrame) -> DataFrame:
     ids = meta.select(F.explode(F.array_union(F.coalesce("web_ids", F.array().cast("array<string>")),
                                               F.array("web_id"))).alias("id"))
     return ids.where(F.col("id").isNotNull()).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _latest_metadata_sql() -> str:
+    from realign.operators.latest import RANKED_ROWS_SQL
+    return f"SELECT * FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#METADATA'"
+
+
+RESOLVE_CLIENTS_SQL = f"""
+SELECT listing_id, client_id FROM ({_latest_metadata_sql()})
+WHERE client_id IN (SELECT client_id FROM scope_clients)"""
+
+REFERENCES_BY_CLIENT_SQL = """
+SELECT * FROM reference_rows
+WHERE starts_with(PK, 'REFERENCE#')
+  AND SK IN (SELECT 'CLIENT#' || client_id FROM scope_clients WHERE client_id IS NOT NULL)"""
+
+REFERENCES_BY_KEY_SQL = f"""
+WITH m AS (SELECT * FROM ({_latest_metadata_sql()})
+           WHERE listing_id IN (SELECT listing_id FROM scope_listings WHERE listing_id IS NOT NULL)),
+w AS (SELECT DISTINCT x AS id FROM (SELECT unnest(list_append(coalesce(web_ids, []), web_id)) AS x FROM m)
+      WHERE x IS NOT NULL)
+SELECT * FROM reference_rows WHERE PK = SK AND PK IN (SELECT 'WEBID#' || id FROM w)"""
+
+APPLY_SCOPE_SQL = f"""
+WITH l AS (SELECT DISTINCT listing_id FROM scope_listings WHERE listing_id IS NOT NULL),
+c AS (SELECT listing_id FROM ({_latest_metadata_sql()})
+      WHERE client_id IN (SELECT client_id FROM scope_clients)),
+s AS (SELECT listing_id FROM l UNION SELECT listing_id FROM c WHERE NOT EXISTS (SELECT 1 FROM l))
+SELECT listing_id, segment, SK, updated_at, change_seq FROM listing_rows
+WHERE listing_id IN (SELECT listing_id FROM s)"""

@@ -381,3 +381,82 @@ def sample_failures(ids: DataFrame, media_diff: DataFrame, pairs: DataFrame,
         F.lit("state_mismatch").alias("kind"),
         prefix_id(country, "listing_id").alias("id")).orderBy("id").limit(state_mismatches)
     return a.unionByName(b).unionByName(c)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SIX_SQL = ", ".join(f"'{s}'" for s in SIX)
+
+RECONCILE_COUNTS_SQL = f"""
+WITH s AS (SELECT DISTINCT listing_id, coalesce(segment, SK) AS seg FROM listing_rows
+           WHERE listing_id IS NOT NULL AND coalesce(segment, SK) IN ({_SIX_SQL})),
+sc AS (SELECT seg, count(*) AS n FROM s GROUP BY seg),
+tc AS (SELECT segment AS seg, count(*) AS n FROM catalog_rows
+       WHERE starts_with(catalog_id, 'AE#') AND segment IN ({_SIX_SQL}) GROUP BY segment),
+j AS (SELECT coalesce(sc.seg, tc.seg) AS segment, coalesce(sc.n, 0) AS source_rows, coalesce(tc.n, 0) AS target_rows
+      FROM sc FULL JOIN tc ON sc.seg = tc.seg)
+SELECT segment, source_rows, target_rows, source_rows - target_rows AS difference FROM j
+UNION ALL
+SELECT 'TOTAL', CAST(coalesce(sum(source_rows), 0) AS BIGINT), CAST(coalesce(sum(target_rows), 0) AS BIGINT),
+       CAST(coalesce(sum(source_rows), 0) - coalesce(sum(target_rows), 0) AS BIGINT) FROM j"""
+
+RECONCILE_IDS_SQL = f"""
+WITH e AS (SELECT DISTINCT 'AE#' || listing_id AS catalog_id, coalesce(segment, SK) AS segment FROM listing_rows
+           WHERE listing_id IS NOT NULL AND coalesce(segment, SK) IN ({_SIX_SQL}))
+SELECT catalog_id, segment,
+       EXISTS (SELECT 1 FROM catalog_rows c WHERE c.catalog_id = e.catalog_id AND c.segment = e.segment) AS present
+FROM e"""
+
+COVERAGE_AUDIT_SQL = f"""
+WITH e AS (SELECT DISTINCT listing_id FROM listing_rows
+           WHERE listing_id IS NOT NULL AND coalesce(segment, SK) IN ({_SIX_SQL})),
+w AS (SELECT DISTINCT substr(catalog_id, 4) AS listing_id FROM catalog_rows WHERE starts_with(catalog_id, 'AE#'))
+SELECT coalesce(e.listing_id, w.listing_id) AS listing_id,
+       CASE WHEN w.listing_id IS NULL THEN 'missing' ELSE 'extra' END AS side
+FROM e FULL JOIN w ON e.listing_id = w.listing_id
+WHERE e.listing_id IS NULL OR w.listing_id IS NULL"""
+
+KEY_PRESENCE_SQL = """
+WITH s AS (SELECT DISTINCT listing_id FROM listing_rows
+           WHERE listing_id IS NOT NULL AND coalesce(segment, SK) = 'SEGMENT#METADATA')
+SELECT listing_id,
+       listing_id IN (SELECT PK FROM search_rows WHERE SK = 'SEGMENT#catalog' AND country = 'ae') AS found
+FROM s"""
+
+DOCUMENT_PRESENCE_SQL = f"""
+WITH k AS ({KEY_PRESENCE_SQL}),
+a AS (SELECT count(*) AS source_records, count(*) FILTER (WHERE found) AS migrated_records FROM k),
+d AS (SELECT count(*) AS destination_records FROM search_rows WHERE SK = 'SEGMENT#catalog' AND country = 'ae')
+SELECT source_records, destination_records, migrated_records, source_records - migrated_records AS missing_records,
+       CASE WHEN source_records = 0 THEN 0.0 ELSE round(migrated_records * 100.0 / source_records, 2) END AS success_rate,
+       CASE WHEN source_records = 0 THEN 0.0
+            ELSE round((source_records - migrated_records) * 100.0 / source_records, 2) END AS failure_rate
+FROM a, d"""
+
+CHECK_SHAPES_SQL = """
+WITH c AS (SELECT * FROM catalog_rows WHERE starts_with(catalog_id, 'AE#')),
+m AS (
+  SELECT segment, 'rows' AS metric, count(*) AS value FROM c GROUP BY segment
+  UNION ALL SELECT segment, 'data_present_rows', count(data) FROM c GROUP BY segment
+  UNION ALL SELECT segment, 'type_present_rows', count(type) FROM c WHERE segment = 'SEGMENT#ATTRIBUTES' GROUP BY segment
+  UNION ALL SELECT segment, 'price_type_present_rows', count(price_type) FROM c WHERE segment = 'SEGMENT#PRICE' GROUP BY segment
+  UNION ALL SELECT segment, 'description_present_rows', count(description) FROM c WHERE segment = 'SEGMENT#DESCRIPTION' GROUP BY segment
+  UNION ALL SELECT segment, 'hashes_present_rows', count(*) FILTER (WHERE cardinality(hashes) > 0) FROM c
+            WHERE segment = 'SEGMENT#METADATA' GROUP BY segment
+  UNION ALL SELECT segment, 'forbidden_hash_rows',
+            count(*) FILTER (WHERE len(list_intersect(map_keys(hashes), ['media', 'quality_score', 'compliance'])) > 0)
+            FROM c WHERE segment = 'SEGMENT#METADATA' GROUP BY segment
+  UNION ALL SELECT segment, 'state_type_present_rows', count(state_type) FROM c WHERE segment = 'SEGMENT#STATE' GROUP BY segment
+  UNION ALL SELECT segment, 'state_type_matches_rows',
+            count(*) FILTER (WHERE state_type = json_extract_string(data, '$.type')) FROM c
+            WHERE segment = 'SEGMENT#STATE' GROUP BY segment)
+SELECT segment, metric, CAST(value AS BIGINT) AS value FROM m"""
+
+REFERENCE_PRESENCE_SQL = """
+WITH e AS (SELECT 'AE#REFERENCE#' || substr(PK, 11) AS PK, coalesce(SK, 'SK#NONE') AS SK,
+                  'AE#' || listing_id AS cat FROM reference_rows WHERE starts_with(PK, 'REFERENCE#')),
+t AS (SELECT PK, SK, catalog_id AS cat FROM catalog_refs WHERE starts_with(PK, 'AE#REFERENCE#'))
+SELECT coalesce(e.PK, t.PK) AS PK, coalesce(e.SK, t.SK) AS SK,
+       e.PK IS NOT NULL AS present_expected, t.PK IS NOT NULL AS present_target,
+       CASE WHEN e.PK IS NOT NULL AND t.PK IS NOT NULL THEN e.cat IS NOT DISTINCT FROM t.cat END AS catalog_matches
+FROM e FULL JOIN t ON e.PK = t.PK AND e.SK = t.SK"""
