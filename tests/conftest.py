@@ -19,12 +19,9 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from realign.session import build_session
     s = build_session("local[*]", app_name="realign-tests",
-                      conf={"spark.sql.shuffle.partitions": "8"})
+                      conf={"spark.sql.shuffle.partitions": "8",
+                            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="realign-test-ckpt-")})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="realign-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 
