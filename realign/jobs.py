@@ -627,7 +627,7 @@ def media_presence(spark: SparkSession, base: str, country: str = "ae") -> DataF
 def diff_media(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Per source media item, what differs from its search document."""
     t = _t(spark, base)
-    return V.diff_media(t.listing_rows, t.search_rows, country)
+    return V.diff_media(t.listing_rows, t.search_rows, country, state_map=t.state_map)
 
 
 def diff_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
@@ -649,7 +649,8 @@ def count_flags(spark: SparkSession, base: str, country: str = "ae") -> DataFram
 
 def reconcile_summary(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Success and accuracy of media and catalog documents, per kind and overall."""
-    return V.reconcile_summary(diff_media(spark, base, country), diff_documents(spark, base, country))
+    t = _t(spark, base)
+    return V.summary_from_checks(V.document_checks(t.listing_rows, t.search_rows, t.state_map, country))
 
 
 def validation_report(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
@@ -668,7 +669,7 @@ def sample_failures(spark: SparkSession, base: str, country: str = COUNTRY) -> D
     """Deterministic samples of missing pairs, missing media and state mismatches."""
     t = _t(spark, base)
     ids = V.reconcile_ids(t.listing_rows, t.catalog_rows, country)
-    media = V.diff_media(t.listing_rows, t.search_rows, country.lower())
+    media = V.diff_media(t.listing_rows, t.search_rows, country.lower(), state_map=t.state_map)
     pairs = V.state_pairs(t.listing_rows, t.catalog_rows, t.state_map, country)
     return V.sample_failures(ids, media, pairs, country=country)
 
@@ -775,12 +776,15 @@ def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_tim
     import os
     from realign.session import checkpoint_dir
     from realign.sources.sinks import write_report as publish
-    media, docs = diff_media(spark, base, country.lower()), diff_documents(spark, base, country.lower())
+    t = _t(spark, base)
+    checks = V.document_checks(t.listing_rows, t.search_rows, t.state_map, country.lower())
+    media = V.diff_media(None, None, checks=checks)
+    docs = V.diff_documents(None, None, None, checks=checks)
     frames = {
-        "summary": V.reconcile_summary(media, docs),
+        "summary": V.summary_from_checks(checks),
         "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id").unionByName(
             media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),
-        "counts": reconcile_counts(spark, base, country),
+        "counts": V.reconcile_counts(t.listing_rows, t.catalog_rows, country),
     }
     folder = publish(frames, prefix or os.path.join(checkpoint_dir(spark), "reports"), country, run_time)
     return spark.read.schema(frames["summary"].schema).json(os.path.join(folder, "summary"))

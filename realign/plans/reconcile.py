@@ -92,29 +92,44 @@ def target_states(catalog: DataFrame, country: str = "AE") -> DataFrame:
                                         F.get_json_object("data", "$.type"))).alias("state"))
 
 
+def state_join(rows: DataFrame, catalog: DataFrame, state_map: DataFrame, country: str = "AE") -> DataFrame:
+    """Source and target state of every listing on either side (one full join)."""
+    s = source_states(rows, state_map).select("listing_id", F.col("state").alias("source_state"),
+                                              F.lit(True).alias("_s"))
+    t = target_states(catalog, country).select("listing_id", F.col("state").alias("target_state"),
+                                               F.lit(True).alias("_t"))
+    j = s.join(t, "listing_id", "full")
+    both = F.col("_s").isNotNull() & F.col("_t").isNotNull()
+    differs = both & (~F.lower("source_state").eqNullSafe(F.lower("target_state"))
+                      | F.col("source_state").isNull() | F.col("target_state").isNull())
+    return j.select("listing_id", "source_state", "target_state",
+                    F.col("_s").isNotNull().alias("in_source"), F.col("_t").isNotNull().alias("in_target"),
+                    both.alias("in_both"), differs.alias("differs"))
+
+
 def state_pairs(rows, catalog, state_map, country="AE") -> DataFrame:
-    s = source_states(rows, state_map).withColumnRenamed("state", "source_state")
-    t = target_states(catalog, country).withColumnRenamed("state", "target_state")
-    return s.join(t, "listing_id", "inner").withColumn(
-        "differs", ~F.lower("source_state").eqNullSafe(F.lower("target_state"))
-        | F.col("source_state").isNull() | F.col("target_state").isNull())
+    """Listings present on both sides with their states and whether they differ."""
+    return state_join(rows, catalog, state_map, country).where("in_both")
 
 
 def reconcile_states(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
                      country: str = "AE") -> DataFrame:
-    """Histogram of source and target states, with mismatched listings per source state."""
-    s = source_states(rows, state_map).groupBy("state").agg(F.count(F.lit(1)).alias("source_count"))
-    t = target_states(catalog, country).groupBy("state").agg(F.count(F.lit(1)).alias("target_count"))
-    m = state_pairs(rows, catalog, state_map, country).groupBy(F.col("source_state").alias("state")) \
-        .agg(F.count_if("differs").alias("mismatched"))
-    hist = s.join(t, s["state"].eqNullSafe(t["state"]), "full").select(
-        F.coalesce(s["state"], t["state"]).alias("state"),
-        F.coalesce("source_count", F.lit(0)).cast("bigint").alias("source_count"),
-        F.coalesce("target_count", F.lit(0)).cast("bigint").alias("target_count"))
-    out = hist.join(m, hist["state"].eqNullSafe(m["state"]), "left").select(
-        hist["state"], "source_count", "target_count",
-        F.coalesce("mismatched", F.lit(0)).cast("bigint").alias("mismatched"))
-    return out
+    """Histogram of source and target states, with mismatched listings per source state.
+
+    Each joined listing contributes one event for its source state and one
+    for its target state; a single aggregate over the events yields all
+    three counts (null is its own state).
+    """
+    j = state_join(rows, catalog, state_map, country)
+    events = j.select(F.explode(F.array(
+        F.when(F.col("in_source"), F.struct(F.col("source_state").alias("state"), F.lit(1).alias("s"),
+                                            F.lit(0).alias("t"), F.col("differs").cast("int").alias("m"))),
+        F.when(F.col("in_target"), F.struct(F.col("target_state").alias("state"), F.lit(0).alias("s"),
+                                            F.lit(1).alias("t"), F.lit(0).alias("m"))))).alias("e")) \
+        .where(F.col("e").isNotNull())
+    return events.groupBy(F.col("e.state").alias("state")).agg(
+        F.sum("e.s").cast("bigint").alias("source_count"), F.sum("e.t").cast("bigint").alias("target_count"),
+        F.sum("e.m").cast("bigint").alias("mismatched"))
 
 
 # ---------------------------------------------------------------- shapes
@@ -222,77 +237,116 @@ def media_presence(rows: DataFrame, search: DataFrame, country: str = "ae") -> D
         .alias("oversized"))
 
 
-def diff_media(rows: DataFrame, search: DataFrame, country: str = "ae") -> DataFrame:
-    """Per source media item: presence, time and image-count mismatches, and resync need."""
-    src = media_view(rows).select("listing_id", F.col("updated_at").alias("s_upd"),
-                                  image_count(F.col("plain")).alias("s_img"))
-    tgt = media_docs(search, country).select(
-        F.col("PK").alias("listing_id"), F.col("updated_at").alias("t_upd"),
-        image_count(F.col("data")).alias("t_img")).dropDuplicates(["listing_id"])
-    j = src.join(tgt.withColumn("_hit", F.lit(True)), "listing_id", "left")
-    present = F.col("_hit").isNotNull()
-    si, ti = instant("s_upd"), instant("t_upd")
-    ts = F.when(present, ~si.eqNullSafe(ti))
-    stale = F.when(present, F.coalesce(ti < si, F.lit(False)))
-    img = F.when(present, F.col("s_img") != F.col("t_img"))
-    out = j.select("listing_id", present.alias("present"), ts.alias("timestamp_mismatch"),
-                   stale.alias("stale"), img.alias("image_mismatch"))
-    return out.withColumn("needs_resync", ~F.col("present") | F.coalesce(
-        F.col("timestamp_mismatch") | F.col("stale") | F.col("image_mismatch"), F.lit(False)))
-
-
-def expected_values(rows: DataFrame, state_map: DataFrame) -> DataFrame:
-    """Per listing with METADATA, the values its search document should show."""
+def _listing_checks_view(rows: DataFrame, state_map: DataFrame) -> DataFrame:
+    """Per listing: expected document values and the current MEDIA item (one aggregate)."""
     ent = entity_rows(rows, {
         "METADATA": ("client_id",),
         "ATTRIBUTES": ("data", "category"),
         "PRICE": ("data", "price_type"),
         "STATE": ("data", "state_type"),
-    }).where(F.col("metadata").isNotNull())
+        "MEDIA": ("updated_at", "data"),
+    })
     dec = ent.select(
         "listing_id", "updated_at",
+        F.col("metadata").isNotNull().alias("has_metadata"),
+        F.col("media").isNotNull().alias("has_media"),
         F.col("attributes.category").alias("attr_category"),
         payload_rule("document_attributes", F.col("attributes.data"), F.lit(seg("ATTRIBUTES"))).alias("attr_plain"),
         payload_rule("decode", F.col("price.data"), F.lit(seg("PRICE"))).alias("price_plain"),
         F.col("state.state_type").alias("state_type_col"),
-        payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("state_plain"))
+        payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("state_plain"),
+        F.col("media.updated_at").alias("media_updated_at"),
+        image_count(payload_rule("decode", F.col("media.data"), F.lit(seg("MEDIA")))).alias("media_images"))
     dec = with_state(dec, "state_plain", "state_type_col", state_map)
     attr = attribute_fields(F.col("attr_plain"), {"category": F.col("attr_category")})
     price = price_fields(F.col("price_plain"))
-    return dec.select("listing_id", "updated_at", F.col("state_type").alias("state"),
-                      price["sale"].alias("sale"), attr["category"].alias("category"))
+    return dec.select("listing_id", "updated_at", "has_metadata", "has_media", "media_updated_at", "media_images",
+                      F.col("state_type").alias("state"), price["sale"].alias("sale"),
+                      attr["category"].alias("category"))
+
 
+def expected_values(rows: DataFrame, state_map: DataFrame) -> DataFrame:
+    """Per listing with METADATA, the values its search document should show."""
+    return _listing_checks_view(rows, state_map).where("has_metadata").select(
+        "listing_id", "updated_at", "state", "sale", "category")
 
-def diff_documents(rows: DataFrame, search: DataFrame, state_map: DataFrame,
-                   country: str = "ae") -> DataFrame:
-    """Per source listing: presence, field mismatches against the stored document, resync need."""
-    exp = expected_values(rows, state_map)
+
+def _search_by_listing(search: DataFrame, country: str) -> DataFrame:
+    """The catalog and media documents of each listing side by side (one aggregate)."""
+    s = search.where((F.col("country") == country.lower()) & F.col("SK").isin(CATALOG_SK, MEDIA_SK))
     d = F.col("data")
-    tgt = catalog_docs(search, country).select(
-        F.col("PK").alias("listing_id"),
-        F.get_json_object(d, "$.updatedAt").alias("t_upd"),
-        F.get_json_object(d, "$.state.type").alias("t_state"),
+    cat = F.struct(
+        F.get_json_object(d, "$.updatedAt").alias("upd"),
+        F.get_json_object(d, "$.state.type").alias("state"),
         F.coalesce(F.get_json_object(d, "$.price.amounts.sale"),
-                   F.get_json_object(d, "$.price.amounts.sell")).alias("t_sale"),
-        F.get_json_object(d, "$.category").alias("t_category")).dropDuplicates(["listing_id"])
-    j = exp.join(tgt.withColumn("_hit", F.lit(True)), "listing_id", "left")
-    present = F.col("_hit").isNotNull()
-    si, ti = instant("updated_at"), instant("t_upd")
+                   F.get_json_object(d, "$.price.amounts.sell")).alias("sale"),
+        F.get_json_object(d, "$.category").alias("category"))
+    med = F.struct(F.col("updated_at").alias("upd"), image_count(d).alias("images"))
+    return s.groupBy(F.col("PK").alias("listing_id")).agg(
+        F.max_by(cat, F.when(F.col("SK") == CATALOG_SK, F.coalesce(F.col("version"), F.lit(0)))).alias("doc"),
+        F.max_by(med, F.when(F.col("SK") == MEDIA_SK, F.coalesce(F.col("version"), F.lit(0)))).alias("med"))
+
+
+def document_checks(rows: DataFrame, search: DataFrame, state_map: DataFrame, country: str = "ae") -> DataFrame:
+    """Per source listing: catalog-document and media-document comparison flags.
 
-    def differs(a: Column, b: Column) -> Column:
+    One aggregate over the source, one over the search table, one join.
+    """
+    src = _listing_checks_view(rows, state_map)
+    j = src.join(_search_by_listing(search, country), "listing_id", "left")
+
+    def differs(present: Column, a: Column, b: Column) -> Column:
         return F.when(present, ~a.eqNullSafe(b))
 
     dec = "decimal(38,10)"
+    dp = F.col("doc").isNotNull()
+    si, ti = instant("updated_at"), instant(F.col("doc.upd"))
+    mp = F.col("med").isNotNull()
+    msi, mti = instant("media_updated_at"), instant(F.col("med.upd"))
     out = j.select(
-        "listing_id", present.alias("present"),
-        differs(si, ti).alias("timestamp_mismatch"),
-        F.when(present, F.coalesce(ti < si, F.lit(False))).alias("stale"),
-        differs(F.col("state"), F.col("t_state")).alias("state_mismatch"),
-        differs(F.col("sale").try_cast(dec), F.col("t_sale").try_cast(dec)).alias("price_mismatch"),
-        differs(F.col("category"), F.col("t_category")).alias("category_mismatch"))
-    any_flag = F.coalesce(F.col("timestamp_mismatch") | F.col("stale") | F.col("state_mismatch")
-                          | F.col("price_mismatch") | F.col("category_mismatch"), F.lit(False))
-    return out.withColumn("needs_resync", ~F.col("present") | any_flag)
+        "listing_id", "has_metadata", "has_media",
+        dp.alias("present"),
+        differs(dp, si, ti).alias("timestamp_mismatch"),
+        F.when(dp, F.coalesce(ti < si, F.lit(False))).alias("stale"),
+        differs(dp, F.col("state"), F.col("doc.state")).alias("state_mismatch"),
+        differs(dp, F.col("sale").try_cast(dec), F.col("doc.sale").try_cast(dec)).alias("price_mismatch"),
+        differs(dp, F.col("category"), F.col("doc.category")).alias("category_mismatch"),
+        mp.alias("media_present"),
+        differs(mp, msi, mti).alias("media_timestamp_mismatch"),
+        F.when(mp, F.coalesce(mti < msi, F.lit(False))).alias("media_stale"),
+        F.when(mp, F.col("media_images") != F.col("med.images")).alias("image_mismatch"))
+    doc_any = F.coalesce(F.col("timestamp_mismatch") | F.col("stale") | F.col("state_mismatch")
+                         | F.col("price_mismatch") | F.col("category_mismatch"), F.lit(False))
+    med_any = F.coalesce(F.col("media_timestamp_mismatch") | F.col("media_stale") | F.col("image_mismatch"),
+                         F.lit(False))
+    return out.withColumn("needs_resync", ~F.col("present") | doc_any) \
+              .withColumn("media_needs_resync", ~F.col("media_present") | med_any)
+
+
+def diff_media(rows: DataFrame, search: DataFrame, country: str = "ae", checks: DataFrame | None = None,
+               state_map: DataFrame | None = None) -> DataFrame:
+    """Per source media item: presence, time and image-count mismatches, and resync need."""
+    if checks is None:
+        checks = document_checks(rows, search, state_map if state_map is not None
+                                 else _empty_state_map(rows), country)
+    return checks.where("has_media").select(
+        "listing_id", F.col("media_present").alias("present"),
+        F.col("media_timestamp_mismatch").alias("timestamp_mismatch"), F.col("media_stale").alias("stale"),
+        "image_mismatch", F.col("media_needs_resync").alias("needs_resync"))
+
+
+def diff_documents(rows: DataFrame, search: DataFrame, state_map: DataFrame, country: str = "ae",
+                   checks: DataFrame | None = None) -> DataFrame:
+    """Per listing with METADATA: presence, field mismatches against the stored document, resync need."""
+    if checks is None:
+        checks = document_checks(rows, search, state_map, country)
+    return checks.where("has_metadata").select(
+        "listing_id", "present", "timestamp_mismatch", "stale", "state_mismatch", "price_mismatch",
+        "category_mismatch", "needs_resync")
+
+
+def _empty_state_map(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], "from_state string, to_state string")
 
 
 _FLAGS = ("timestamp_mismatch", "stale", "state_mismatch", "price_mismatch", "category_mismatch",
@@ -327,6 +381,30 @@ def reconcile_summary(media_diff: DataFrame, doc_diff: DataFrame) -> DataFrame:
         rate(good, acc_den).alias("accuracy"))
 
 
+def summary_from_checks(checks: DataFrame) -> DataFrame:
+    """:func:`reconcile_summary` computed from :func:`document_checks` in one aggregate."""
+    def counts(prefix, has, present, resync):
+        return [F.count_if(has).alias(f"{prefix}_source"),
+                F.count_if(has & present).alias(f"{prefix}_present"),
+                F.count_if(has & present & resync).alias(f"{prefix}_mismatched"),
+                F.count_if(has & resync).alias(f"{prefix}_resync")]
+    agg = checks.agg(
+        *counts("m", F.col("has_media"), F.col("media_present"), F.col("media_needs_resync")),
+        *counts("c", F.col("has_metadata"), F.col("present"), F.col("needs_resync")))
+    fields = ("source", "present", "mismatched", "resync")
+    kinds = [F.struct(F.lit("media").alias("kind"), *[F.col(f"m_{f}").alias(f) for f in fields]),
+             F.struct(F.lit("catalog").alias("kind"), *[F.col(f"c_{f}").alias(f) for f in fields]),
+             F.struct(F.lit("overall").alias("kind"),
+                      *[(F.col(f"m_{f}") + F.col(f"c_{f}")).alias(f) for f in fields])]
+    both = agg.select(F.explode(F.array(*kinds)).alias("k")).select("k.*")
+    good = F.col("present") - F.col("mismatched")
+    acc_den = F.when(F.col("kind") == "overall", F.col("source")).otherwise(F.col("present"))
+    return both.select(
+        "kind", *[F.col(c).cast("bigint") for c in fields],
+        rate(F.col("present"), F.col("source")).alias("success_rate"),
+        rate(good, acc_den).alias("accuracy"))
+
+
 # ---------------------------------------------------------------- audits
 
 def coverage_audit(rows: DataFrame, catalog: DataFrame, country: str = "AE") -> DataFrame:

@@ -98,7 +98,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, base).listing_rows``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, base).listing_rows``.
+
+    Each table is read once per ``Tables`` object, so every branch of a job
+    plans over the same relation and Spark can reuse its scans and shuffles.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -106,5 +110,7 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
+            df = read_table(self.spark, self.base, name)
+            setattr(self, name, df)
+            return df
         raise AttributeError(name)
