@@ -432,18 +432,63 @@ def reference_presence(references: DataFrame, catalog_refs: DataFrame, country:
 
 def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
                       country: str = "AE") -> DataFrame:
-    """Counts, id presence, state histogram and shape checks as one metric table."""
-    counts = reconcile_counts(rows, catalog, country).unpivot(
-        "segment", ["source_rows", "target_rows"], "metric", "value").withColumn("section", F.lit("counts"))
-    ids = id_counts(reconcile_ids(rows, catalog, country)).unpivot(
-        "segment", ["expected", "present", "missing"], "metric", "value").withColumn("section", F.lit("ids"))
-    states = reconcile_states(rows, catalog, state_map, country).select(
-        F.coalesce("state", F.lit("null")).alias("segment"), "source_count", "target_count").unpivot(
-        "segment", ["source_count", "target_count"], "metric", "value").withColumn("section", F.lit("states"))
-    shapes = check_shapes(catalog, country).withColumn("section", F.lit("shapes"))
-    cols = ["section", "segment", "metric", F.col("value").cast("bigint").alias("value")]
-    return counts.select(*cols).unionByName(ids.select(*cols)).unionByName(
-        states.select(*cols)).unionByName(shapes.select(*cols))
+    """Counts, id presence, state histogram and shape checks as one metric table.
+
+    Each input is aggregated once: the expected pairs per segment, the
+    catalog per segment (its row counts serve both the counts and the shape
+    sections) and the state join.  TOTAL rows come from a window over the
+    few per-segment rows rather than from a second pass over the data.
+    """
+    from pyspark.sql import Window
+    ids = reconcile_ids(rows, catalog, country).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("expected"), F.count_if("present").alias("present"))
+    shapes = _shapes()
+    cat = target_in_country(catalog, country).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(cond).alias(name) for name, (_, cond) in shapes.items()])
+    per = ids.join(cat, "segment", "full")
+    six = F.col("segment").isin(SIX)
+    everything = Window.partitionBy()
+    per = per.select(
+        "*",
+        F.sum("expected").over(everything).alias("_total_expected"),
+        F.sum("present").over(everything).alias("_total_present"),
+        F.sum(F.when(six, F.col("rows"))).over(everything).alias("_total_target"),
+        (F.row_number().over(Window.partitionBy().orderBy("segment")) == 1).alias("_first"))
+
+    def row(section, segment, metric, value):
+        return F.struct(F.lit(section).alias("section"), segment.alias("segment"),
+                        F.lit(metric).alias("metric"), value.cast("bigint").alias("value"))
+
+    seg_ = F.col("segment")
+    total = F.lit("TOTAL")
+    is_first = F.col("_first")
+    items = [
+        F.when(six, row("counts", seg_, "source_rows", F.coalesce("expected", F.lit(0)))),
+        F.when(six, row("counts", seg_, "target_rows", F.coalesce("rows", F.lit(0)))),
+        F.when(F.col("expected").isNotNull(), row("ids", seg_, "expected", F.col("expected"))),
+        F.when(F.col("expected").isNotNull(), row("ids", seg_, "present", F.col("present"))),
+        F.when(F.col("expected").isNotNull(), row("ids", seg_, "missing", F.col("expected") - F.col("present"))),
+        F.when(is_first, row("counts", total, "source_rows", F.coalesce("_total_expected", F.lit(0)))),
+        F.when(is_first, row("counts", total, "target_rows", F.coalesce("_total_target", F.lit(0)))),
+        F.when(is_first, row("ids", total, "expected", F.coalesce("_total_expected", F.lit(0)))),
+        F.when(is_first, row("ids", total, "present", F.coalesce("_total_present", F.lit(0)))),
+        F.when(is_first, row("ids", total, "missing",
+                             F.coalesce(F.col("_total_expected") - F.col("_total_present"), F.lit(0)))),
+        F.when(F.col("rows").isNotNull(), row("shapes", seg_, "rows", F.col("rows"))),
+        F.when(F.col("rows").isNotNull(), row("shapes", seg_, "data_present_rows", F.col("data_present_rows"))),
+    ]
+    for name, (segment, _) in shapes.items():
+        if segment:
+            items.append(F.when(F.col("rows").isNotNull() & (seg_ == seg(segment)),
+                                row("shapes", seg_, name, F.col(name))))
+    sections = per.select(F.explode(F.array(*items)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
+    states = reconcile_states(rows, catalog, state_map, country)
+    state_rows = states.select(F.explode(F.array(
+        row("states", F.coalesce("state", F.lit("null")), "source_count", F.col("source_count")),
+        row("states", F.coalesce("state", F.lit("null")), "target_count", F.col("target_count")))).alias("r")) \
+        .select("r.*")
+    return sections.unionByName(state_rows)
 
 
 def sample_failures(ids: DataFrame, media_diff: DataFrame, pairs: DataFrame,
