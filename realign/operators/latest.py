@@ -82,10 +82,13 @@ def entity_rows(rows: DataFrame, segment_columns: Mapping[str, Sequence[str]],
     ``latest_update`` the text of the newest ``updated_at`` over all segments
     is added as ``updated_at``.
 
+    Rows without a segment still count for the merged columns and the
+    newest update time (with the lowest priority), never for a segment.
+
     Everything is one aggregate over ``listing_id``: one shuffle, with
     map-side partial aggregation absorbing listings that hold many versions.
     """
-    keyed = keyed_rows(rows)
+    keyed = rows.withColumn(SEG, segment_name(rows)).where(F.col("listing_id").isNotNull())
     order = version_order()
     aggs = []
     for name, cols in segment_columns.items():
@@ -127,12 +130,13 @@ FROM ({RANKED_ROWS_SQL}) WHERE rn = 1"""
 
 MERGE_ENTITY_COLUMNS_SQL = f"""
 WITH p AS (
-  SELECT *, {sql_instant('updated_at')} AS u,
+  SELECT *, coalesce(segment, SK) AS seg, {sql_instant('updated_at')} AS u,
+         coalesce({sql_instant('updated_at')}, {sql_instant('created_at')}) AS t,
          CASE seg WHEN 'SEGMENT#METADATA' THEN 0 WHEN 'SEGMENT#AMENITIES' THEN 1
                   WHEN 'SEGMENT#ATTRIBUTES' THEN 2 WHEN 'SEGMENT#DESCRIPTION' THEN 3
                   WHEN 'SEGMENT#MEDIA' THEN 4 WHEN 'SEGMENT#PRICE' THEN 5 WHEN 'SEGMENT#STATE' THEN 6
                   ELSE 7 END AS pr
-  FROM ({KEYED_ROWS_SQL}))
+  FROM listing_rows WHERE listing_id IS NOT NULL)
 SELECT listing_id,
   arg_max(updated_at, (u, change_seq)) FILTER (WHERE u IS NOT NULL) AS updated_at,
   (array_agg(client_id ORDER BY pr, t DESC NULLS LAST, change_seq DESC) FILTER (WHERE client_id IS NOT NULL))[1] AS client_id,
