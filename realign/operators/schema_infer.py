@@ -29,16 +29,20 @@ def type_conflicts(rows: DataFrame, samples: int = 3, data: str = "data", segmen
 
     Sample ids are the smallest distinct ids per ``(field, type)``; the
     top-k window is planned with a partial group limit before the shuffle.
+    The payloads are decoded once: the distinct ``(field, type, id)`` triples
+    with their row counts are written to the checkpoint folder and every
+    branch reads them from there.
     """
+    from realign.session import materialize
     tt = rows.select(key, F.explode(F.from_json(payload_rule("top_types", data, segment),
                                                 "array<struct<f:string,t:string>>")).alias("e"))
     typed = tt.select(key, F.col("e.f").alias("field"), F.col("e.t").alias("type")) \
         .where(F.col("type") != "null")
-    counts = typed.groupBy("field", "type").agg(F.count(F.lit(1)).alias("rows"))
+    triples = materialize(typed.groupBy("field", "type", key).agg(F.count(F.lit(1)).alias("n")))
+    counts = triples.groupBy("field", "type").agg(F.sum("n").alias("rows"))
     conflicted = counts.groupBy("field").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     w = Window.partitionBy("field", "type").orderBy(key)
-    firsts = typed.select("field", "type", key).distinct().withColumn("_r", F.row_number().over(w)) \
-        .where(F.col("_r") <= samples)
+    firsts = triples.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= samples)
     ids = firsts.groupBy("field", "type").agg(F.array_sort(F.collect_list(key)).alias("sample_ids"))
     return counts.join(conflicted.select("field"), "field", "left_semi") \
         .join(ids, ["field", "type"], "left").select("field", "type", F.col("rows").cast("bigint"), "sample_ids")

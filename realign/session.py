@@ -39,3 +39,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d
+
+
+def materialize(df):
+    """Write a frame to the shared checkpoint folder and continue from the written copy.
+
+    Used where one expensive intermediate (for example the output of a
+    Python UDF) feeds several branches: it is computed once, and the written
+    copy, unlike a cache, survives the loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
