@@ -1,9 +1,9 @@
 """Reconciliation of source listings with the catalog and the search table.
 
 Every report is an aggregate over joins keyed by listing or by
-``(catalog_id, segment)``; nothing is collected to the driver.  Counts that
-the reference computed as one job per metric are computed here as one
-aggregate per report.
+``(catalog_id, segment)``; nothing is collected to the driver.  All the
+counts of a report come from one aggregate rather than one job per metric,
+and reports that share inputs read and shuffle them once.
 """
 
 from __future__ import annotations
