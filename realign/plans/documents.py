@@ -201,6 +201,7 @@ def listing_view(rows: DataFrame, state_map: DataFrame, keep_orphans: bool = Fal
         payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("state_plain"),
         payload_rule("decode", F.col("amenities.data"), F.lit(seg("AMENITIES"))).alias("amenities_plain"),
         F.col("state").isNotNull().alias("has_state"),
+        F.col("price").isNotNull().alias("has_price"),
     )
     dec = with_state(dec, "state_plain", "state_type_col", state_map)
     return dec
@@ -220,9 +221,11 @@ def search_document(view: DataFrame, run_time: str) -> Column:
     m = F.col("metadata")
     amounts = F.struct(price["sale"].alias("sale"), price["monthly"].alias("monthly"),
                        price["yearly"].alias("yearly"))
+    has_price = F.col("has_price")
     price_doc = F.struct(
-        price["type"].alias("type"), amounts.alias("amounts"),
-        *[price[k].alias(k) for k in PRICE_COLUMNS if k not in ("type", "sale", "monthly", "yearly")])
+        F.when(has_price, price["type"]).alias("type"), F.when(has_price, amounts).alias("amounts"),
+        *[F.when(has_price, price[k]).alias(k) for k in PRICE_COLUMNS
+          if k not in ("type", "sale", "monthly", "yearly")])
     doc = {
         "audit": F.struct(F.coalesce(F.col("updated_at"), F.lit(rt)).alias("event"),
                           F.lit(rt).alias("aggregator")),

@@ -16,9 +16,11 @@ def test_search_document_fields_and_fallbacks(spark):
         r("1", "SEGMENT#ATTRIBUTES", "2024-01-01T00:00:00Z", category="residential",
           data='{"age": "7.9", "size": "100", "has_garden": "yes", "street": "{Width=5, Direction=North}"}'),
         r("2", "SEGMENT#PRICE", "2024-02-01T00:00:00Z", data="{}"),
+        r("3", "SEGMENT#METADATA", "2024-01-01T00:00:00Z"),
     ]
-    out = search_documents(listings(spark, rows), state_map_frame(spark)).collect()
-    assert [x.PK for x in out] == ["1"]
+    out = sorted(search_documents(listings(spark, rows), state_map_frame(spark)).collect(), key=lambda x: x.PK)
+    assert [x.PK for x in out] == ["1", "3"]
+    assert json.loads(out[1].data)["price"] == {} and json.loads(out[1].data)["state"] == {}
     env = out[0]
     assert (env.SK, env.country, env.status, env.updated_at, env.version) == \
         ("SEGMENT#catalog", "ae", "listing.updated", "2025-01-01T00:00:00Z", 1735689600000000000)
