@@ -25,3 +25,8 @@ def as_json(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, MapType) and isinstance(dtype.valueType, BinaryType):
         return F.to_json(F.transform_values(c, lambda k, v: base64_text(v)))
     return F.to_json(c)
+
+
+def first_json_path(text: Column, paths) -> Column:
+    """The first non-null value among several JSON paths of a text column."""
+    return F.coalesce(*[F.get_json_object(text, p) for p in paths])

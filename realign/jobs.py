@@ -9,22 +9,29 @@ in the search table) and run time ``2025-01-01T00:00:00Z``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realign.functions import keys as K
+from realign.functions.json_cols import as_json as json_of, first_json_path
 from realign.functions.payload_udfs import payload_rule
-from realign.functions.states import raw_state_type, state_stage, translate_states
+from realign.functions.states import raw_state_type, reasons_array, state_stage, translate_states
 from realign.functions.times import instant, run_time_text, run_version
 from realign.operators import latest as L
 from realign.operators.latest import RANKED_ROWS_SQL
 from realign.operators import mutate as X
 from realign.operators import nulls as N
+from realign.operators import schema_infer
 from realign.operators import scope as S
 from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import reconcile as V
+from realign.session import checkpoint_dir
+from realign.sources import ingest, items, sinks
 from realign.sources.tables import Tables
+from realign.streaming import changes
 
 COUNTRY = "AE"
 RUN_TIME = "2025-01-01T00:00:00Z"
@@ -265,7 +272,6 @@ def state_stage_of_catalog(spark: SparkSession, base: str) -> DataFrame:
 def state_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Bilingual reasons of each listing's state as a typed array ([] kept, absent null)."""
     s = _latest(spark, base, "STATE", ("data",) + _BASIC)
-    from realign.functions.states import reasons_array
     return s.select("listing_id", reasons_array(payload_rule("decode", "data", "segment")).alias("reasons"))
 
 
@@ -347,9 +353,8 @@ def empty_to_null(spark: SparkSession, base: str) -> DataFrame:
 def as_json(spark: SparkSession, base: str) -> DataFrame:
     """Catalog payload, description and hashes as JSON text."""
     c = _t(spark, base).catalog_rows
-    from realign.functions.json_cols import as_json as js
-    return c.select("catalog_id", "segment", js(c, "data").alias("data_json"),
-                    js(c, "description").alias("description_json"), js(c, "hashes").alias("hashes_json"))
+    return c.select("catalog_id", "segment", json_of(c, "data").alias("data_json"),
+                    json_of(c, "description").alias("description_json"), json_of(c, "hashes").alias("hashes_json"))
 
 
 def column_presence(spark: SparkSession, base: str) -> DataFrame:
@@ -528,7 +533,7 @@ def scope_documents(spark: SparkSession, base: str, country: str = "ae") -> Data
     """Catalog documents of the scoped listings owned by the scoped clients."""
     t = _t(spark, base)
     docs = V.catalog_docs(t.search_rows, country)
-    client = F.coalesce(F.get_json_object("data", "$.client_id"), F.get_json_object("data", "$.client.id"))
+    client = first_json_path(F.col("data"), ("$.client_id", "$.client.id"))
     ids = S.listing_ids(t.scope_listings).select(F.col("listing_id").alias("PK"))
     clients = S.client_ids(t.scope_clients)
     return docs.join(ids, "PK", "left_semi").withColumn("_client", client) \
@@ -736,46 +741,38 @@ def approx_listing_cardinality(spark: SparkSession, base: str, country: str = CO
 
 def decode_items(spark: SparkSession, base: str) -> DataFrame:
     """Plain typed rows of the readable exported item lines."""
-    from realign.sources.items import decode_items as dec
-    return dec(_t(spark, base).item_lines)
+    return items.decode_items(_t(spark, base).item_lines)
 
 
 def encode_items(spark: SparkSession, base: str) -> DataFrame:
     """Catalog rows as type-tagged item lines."""
-    from realign.sources.items import encode_items as enc
     c = _t(spark, base).catalog_rows
-    return c.select("catalog_id", "segment", enc(c).alias("line"))
+    return c.select("catalog_id", "segment", items.encode_items(c).alias("line"))
 
 
 def ingest_listings(spark: SparkSession, base: str) -> DataFrame:
     """Validated, de-duplicated export rows with payloads normalised to plain JSON."""
-    from realign.sources.ingest import ingest_listings as ing
-    accepted, _ = ing(_t(spark, base).listing_rows)
+    accepted, _ = ingest.ingest_listings(_t(spark, base).listing_rows)
     return accepted
 
 
 def infer_payload_schema(spark: SparkSession, base: str) -> DataFrame:
     """Union of field paths and JSON types over every ATTRIBUTES payload."""
-    from realign.operators.schema_infer import infer_payload_schema as inf
     raw = _t(spark, base).listing_rows
     rows = raw.withColumn("segment", K.segment_name(raw)).where(
         (F.col("segment") == K.seg("ATTRIBUTES")) & F.col("data").isNotNull())
-    return inf(rows)
+    return schema_infer.infer_payload_schema(rows)
 
 
 def type_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Top-level ATTRIBUTES fields arriving with several JSON types."""
-    from realign.operators.schema_infer import type_conflicts as tc
     rows = L.keyed_rows(_t(spark, base).listing_rows, ["ATTRIBUTES"]).where(F.col("data").isNotNull())
-    return tc(rows)
+    return schema_infer.type_conflicts(rows)
 
 
 def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_time: str = RUN_TIME,
                  prefix: str | None = None) -> DataFrame:
     """Publish the reconciliation summary and resync list as JSON; returns the summary read back."""
-    import os
-    from realign.session import checkpoint_dir
-    from realign.sources.sinks import write_report as publish
     t = _t(spark, base)
     checks = V.document_checks(t.listing_rows, t.search_rows, t.state_map, country.lower())
     media = V.diff_media(None, None, checks=checks)
@@ -786,21 +783,19 @@ def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_tim
             media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),
         "counts": V.reconcile_counts(t.listing_rows, t.catalog_rows, country),
     }
-    folder = publish(frames, prefix or os.path.join(checkpoint_dir(spark), "reports"), country, run_time)
+    folder = sinks.write_report(frames, prefix or os.path.join(checkpoint_dir(spark), "reports"), country, run_time)
     return spark.read.schema(frames["summary"].schema).json(os.path.join(folder, "summary"))
 
 
 def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """The catalog kept current from the change export read as a stream."""
-    from realign.streaming.changes import stream_catalog_upsert as run
-    out = run(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+    out = changes.stream_catalog_upsert(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
     return out.select("catalog_id", "segment", "updated_at", "state_type", "category", "price_type")
 
 
 def stream_search_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Search envelopes kept current from the change export read as a stream."""
-    from realign.streaming.changes import stream_search_documents as run
-    return run(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+    return changes.stream_search_documents(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

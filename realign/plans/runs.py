@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # A written catalog whose listing count differs from the expected one by more
 # than this share is reported with a warning.
 COVERAGE_TOLERANCE = 0.10
+# The published state histogram keeps this many rows, ordered by state.
+STATE_HISTOGRAM_ROWS = 5_000
 
 
 class CoverageError(RuntimeError):
@@ -164,6 +166,8 @@ def run_validation(spark: SparkSession, base: str, prefix: str, country: str = "
     frames = {
         "summary": V.summary_from_checks(checks),
         "metrics": V.validation_report(t.listing_rows, t.catalog_rows, t.state_map, country),
+        "states": V.reconcile_states(t.listing_rows, t.catalog_rows, t.state_map, country)
+        .orderBy(F.col("state").asc_nulls_first()).limit(STATE_HISTOGRAM_ROWS),
         "samples": V.sample_failures(ids, media, pairs, country=country),
         "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id")
         .unionByName(media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),
