@@ -583,3 +583,44 @@ SELECT coalesce(e.PK, t.PK) AS PK, coalesce(e.SK, t.SK) AS SK,
        e.PK IS NOT NULL AS present_expected, t.PK IS NOT NULL AS present_target,
        CASE WHEN e.PK IS NOT NULL AND t.PK IS NOT NULL THEN e.cat IS NOT DISTINCT FROM t.cat END AS catalog_matches
 FROM e FULL JOIN t ON e.PK = t.PK AND e.SK = t.SK"""
+
+
+def _source_states_sql() -> str:
+    from realign.operators.latest import RANKED_ROWS_SQL
+    return f"""
+WITH l AS (SELECT listing_id, data, state_type FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#STATE'),
+p0 AS (SELECT listing_id, state_type, try_cast(data AS JSON) AS j FROM l),
+p1 AS (SELECT listing_id, state_type,
+         CASE WHEN json_type(j) = 'VARCHAR' THEN try_cast(j ->> '$' AS JSON) ELSE j END AS j FROM p0),
+p2 AS (SELECT listing_id, state_type,
+         CASE WHEN json_type(j) = 'OBJECT' AND list_sort(json_keys(j)) = ['array', 'struct']
+              THEN (CASE WHEN json_type(j -> '$.struct') = 'VARCHAR' THEN try_cast(j ->> '$.struct' AS JSON)
+                         ELSE j -> '$.struct' END)
+              ELSE j END AS j FROM p1),
+p3 AS (SELECT listing_id, state_type,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_keys(j) = ['M'] THEN j -> '$.M' ELSE j END AS j FROM p2),
+t AS (SELECT listing_id, lower(coalesce(
+         CASE WHEN json_type(j -> '$.type') = 'VARCHAR' THEN j ->> '$.type' END,
+         CASE WHEN json_type(j -> '$.type.S') = 'VARCHAR' THEN j ->> '$.type.S' END,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_keys(j) = ['S'] THEN j ->> '$.S' END,
+         CASE WHEN json_type(j) = 'VARCHAR' THEN j ->> '$' END,
+         state_type)) AS raw FROM p3)
+SELECT listing_id, coalesce(m.to_state, raw) AS state FROM t LEFT JOIN state_map m ON m.from_state = t.raw"""
+
+
+# Source states decoded in SQL from the STATE encodings (plain, JSON text, choice
+# wrapper, type-tagged), translated, and compared with the catalog's STATE rows.
+RECONCILE_STATES_SQL = f"""
+WITH s AS ({_source_states_sql()}),
+t AS (SELECT substr(catalog_id, 4) AS listing_id,
+             lower(coalesce(state_type, json_extract_string(data, '$.type'))) AS state
+      FROM catalog_rows WHERE starts_with(catalog_id, 'AE#') AND segment = 'SEGMENT#STATE'),
+j AS (SELECT s.state AS s_state, t.state AS t_state, s.listing_id IS NOT NULL AS in_s, t.listing_id IS NOT NULL AS in_t
+      FROM s FULL JOIN t ON s.listing_id = t.listing_id),
+e AS (SELECT s_state AS state, 1 AS sc, 0 AS tc,
+             CASE WHEN in_t AND (s_state IS NULL OR t_state IS NULL OR lower(s_state) <> lower(t_state))
+                  THEN 1 ELSE 0 END AS m FROM j WHERE in_s
+      UNION ALL SELECT t_state, 0, 1, 0 FROM j WHERE in_t)
+SELECT state, CAST(sum(sc) AS BIGINT) AS source_count, CAST(sum(tc) AS BIGINT) AS target_count,
+       CAST(sum(m) AS BIGINT) AS mismatched
+FROM e GROUP BY state"""

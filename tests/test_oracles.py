@@ -26,6 +26,7 @@ CASES = {
     "key_presence": (jobs.key_presence, reconcile.KEY_PRESENCE_SQL),
     "document_presence": (jobs.document_presence, reconcile.DOCUMENT_PRESENCE_SQL),
     "check_shapes": (jobs.check_shapes, reconcile.CHECK_SHAPES_SQL),
+    "reconcile_states": (jobs.reconcile_states, reconcile.RECONCILE_STATES_SQL),
     "reference_presence": (jobs.reference_presence, reconcile.REFERENCE_PRESENCE_SQL),
     "count_by": (jobs.count_by, jobs.COUNT_BY_SQL),
     "distinct_keys": (jobs.distinct_keys, jobs.DISTINCT_KEYS_SQL),
