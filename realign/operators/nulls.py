@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import NullType, StructType
 
 
 def empty_to_null(col: Column) -> Column:
@@ -67,10 +67,5 @@ def columns_of_first_row(df: DataFrame, order_by: Sequence[str], required: Seque
 
 def drop_void_fields(df: DataFrame) -> DataFrame:
     """Remove columns of the null type, which a writer cannot store."""
-    from pyspark.sql.types import NullType
     return df.select(*[F.col(f"`{f.name}`") for f in df.schema.fields
                        if not isinstance(f.dataType, NullType)])
-
-
-def is_container(dtype) -> bool:
-    return isinstance(dtype, (ArrayType, MapType))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from realign.functions.keys import prefix_id
 from realign.operators.latest import latest_of_segment
 
 
@@ -81,11 +80,6 @@ def apply_scope(rows: DataFrame, scope_listings: DataFrame | None = None,
     return rows.join(run_scope(rows, scope_listings, scope_clients), "listing_id", "left_semi")
 
 
-def scoped_catalog_keys(scope_ids: DataFrame, country: str) -> DataFrame:
-    """Catalog ids ``<COUNTRY>#<listing_id>`` of a listing scope."""
-    return scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id"))
-
-
 def references_by_client(references: DataFrame, scope_clients: DataFrame) -> DataFrame:
     """Source reference rows of the given clients: ``REFERENCE#`` keys with ``SK = CLIENT#<id>``."""
     keys = client_ids(scope_clients).select(F.concat(F.lit("CLIENT#"), "client_id").alias("SK"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from realign.functions.keys import MIGRATED_SEGMENTS, prefix_id, rekey_reference, seg
+from realign.functions.keys import MIGRATED_SEGMENTS, align_reference_keys, prefix_id, rekey_reference, seg
 from realign.functions.payload_udfs import payload_rule
 from realign.functions.states import REASONS_TYPE, reasons_array, text_at, translate_states
 from realign.operators.latest import latest_per_segment
@@ -111,12 +111,10 @@ def migrate_references(references: DataFrame, country: str = "AE") -> DataFrame:
 
     Only ``REFERENCE#`` keys migrate; a null range key becomes ``SK#NONE``.
     """
-    return references.where(F.col("PK").startswith("REFERENCE#")).select(
-        rekey_reference(country, "PK").alias("PK"),
-        F.coalesce(F.col("SK"), F.lit("SK#NONE")).alias("SK"),
-        prefix_id(country, "listing_id").alias("catalog_id"),
-        F.col("client_id"),
-    )
+    rekeyed = references.where(F.col("PK").startswith("REFERENCE#")).select(
+        rekey_reference(country, "PK").alias("PK"), "SK",
+        prefix_id(country, "listing_id").alias("catalog_id"), "client_id")
+    return align_reference_keys(rekeyed)
 
 
 def replace_scope(catalog: DataFrame, rows: DataFrame, state_map: DataFrame, scope_ids: DataFrame,

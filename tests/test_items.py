@@ -1,6 +1,7 @@
 """Item line codecs and the ingest job (lines made up for the test)."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -47,3 +48,23 @@ def test_ingest_validates_deduplicates_and_normalises(spark):
     assert len(acc) == 1 and json.loads(acc[0].data) == {"type": "live"}
     assert str(acc[0].updated_ts) == "2024-01-01 00:00:00"
     assert sorted(x.reason for x in quarantine.collect()) == ["null listing_id", "unknown segment"]
+
+
+def test_ingest_run_writes_partitioned_by_segment(spark, sf0001, scratch):
+    from realign.sources.ingest import run_ingest
+    from realign.sources.tables import Tables
+    out = os.path.join(scratch, "ingest")
+    counts = run_ingest(Tables(spark, sf0001).listing_rows, out)
+    parts = sorted(p for p in os.listdir(os.path.join(out, "listings")) if p.startswith("segment="))
+    assert len(parts) == 7 and counts["accepted"] > 0 and counts["quarantined"] >= 0
+
+
+def test_item_lines_written_as_text(spark, sf0001, scratch):
+    from realign.sources.items import write_item_lines
+    from realign.sources.tables import Tables
+    out = os.path.join(scratch, "lines")
+    cat = Tables(spark, sf0001).catalog_rows
+    write_item_lines(cat, out)
+    lines = spark.read.text(out)
+    assert lines.count() == cat.count()
+    assert json.loads(lines.first().value)["Item"]["catalog_id"]["S"].startswith(("AE#", "SA#"))
