@@ -624,3 +624,141 @@ e AS (SELECT s_state AS state, 1 AS sc, 0 AS tc,
 SELECT state, CAST(sum(sc) AS BIGINT) AS source_count, CAST(sum(tc) AS BIGINT) AS target_count,
        CAST(sum(m) AS BIGINT) AS mismatched
 FROM e GROUP BY state"""
+
+
+def _decoded_sql(segment: str) -> str:
+    """Current rows of a segment with ``j`` = payload JSON after JSON-in-JSON, choice and top-level tag."""
+    from realign.operators.latest import RANKED_ROWS_SQL
+    return f"""
+SELECT * EXCLUDE (j), CASE WHEN json_type(j) = 'OBJECT' AND json_keys(j) = ['M'] THEN j -> '$.M' ELSE j END AS j
+FROM (SELECT * EXCLUDE (j),
+        CASE WHEN json_type(j) = 'OBJECT' AND list_sort(json_keys(j)) = ['array', 'struct']
+             THEN (CASE WHEN json_type(j -> '$.struct') = 'VARCHAR' THEN try_cast(j ->> '$.struct' AS JSON)
+                        ELSE j -> '$.struct' END)
+             ELSE j END AS j
+      FROM (SELECT *, CASE WHEN json_type(j0) = 'VARCHAR' THEN try_cast(j0 ->> '$' AS JSON) ELSE j0 END AS j
+            FROM (SELECT *, try_cast(data AS JSON) AS j0 FROM ({RANKED_ROWS_SQL})
+                  WHERE rn = 1 AND seg = 'SEGMENT#{segment}')))"""
+
+
+def _tagged_text_sql(expr: str) -> str:
+    """Text of a JSON value that may be tagged as ``{"S": ..}`` or ``{"N": ..}``."""
+    return (f"CASE WHEN json_type({expr}) = 'OBJECT' AND json_keys({expr}) = ['S'] THEN {expr} ->> '$.S' "
+            f"WHEN json_type({expr}) = 'OBJECT' AND json_keys({expr}) = ['N'] THEN {expr} ->> '$.N' "
+            f"WHEN json_type({expr}) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN {expr} ->> '$' END")
+
+
+def _expected_values_sql() -> str:
+    from realign.operators.latest import MERGE_ENTITY_COLUMNS_SQL
+    amounts = ("CASE WHEN json_type(j -> '$.amounts') = 'OBJECT' AND json_keys(j -> '$.amounts') = ['M'] "
+               "THEN j -> '$.amounts.M' ELSE j -> '$.amounts' END")
+    return f"""
+WITH meta AS (SELECT DISTINCT listing_id FROM listing_rows
+              WHERE listing_id IS NOT NULL AND coalesce(segment, SK) = 'SEGMENT#METADATA'),
+upd AS (SELECT listing_id, updated_at FROM ({MERGE_ENTITY_COLUMNS_SQL})),
+st AS ({_source_states_sql()}),
+pa AS (SELECT listing_id, {amounts} AS a FROM ({_decoded_sql('PRICE')})),
+pr AS (SELECT listing_id, coalesce({_tagged_text_sql("a -> '$.sale'")}, {_tagged_text_sql("a -> '$.sell'")}) AS sale
+       FROM pa),
+ac AS (SELECT listing_id, coalesce(category, {_tagged_text_sql("j -> '$.category'")}) AS category
+       FROM ({_decoded_sql('ATTRIBUTES')}))
+SELECT meta.listing_id, upd.updated_at, st.state, pr.sale, ac.category
+FROM meta LEFT JOIN upd USING (listing_id) LEFT JOIN st USING (listing_id)
+LEFT JOIN pr USING (listing_id) LEFT JOIN ac USING (listing_id)"""
+
+
+def _diff_documents_sql() -> str:
+    from realign.operators.latest import sql_instant
+    return f"""
+WITH e AS ({_expected_values_sql()}),
+d AS (SELECT PK AS listing_id,
+             json_extract_string(data, '$.updatedAt') AS t_upd,
+             json_extract_string(data, '$.state.type') AS t_state,
+             coalesce(json_extract_string(data, '$.price.amounts.sale'),
+                      json_extract_string(data, '$.price.amounts.sell')) AS t_sale,
+             json_extract_string(data, '$.category') AS t_category
+      FROM search_rows WHERE SK = 'SEGMENT#catalog' AND country = 'ae'),
+j AS (SELECT e.*, d.listing_id IS NOT NULL AS present, d.t_upd, d.t_state, d.t_sale, d.t_category,
+             {sql_instant('e.updated_at')} AS si, {sql_instant('d.t_upd')} AS ti
+      FROM e LEFT JOIN d USING (listing_id)),
+f AS (SELECT listing_id, present,
+        CASE WHEN present THEN si IS DISTINCT FROM ti END AS timestamp_mismatch,
+        CASE WHEN present THEN coalesce(ti < si, false) END AS stale,
+        CASE WHEN present THEN state IS DISTINCT FROM t_state END AS state_mismatch,
+        CASE WHEN present THEN try_cast(sale AS DECIMAL(38, 10)) IS DISTINCT FROM try_cast(t_sale AS DECIMAL(38, 10))
+             END AS price_mismatch,
+        CASE WHEN present THEN category IS DISTINCT FROM t_category END AS category_mismatch
+      FROM j)
+SELECT *, NOT present OR coalesce(timestamp_mismatch OR stale OR state_mismatch OR price_mismatch
+                                  OR category_mismatch, false) AS needs_resync
+FROM f"""
+
+
+def _diff_media_sql() -> str:
+    from realign.operators.latest import sql_instant
+    return f"""
+WITH s AS (SELECT listing_id, updated_at,
+                  coalesce(json_array_length(try_cast(data AS JSON), '$.images'), 0) AS imgs
+           FROM ({_decoded_sql('MEDIA')})),
+d AS (SELECT PK AS listing_id, updated_at AS t_upd,
+             coalesce(json_array_length(try_cast(data AS JSON), '$.images'), 0) AS t_imgs
+      FROM search_rows WHERE SK = 'SEGMENT#media' AND country = 'ae'),
+j AS (SELECT s.*, d.listing_id IS NOT NULL AS present, d.t_imgs,
+             {sql_instant('s.updated_at')} AS si, {sql_instant('d.t_upd')} AS ti
+      FROM s LEFT JOIN d USING (listing_id)),
+f AS (SELECT listing_id, present,
+        CASE WHEN present THEN si IS DISTINCT FROM ti END AS timestamp_mismatch,
+        CASE WHEN present THEN coalesce(ti < si, false) END AS stale,
+        CASE WHEN present THEN imgs <> t_imgs END AS image_mismatch
+      FROM j)
+SELECT *, NOT present OR coalesce(timestamp_mismatch OR stale OR image_mismatch, false) AS needs_resync FROM f"""
+
+
+EXPECTED_VALUES_SQL = _expected_values_sql()
+DIFF_DOCUMENTS_SQL = _diff_documents_sql()
+DIFF_MEDIA_SQL = _diff_media_sql()
+
+COUNT_FLAGS_SQL = f"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE present) AS present,
+       count(*) FILTER (WHERE timestamp_mismatch) AS timestamp_mismatch, count(*) FILTER (WHERE stale) AS stale,
+       count(*) FILTER (WHERE state_mismatch) AS state_mismatch,
+       count(*) FILTER (WHERE price_mismatch) AS price_mismatch,
+       count(*) FILTER (WHERE category_mismatch) AS category_mismatch,
+       count(*) FILTER (WHERE needs_resync) AS needs_resync
+FROM ({DIFF_DOCUMENTS_SQL})"""
+
+RECONCILE_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT 'media' AS kind, count(*) AS source, count(*) FILTER (WHERE present) AS present,
+         count(*) FILTER (WHERE present AND needs_resync) AS mismatched,
+         count(*) FILTER (WHERE needs_resync) AS resync FROM ({DIFF_MEDIA_SQL})
+  UNION ALL
+  SELECT 'catalog', count(*), count(*) FILTER (WHERE present),
+         count(*) FILTER (WHERE present AND needs_resync), count(*) FILTER (WHERE needs_resync)
+  FROM ({DIFF_DOCUMENTS_SQL})),
+a AS (SELECT * FROM k UNION ALL
+      SELECT 'overall', sum(source), sum(present), sum(mismatched), sum(resync) FROM k)
+SELECT kind, CAST(source AS BIGINT) AS source, CAST(present AS BIGINT) AS present,
+       CAST(mismatched AS BIGINT) AS mismatched, CAST(resync AS BIGINT) AS resync,
+       CASE WHEN source = 0 THEN 0.0 ELSE round(present * 100.0 / source, 2) END AS success_rate,
+       CASE WHEN (CASE WHEN kind = 'overall' THEN source ELSE present END) = 0 THEN 0.0
+            ELSE round((present - mismatched) * 100.0 / (CASE WHEN kind = 'overall' THEN source ELSE present END), 2)
+            END AS accuracy
+FROM a"""
+
+MEDIA_PRESENCE_SQL = f"""
+WITH s AS (SELECT listing_id, coalesce(json_array_length(try_cast(data AS JSON), '$.images'), 0) AS imgs
+           FROM ({_decoded_sql('MEDIA')})),
+d AS (SELECT PK, coalesce(json_array_length(try_cast(data AS JSON), '$.images'), 0) AS imgs
+      FROM search_rows WHERE SK = 'SEGMENT#media' AND country = 'ae'),
+a AS (SELECT (SELECT count(*) FROM s) AS source_records, (SELECT count(*) FROM d) AS destination_records,
+             (SELECT count(*) FROM s WHERE listing_id IN (SELECT PK FROM d)) AS migrated_records,
+             (SELECT coalesce(sum(imgs), 0) FROM s) AS source_images,
+             (SELECT coalesce(sum(imgs), 0) FROM d) AS destination_images)
+SELECT source_records, destination_records, migrated_records, source_records - migrated_records AS missing_records,
+       CASE WHEN source_records = 0 THEN 0.0 ELSE round(migrated_records * 100.0 / source_records, 2) END AS success_rate,
+       CASE WHEN source_records = 0 THEN 0.0
+            ELSE round((source_records - migrated_records) * 100.0 / source_records, 2) END AS failure_rate,
+       CAST(source_images AS BIGINT) AS source_images, CAST(destination_images AS BIGINT) AS destination_images,
+       greatest(0, source_records - destination_records) AS oversized
+FROM a"""

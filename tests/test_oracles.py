@@ -27,6 +27,12 @@ CASES = {
     "document_presence": (jobs.document_presence, reconcile.DOCUMENT_PRESENCE_SQL),
     "check_shapes": (jobs.check_shapes, reconcile.CHECK_SHAPES_SQL),
     "reconcile_states": (jobs.reconcile_states, reconcile.RECONCILE_STATES_SQL),
+    "expected_values": (jobs.expected_values, reconcile.EXPECTED_VALUES_SQL),
+    "diff_documents": (jobs.diff_documents, reconcile.DIFF_DOCUMENTS_SQL),
+    "diff_media": (jobs.diff_media, reconcile.DIFF_MEDIA_SQL),
+    "count_flags": (jobs.count_flags, reconcile.COUNT_FLAGS_SQL),
+    "reconcile_summary": (jobs.reconcile_summary, reconcile.RECONCILE_SUMMARY_SQL),
+    "media_presence": (jobs.media_presence, reconcile.MEDIA_PRESENCE_SQL),
     "reference_presence": (jobs.reference_presence, reconcile.REFERENCE_PRESENCE_SQL),
     "count_by": (jobs.count_by, jobs.COUNT_BY_SQL),
     "distinct_keys": (jobs.distinct_keys, jobs.DISTINCT_KEYS_SQL),
