@@ -900,3 +900,79 @@ SELECT * FROM catalog_refs r
 WHERE NOT (starts_with(PK, 'AE#REFERENCE#')
            AND coalesce(catalog_id IN (SELECT 'AE#' || listing_id FROM scope_listings WHERE listing_id IS NOT NULL), false)
            AND coalesce(client_id IN (SELECT client_id FROM scope_clients WHERE client_id IS NOT NULL), false))"""
+
+STATE_TYPE_SQL = f"""
+WITH l AS (SELECT listing_id, try_cast(data AS JSON) AS j FROM ({RANKED_ROWS_SQL})
+           WHERE rn = 1 AND seg = 'SEGMENT#STATE')
+SELECT listing_id, lower(coalesce(
+  CASE WHEN json_type(j -> '$.M.type.S') = 'VARCHAR' THEN j ->> '$.M.type.S' END,
+  CASE WHEN json_type(j -> '$.type.S') = 'VARCHAR' THEN j ->> '$.type.S' END,
+  CASE WHEN json_type(j -> '$.M.type') = 'VARCHAR' THEN j ->> '$.M.type' END,
+  CASE WHEN json_type(j -> '$.S') = 'VARCHAR' THEN j ->> '$.S' END,
+  CASE WHEN json_type(j -> '$.type') = 'VARCHAR' THEN j ->> '$.type' END)) AS state_type
+FROM l"""
+
+SIZE_STATS_SQL = f"""
+WITH m AS (SELECT length(data) AS n FROM ({RANKED_ROWS_SQL})
+           WHERE rn = 1 AND seg = 'SEGMENT#MEDIA' AND data IS NOT NULL)
+SELECT count(*) AS documents, CAST(min(n) AS BIGINT) AS min_chars, CAST(max(n) AS BIGINT) AS max_chars,
+       avg(n) AS avg_chars, count(*) FILTER (WHERE n > 400000) AS oversized FROM m"""
+
+COLUMN_PRESENCE_SQL = """
+SELECT "column", non_null, non_null > 0 AS present FROM (
+  UNPIVOT (SELECT count(COLUMNS(*)) FROM listing_rows WHERE coalesce(segment, SK) = 'SEGMENT#METADATA')
+  ON COLUMNS(*) INTO NAME "column" VALUE non_null)"""
+
+_SCOPE_SQL = f"""
+WITH l AS (SELECT DISTINCT listing_id FROM scope_listings WHERE listing_id IS NOT NULL),
+c AS (SELECT listing_id FROM ({RANKED_ROWS_SQL}) WHERE rn = 1 AND seg = 'SEGMENT#METADATA'
+      AND client_id IN (SELECT client_id FROM scope_clients))
+SELECT listing_id FROM l UNION SELECT listing_id FROM c WHERE NOT EXISTS (SELECT 1 FROM l)"""
+
+VALIDATION_INPUTS_SQL = f"""
+WITH s AS ({_SCOPE_SQL})
+SELECT 'source' AS side, listing_id, coalesce(segment, SK) AS segment, updated_at FROM listing_rows
+WHERE coalesce(segment, SK) IN ('SEGMENT#AMENITIES', 'SEGMENT#ATTRIBUTES', 'SEGMENT#DESCRIPTION',
+                                'SEGMENT#PRICE', 'SEGMENT#METADATA', 'SEGMENT#STATE')
+  AND listing_id IN (SELECT listing_id FROM s)
+UNION ALL
+SELECT 'target', substr(catalog_id, 4), segment, updated_at FROM catalog_rows
+WHERE starts_with(catalog_id, 'AE#')
+  AND segment IN ('SEGMENT#AMENITIES', 'SEGMENT#ATTRIBUTES', 'SEGMENT#DESCRIPTION',
+                  'SEGMENT#PRICE', 'SEGMENT#METADATA', 'SEGMENT#STATE')
+  AND substr(catalog_id, 4) IN (SELECT listing_id FROM s)"""
+
+DELETE_CATALOG_SQL = """
+WITH l AS (SELECT DISTINCT listing_id FROM scope_listings WHERE listing_id IS NOT NULL),
+c AS (SELECT DISTINCT listing_id FROM listing_rows
+      WHERE listing_id IS NOT NULL AND coalesce(segment, SK) = 'SEGMENT#METADATA'
+        AND client_id IN (SELECT client_id FROM scope_clients)),
+s AS (SELECT listing_id FROM l UNION SELECT listing_id FROM c WHERE NOT EXISTS (SELECT 1 FROM l))
+SELECT catalog_id, segment, updated_at, state_type FROM catalog_rows
+WHERE NOT (starts_with(catalog_id, 'AE#') AND substr(catalog_id, 4) IN (SELECT listing_id FROM s))"""
+
+
+def _migrated_keys_sql(scoped: bool) -> str:
+    """Key columns of the migrated catalog rows (all listings, or the run scope)."""
+    from realign.plans.reconcile import _source_states_sql
+    scope = f"AND listing_id IN (SELECT listing_id FROM ({_SCOPE_SQL}))" if scoped else ""
+    return f"""
+WITH st AS ({_source_states_sql()}),
+r AS (SELECT listing_id, seg, updated_at, category, price_type FROM ({RANKED_ROWS_SQL})
+      WHERE rn = 1 AND seg IN ('SEGMENT#AMENITIES', 'SEGMENT#ATTRIBUTES', 'SEGMENT#DESCRIPTION',
+                               'SEGMENT#PRICE', 'SEGMENT#METADATA', 'SEGMENT#STATE') {scope})
+SELECT 'AE#' || r.listing_id AS catalog_id, seg AS segment, updated_at,
+       CASE WHEN seg = 'SEGMENT#STATE' THEN st.state END AS state_type,
+       CASE WHEN seg = 'SEGMENT#ATTRIBUTES' THEN category END AS category,
+       CASE WHEN seg = 'SEGMENT#PRICE' THEN price_type END AS price_type
+FROM r LEFT JOIN st ON st.listing_id = r.listing_id"""
+
+
+STREAM_CATALOG_UPSERT_SQL = _migrated_keys_sql(scoped=False)
+
+REPLACE_SCOPE_SQL = f"""
+WITH s AS ({_SCOPE_SQL})
+SELECT catalog_id, segment, updated_at, state_type, category, price_type FROM catalog_rows
+WHERE NOT (starts_with(catalog_id, 'AE#') AND substr(catalog_id, 4) IN (SELECT listing_id FROM s))
+UNION ALL
+SELECT * FROM ({_migrated_keys_sql(scoped=True)})"""

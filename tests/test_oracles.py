@@ -33,6 +33,13 @@ CASES = {
     "count_flags": (jobs.count_flags, reconcile.COUNT_FLAGS_SQL),
     "reconcile_summary": (jobs.reconcile_summary, reconcile.RECONCILE_SUMMARY_SQL),
     "media_presence": (jobs.media_presence, reconcile.MEDIA_PRESENCE_SQL),
+    "state_type": (jobs.state_type, jobs.STATE_TYPE_SQL),
+    "size_stats": (jobs.size_stats, jobs.SIZE_STATS_SQL),
+    "column_presence": (jobs.column_presence, jobs.COLUMN_PRESENCE_SQL),
+    "validation_inputs": (jobs.validation_inputs, jobs.VALIDATION_INPUTS_SQL),
+    "delete_catalog": (jobs.delete_catalog, jobs.DELETE_CATALOG_SQL),
+    "stream_catalog_upsert": (jobs.stream_catalog_upsert, jobs.STREAM_CATALOG_UPSERT_SQL),
+    "replace_scope": (jobs.replace_scope, jobs.REPLACE_SCOPE_SQL),
     "reference_presence": (jobs.reference_presence, reconcile.REFERENCE_PRESENCE_SQL),
     "count_by": (jobs.count_by, jobs.COUNT_BY_SQL),
     "distinct_keys": (jobs.distinct_keys, jobs.DISTINCT_KEYS_SQL),
