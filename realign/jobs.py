@@ -976,3 +976,14 @@ SELECT catalog_id, segment, updated_at, state_type, category, price_type FROM ca
 WHERE NOT (starts_with(catalog_id, 'AE#') AND substr(catalog_id, 4) IN (SELECT listing_id FROM s))
 UNION ALL
 SELECT * FROM ({_migrated_keys_sql(scoped=True)})"""
+
+ALIGN_CATALOG_KEYS_SQL = "SELECT catalog_id, segment, catalog_id AS PK, segment AS SK FROM catalog_rows"
+
+SCOPE_DOCUMENTS_SQL = """
+SELECT * FROM search_rows
+WHERE country = 'ae' AND SK = 'SEGMENT#catalog'
+  AND PK IN (SELECT listing_id FROM scope_listings WHERE listing_id IS NOT NULL)
+  AND coalesce(json_extract_string(data, '$.client_id'), json_extract_string(data, '$.client.id'))
+      IN (SELECT client_id FROM scope_clients)"""
+
+PURGE_ALL_SQL = "SELECT * FROM search_rows WHERE false"

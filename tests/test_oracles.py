@@ -40,6 +40,9 @@ CASES = {
     "delete_catalog": (jobs.delete_catalog, jobs.DELETE_CATALOG_SQL),
     "stream_catalog_upsert": (jobs.stream_catalog_upsert, jobs.STREAM_CATALOG_UPSERT_SQL),
     "replace_scope": (jobs.replace_scope, jobs.REPLACE_SCOPE_SQL),
+    "align_catalog_keys": (jobs.align_catalog_keys, jobs.ALIGN_CATALOG_KEYS_SQL),
+    "scope_documents": (jobs.scope_documents, jobs.SCOPE_DOCUMENTS_SQL),
+    "purge_all": (jobs.purge_all, jobs.PURGE_ALL_SQL),
     "reference_presence": (jobs.reference_presence, reconcile.REFERENCE_PRESENCE_SQL),
     "count_by": (jobs.count_by, jobs.COUNT_BY_SQL),
     "distinct_keys": (jobs.distinct_keys, jobs.DISTINCT_KEYS_SQL),
