@@ -16,13 +16,30 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for large clusters (hundreds of terabytes over about a thousand executors).  AQE can
+# merge small shuffle partitions but cannot split large ones (except skewed join sides), so the
+# initial partition count is set high and AQE coalesces towards the advisory size; input splits
+# stay at a size whose decoded rows fit comfortably in executor memory.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "realign",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the default settings; ``master`` is only for local runs."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """A session with the default settings; ``master`` is only for local runs.
+
+    ``cluster`` adds :data:`CLUSTER_CONF`, the sizing for very large inputs.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
-    for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for k, v in {**base, **(conf or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
