@@ -152,3 +152,8 @@ def test_unreadable_text_is_marked():
 def test_path_types_count_each_path_once_per_payload():
     got = {d["p"]: d["t"] for d in P.path_types({"a": [1, "x", None], "b": {"c": True}})}
     assert got == {"a": ["array"], "a[]": ["null", "number", "string"], "b": ["object"], "b.c": ["boolean"]}
+
+
+def test_non_json_constants_become_null():
+    assert P.decode('{"a": NaN, "b": Infinity, "c": 1}') == {"a": None, "b": None, "c": 1}
+    assert P.to_text(P.decode('{"a": NaN}')) == '{"a":null}'
