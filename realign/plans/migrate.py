@@ -68,8 +68,12 @@ def state_fields(decoded: Column, state_type_col: Column) -> tuple[Column, Colum
 
 
 def migrate_segments(rows: DataFrame, state_map: DataFrame, country: str = "AE",
-                     segments=MIGRATED_SEGMENTS) -> DataFrame:
-    """Migrated catalog rows for the current version of every listing segment."""
+                     segments=MIGRATED_SEGMENTS, keep_change_seq: bool = False) -> DataFrame:
+    """Migrated catalog rows for the current version of every listing segment.
+
+    ``keep_change_seq`` adds the chosen version's ``change_seq`` so that
+    migrated rows from different runs can be ordered by version later.
+    """
     latest = latest_per_segment(rows, _SOURCE_COLUMNS, segments)
     decoded = latest.withColumn("_plain", payload_rule("migrate", "data", "segment"))
     raw, reasons = state_fields(F.col("_plain"), F.col("state_type"))
@@ -103,7 +107,8 @@ def migrate_segments(rows: DataFrame, state_map: DataFrame, country: str = "AE",
     }
     for c in METADATA_COLUMNS:
         cols[c] = _only("METADATA", F.col(c))
-    return translated.select(*[cols[c].alias(c) for c in CATALOG_COLUMNS])
+    extra = [F.col("change_seq")] if keep_change_seq else []
+    return translated.select(*[cols[c].alias(c) for c in CATALOG_COLUMNS], *extra)
 
 
 def migrate_references(references: DataFrame, country: str = "AE") -> DataFrame:

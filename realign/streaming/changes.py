@@ -1,16 +1,21 @@
-"""Change-stream ingestion with exactly-once micro-batches and order-independent state.
-
-The change export is read as a file stream.  Each micro-batch is reduced to
-the newest version of every ``(listing_id, segment)`` item it holds, and that
-reduction is written to a change log under a folder named by the batch id
-(overwritten on replay, so a restart after a stop neither loses nor repeats
-a batch).  Rows without a listing id go to a quarantine folder the same way.
-
-The current state is the newest version per item over the whole log, by the
-same ordering as the batch jobs (update instant, else creation instant,
-nulls last, then ``change_seq``).  A late, older version therefore never
-replaces a newer one, whatever order the batches arrive in, and the log only
-grows by one row per item changed in a batch.
+"""Change streams with exactly-once micro-batches and order-independent state.
+
+The change export is read as a file stream.  Every micro-batch writes its
+results into a log under a folder named by its batch id (overwritten on
+replay), so a restart after a stop neither loses nor repeats a batch, and
+rows without a listing id go to a quarantine folder the same way.
+
+* The catalog log holds each batch's migrated rows with their version
+  order; the catalog is the newest version per ``(catalog_id, segment)``
+  over the log (update instant, else creation instant, nulls last, then
+  ``change_seq``), so a late, older version never replaces a newer one.
+* The search stream logs each batch's newest item versions and rebuilds
+  only the documents of the listings a batch touched; the search table is
+  the latest batch's envelope per ``(PK, SK)``.
+
+Per-batch work is proportional to the batch (plus, for documents, the
+logged versions of the touched listings), and the logs grow by one row per
+item or document changed in a batch.
 """
 
 from __future__ import annotations
@@ -25,14 +30,19 @@ from pyspark.sql import functions as F
 from realign.operators.latest import latest_per_segment
 from realign.plans.documents import search_documents
 from realign.plans.migrate import migrate_segments
-from realign.session import checkpoint_dir
+from realign.session import checkpoint_dir, path_exists
 from realign.sources.tables import LISTING_ROWS
 
 
+# Version of the checkpoint and log layout; a new layout starts from a fresh folder instead of
+# resuming a checkpoint whose logs were written in another form.
+STATE_LAYOUT = "v2"
+
+
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Folder of a streaming job's checkpoint and log, stable for one source."""
+    """Folder of a streaming job's checkpoint and logs, stable for one source and layout."""
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_dir(spark), "realign-streams", job, key)
+    return os.path.join(checkpoint_dir(spark), "realign-streams", STATE_LAYOUT, job, key)
 
 
 def change_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -44,53 +54,97 @@ def change_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return reader.parquet(folder)
 
 
-def run_change_log(stream: DataFrame, state: str, available_now: bool = True):
-    """Start the stream that appends each batch's newest item versions to the change log."""
-    log_dir, quarantine_dir = os.path.join(state, "log"), os.path.join(state, "quarantine")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_segment(batch)
-        newest.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
-        batch.where(F.col("listing_id").isNull()).write.mode("overwrite").parquet(
-            os.path.join(quarantine_dir, f"batch={batch_id}"))
-
+def _writer(stream: DataFrame, state: str, write_batch, available_now: bool = True):
     w = stream.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", os.path.join(state, "checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def _quarantine(batch: DataFrame, state: str, batch_id: int) -> None:
+    batch.where(F.col("listing_id").isNull()).write.mode("overwrite").parquet(
+        os.path.join(state, "quarantine", f"batch={batch_id}"))
+
+
+def read_log(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Every batch folder of a log (empty with the given schema when nothing was logged yet)."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder)
+
+
 def read_change_log(spark: SparkSession, state: str) -> DataFrame:
     """All logged item versions, shaped like the change export (newest wins downstream)."""
-    log_dir = os.path.join(state, "log")
-    if not os.path.exists(log_dir) and "://" not in log_dir:
-        return spark.createDataFrame([], LISTING_ROWS)
-    logged = spark.read.parquet(log_dir)
+    logged = read_log(spark, os.path.join(state, "log"), LISTING_ROWS)
     cols = [F.col(f.name) if f.name in logged.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in LISTING_ROWS.fields]
     return logged.select(*cols)
 
 
-def catch_up(spark: SparkSession, folder: str, job: str, file_glob: str = "*.parquet",
-             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every change file available now and return the logged item versions."""
-    state = state_folder(spark, job, os.path.join(folder, file_glob))
-    q = run_change_log(change_stream(spark, folder, file_glob, max_files_per_trigger), state)
-    q.awaitTermination()
-    return read_change_log(spark, state)
+def _newest_by_version(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the newest version (update instant, else creation, then change_seq)."""
+    from realign.operators.latest import version_order
+    cols = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), version_order()).alias("_r"))
+    return picked.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
 
 
 def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "AE",
                           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The country catalog kept current from the change stream."""
-    rows = catch_up(spark, folder, "catalog", file_glob, max_files_per_trigger)
-    return migrate_segments(rows, state_map, country)
+    """The country catalog kept current from the change stream, upserted per micro-batch.
+
+    Each batch migrates only the newest item versions it holds and appends
+    them, with their ``change_seq``, to the catalog log under its batch id
+    (replayed batches overwrite their own folder).  The catalog is the
+    newest version per ``(catalog_id, segment)`` over the log, so a late,
+    older version never replaces a newer one.
+    """
+    state = state_folder(spark, "catalog", os.path.join(folder, file_glob))
+    log_dir = os.path.join(state, "catalog-log")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        migrate_segments(batch.where(F.col("listing_id").isNotNull()), state_map, country,
+                         keep_change_seq=True) \
+            .write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
+        _quarantine(batch, state, batch_id)
+
+    _writer(change_stream(spark, folder, file_glob, max_files_per_trigger), state, write_batch).awaitTermination()
+    if not path_exists(spark, log_dir):
+        return migrate_segments(spark.createDataFrame([], LISTING_ROWS), state_map, country)
+    logged = spark.read.parquet(log_dir).drop("batch")
+    return _newest_by_version(logged, ["catalog_id", "segment"]).drop("change_seq")
 
 
 def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "ae",
                             file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                             run_time: str | None = None) -> DataFrame:
-    """Search envelopes kept current from the change stream, stamped with the processing time."""
-    rows = catch_up(spark, folder, "search", file_glob, max_files_per_trigger)
-    stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return search_documents(rows, state_map, country, stamp)
+    """Search envelopes kept current from the change stream, upserted per micro-batch.
+
+    Each batch appends its newest item versions to the change log, then
+    rebuilds the documents of the listings it touched (from their logged
+    versions only) and appends them under its batch id, stamped with the
+    processing time.  The search table is the latest batch's envelope per
+    ``(PK, SK)``.
+    """
+    state = state_folder(spark, "search", os.path.join(folder, file_glob))
+    log_dir, docs_dir = os.path.join(state, "log"), os.path.join(state, "documents")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = latest_per_segment(batch)
+        newest.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
+        _quarantine(batch, state, batch_id)
+        touched = newest.select("listing_id").distinct()
+        rows = read_change_log(spark, state).join(touched, "listing_id", "left_semi")
+        stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        search_documents(rows, state_map, country, stamp).withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
+
+    _writer(change_stream(spark, folder, file_glob, max_files_per_trigger), state, write_batch).awaitTermination()
+    if not path_exists(spark, docs_dir):
+        return search_documents(spark.createDataFrame([], LISTING_ROWS), state_map, country,
+                                run_time or "1970-01-01T00:00:00Z")
+    logged = spark.read.parquet(docs_dir).drop("batch")
+    cols = [c for c in logged.columns if c not in ("PK", "SK", "batch_id")]
+    current = logged.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols]).select(
+        "PK", "SK", "country", "data", "status", "updated_at", "version")
