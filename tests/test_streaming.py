@@ -4,7 +4,8 @@ import os
 
 from realign.functions.states import state_map_frame
 from realign.plans.migrate import migrate_segments
-from realign.streaming.changes import stream_catalog_upsert
+from realign.plans.documents import search_documents
+from realign.streaming.changes import stream_catalog_upsert, stream_search_documents
 from tests.rows import listing_row as r, listings
 
 # Made-up changes: listing 1's STATE is updated, then an older version arrives late.
@@ -18,16 +19,20 @@ BATCHES = [
 ]
 
 
+def _write_batches(spark, src):
+    for i, batch in enumerate(BATCHES):
+        listings(spark, batch).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        os.replace(next(os.path.join(src, f"part{i}", f) for f in os.listdir(os.path.join(src, f"part{i}"))
+                        if f.endswith(".parquet")), os.path.join(src, f"changes-{i}.parquet"))
+
+
 def _rows(df):
     return sorted((x.catalog_id, x.segment, x.updated_at, x.state_type, x.data) for x in df.collect())
 
 
 def test_late_older_versions_never_win_and_restart_is_clean(spark, scratch):
     src = os.path.join(scratch, "changes")
-    for i, batch in enumerate(BATCHES):
-        listings(spark, batch).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
-        os.replace(next(os.path.join(src, f"part{i}", f) for f in os.listdir(os.path.join(src, f"part{i}"))
-                        if f.endswith(".parquet")), os.path.join(src, f"changes-{i}.parquet"))
+    _write_batches(spark, src)
     smap = state_map_frame(spark)
     streamed = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1)
     everything = listings(spark, [row for b in BATCHES for row in b])
@@ -37,3 +42,20 @@ def test_late_older_versions_never_win_and_restart_is_clean(spark, scratch):
     assert states == {"AE#1": "live"}
     again = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1)
     assert _rows(again) == _rows(expected)
+
+
+def test_search_documents_stream_upserts_touched_listings(spark, scratch):
+    src = os.path.join(scratch, "changes")
+    _write_batches(spark, src)
+    batches = BATCHES + [[r("1", "SEGMENT#METADATA", "2024-01-01T00:00:00Z", client_id="c1", change_seq=10),
+                          r("2", "SEGMENT#METADATA", "2024-01-01T00:00:00Z", client_id="c2", change_seq=11)]]
+    listings(spark, batches[-1]).coalesce(1).write.parquet(os.path.join(src, "part9"))
+    os.replace(next(os.path.join(src, "part9", f) for f in os.listdir(os.path.join(src, "part9"))
+                    if f.endswith(".parquet")), os.path.join(src, "changes-9.parquet"))
+    smap = state_map_frame(spark)
+    stamp = "2025-01-01T00:00:00Z"
+    streamed = stream_search_documents(spark, src, smap, file_glob="changes-*.parquet",
+                                       max_files_per_trigger=1, run_time=stamp)
+    everything = listings(spark, [row for b in batches for row in b])
+    expected = search_documents(everything, smap, "ae", stamp)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
