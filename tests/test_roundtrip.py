@@ -67,3 +67,27 @@ def test_migrated_catalog_reconciles_clean(spark, sf001):
     assert shapes[("SEGMENT#METADATA", "forbidden_hash_rows")] == 0
     typed = catalog.where("segment = 'SEGMENT#STATE' AND state_type IS NOT NULL").count()
     assert shapes[("SEGMENT#STATE", "state_type_matches_rows")] == typed
+
+
+def test_documents_agree_with_reference_sql(spark, sf001):
+    import duckdb
+
+    from realign import jobs
+    t = Tables(spark, sf001)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("listing_rows", "state_map"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    expected = {r[0]: r[1:] for r in con.execute(V.EXPECTED_VALUES_SQL).fetchall()}
+    meta = {r[0]: r[1:] for r in con.execute(
+        "SELECT listing_id, clientId, locationId, reference, createdAt FROM (" + jobs.EXTRACT_METADATA_SQL + ")"
+    ).fetchall()}
+    docs = {r.PK: json.loads(r.data) for r in search_documents(t.listing_rows, t.state_map).collect()}
+    assert set(docs) == set(expected) == set(meta)
+    for pk, d in docs.items():
+        upd, state, sale, category = expected[pk]
+        client, location, reference, created = meta[pk]
+        assert d.get("updatedAt") == upd and d["state"].get("type") == state and d.get("category") == category
+        assert (d["price"].get("amounts") or {}).get("sale") == sale
+        assert d["client"].get("id") == client and d["location"].get("id") == location
+        assert d["reference"] == reference and d.get("createdAt") == created
