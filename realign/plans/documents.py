@@ -182,12 +182,20 @@ _SEGMENT_COLUMNS = {
 }
 
 
-def listing_view(rows: DataFrame, state_map: DataFrame, keep_orphans: bool = False) -> DataFrame:
-    """One row per listing with every document field as a typed column.
+def document_entities(rows: DataFrame) -> DataFrame:
+    """Per listing, the current version of each document segment and the newest update time.
+
+    One aggregate keyed by ``listing_id``; it runs unchanged as a streaming
+    aggregation, where the state store keeps each listing's current segments.
+    """
+    return entity_rows(rows, _SEGMENT_COLUMNS)
+
+
+def document_view(ent: DataFrame, state_map: DataFrame, keep_orphans: bool = False) -> DataFrame:
+    """Decoded, typed document inputs of :func:`document_entities` rows.
 
     Listings without a METADATA row are dropped unless ``keep_orphans``.
     """
-    ent = entity_rows(rows, _SEGMENT_COLUMNS)
     if not keep_orphans:
         ent = ent.where(F.col("metadata").isNotNull())
     dec = ent.select(
@@ -203,8 +211,12 @@ def listing_view(rows: DataFrame, state_map: DataFrame, keep_orphans: bool = Fal
         F.col("state").isNotNull().alias("has_state"),
         F.col("price").isNotNull().alias("has_price"),
     )
-    dec = with_state(dec, "state_plain", "state_type_col", state_map)
-    return dec
+    return with_state(dec, "state_plain", "state_type_col", state_map)
+
+
+def listing_view(rows: DataFrame, state_map: DataFrame, keep_orphans: bool = False) -> DataFrame:
+    """One row per listing with every document field as a typed column."""
+    return document_view(document_entities(rows), state_map, keep_orphans)
 
 
 def _id_struct(c: Column) -> Column:
@@ -288,12 +300,16 @@ def envelope(pk: Column, sk: str, country: str, data: Column, status: str, run_t
     ]
 
 
+def documents_of_view(view: DataFrame, country: str, run_time: str) -> DataFrame:
+    """Search envelopes of :func:`document_view` rows."""
+    return view.select(*envelope(F.col("listing_id"), CATALOG_SK, country,
+                                 search_document(view, run_time), UPDATED_STATUS, run_time))
+
+
 def search_documents(rows: DataFrame, state_map: DataFrame, country: str = "ae",
                      run_time: str = "2025-01-01T00:00:00Z", keep_orphans: bool = False) -> DataFrame:
     """One search envelope per listing that has a METADATA row."""
-    view = listing_view(rows, state_map, keep_orphans)
-    return view.select(*envelope(F.col("listing_id"), CATALOG_SK, country,
-                                 search_document(view, run_time), UPDATED_STATUS, run_time))
+    return documents_of_view(listing_view(rows, state_map, keep_orphans), country, run_time)
 
 
 # ---------------------------------------------------------------- media

@@ -9,9 +9,10 @@ rows without a listing id go to a quarantine folder the same way.
   order; the catalog is the newest version per ``(catalog_id, segment)``
   over the log (update instant, else creation instant, nulls last, then
   ``change_seq``), so a late, older version never replaces a newer one.
-* The search stream logs each batch's newest item versions and rebuilds
-  only the documents of the listings a batch touched; the search table is
-  the latest batch's envelope per ``(PK, SK)``.
+* The search stream runs the per-listing document aggregate as a streaming
+  aggregation (state store) and builds only the documents of the listings
+  a batch changed; the search table is the latest batch's envelope per
+  ``(PK, SK)``.
 
 Per-batch work is proportional to the batch (plus, for documents, the
 logged versions of the touched listings), and the logs grow by one row per
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realign.operators.latest import latest_per_segment
-from realign.plans.documents import search_documents
+from realign.plans.documents import document_entities, document_view, documents_of_view, search_documents
 from realign.plans.migrate import migrate_segments
 from realign.session import checkpoint_dir, path_exists
 from realign.sources.tables import LISTING_ROWS
@@ -120,26 +121,34 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
                             run_time: str | None = None) -> DataFrame:
     """Search envelopes kept current from the change stream, upserted per micro-batch.
 
-    Each batch appends its newest item versions to the change log, then
-    rebuilds the documents of the listings it touched (from their logged
-    versions only) and appends them under its batch id, stamped with the
-    processing time.  The search table is the latest batch's envelope per
-    ``(PK, SK)``.
+    The per-listing aggregate of the batch job runs as a streaming
+    aggregation in update mode: the state store keeps each listing's
+    current segment versions, and each micro-batch emits only the listings
+    it changed.  Their documents are built in the batch (payload decoding,
+    state translation) and appended under the batch id, stamped with the
+    processing time; the search table is the latest batch's envelope per
+    ``(PK, SK)``.  Rows without a listing id are quarantined by a second
+    query on the same stream.
     """
     state = state_folder(spark, "search", os.path.join(folder, file_glob))
-    log_dir, docs_dir = os.path.join(state, "log"), os.path.join(state, "documents")
+    docs_dir = os.path.join(state, "documents")
+    stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_segment(batch)
-        newest.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
-        _quarantine(batch, state, batch_id)
-        touched = newest.select("listing_id").distinct()
-        rows = read_change_log(spark, state).join(touched, "listing_id", "left_semi")
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
         stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-        search_documents(rows, state_map, country, stamp).withColumn("batch_id", F.lit(batch_id)) \
+        documents_of_view(document_view(changed, state_map), country, stamp) \
+            .withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
 
-    _writer(change_stream(spark, folder, file_glob, max_files_per_trigger), state, write_batch).awaitTermination()
+    entities = document_entities(stream.where(F.col("listing_id").isNotNull()))
+    q = entities.writeStream.outputMode("update").foreachBatch(write_batch) \
+        .option("checkpointLocation", os.path.join(state, "checkpoint")).trigger(availableNow=True).start()
+    quarantine = stream.where(F.col("listing_id").isNull()).writeStream.format("parquet") \
+        .option("path", os.path.join(state, "quarantine")) \
+        .option("checkpointLocation", os.path.join(state, "quarantine-checkpoint")) \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    quarantine.awaitTermination()
     if not path_exists(spark, docs_dir):
         return search_documents(spark.createDataFrame([], LISTING_ROWS), state_map, country,
                                 run_time or "1970-01-01T00:00:00Z")
