@@ -37,7 +37,7 @@ from realign.sources.tables import LISTING_ROWS
 
 # Version of the checkpoint and log layout; a new layout starts from a fresh folder instead of
 # resuming a checkpoint whose logs were written in another form.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
