@@ -18,10 +18,10 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from realign.session import build_session
-    s = build_session("local[*]", app_name="realign-tests",
-                      conf={"spark.sql.shuffle.partitions": "8",
-                            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="realign-test-ckpt-")})
+    s = build_session("local[*]", app_name="realign-tests", conf={"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="realign-test-ckpt-"))
     yield s
     s.stop()
 
