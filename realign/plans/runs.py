@@ -165,6 +165,9 @@ def run_validation(spark: SparkSession, base: str, prefix: str, country: str = "
     docs = V.diff_documents(None, None, None, checks=checks)
     frames = {
         "summary": V.summary_from_checks(checks),
+        "counts": V.reconcile_counts(t.listing_rows, t.catalog_rows, country),
+        "ids": V.id_counts(ids),
+        "shapes": V.check_shapes(t.catalog_rows, country),
         "metrics": V.validation_report(t.listing_rows, t.catalog_rows, t.state_map, country),
         "states": V.reconcile_states(t.listing_rows, t.catalog_rows, t.state_map, country)
         .orderBy(F.col("state").asc_nulls_first()).limit(STATE_HISTOGRAM_ROWS),

@@ -99,3 +99,12 @@ def encode_items(rows: DataFrame) -> Column:
 def write_item_lines(rows: DataFrame, path: str, key_columns=("catalog_id", "segment")) -> None:
     """Write the encoded lines of a table as text files."""
     rows.select(encode_items(rows).alias("value")).write.mode("overwrite").text(path)
+
+
+def run_decode_items(lines: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write decoded rows and quarantined lines (with file and reason); return both counts."""
+    spark = lines.sparkSession
+    decode_items(lines).write.mode("overwrite").parquet(f"{out_dir}/items")
+    quarantined_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return {"decoded": spark.read.parquet(f"{out_dir}/items").count(),
+            "quarantined": spark.read.parquet(f"{out_dir}/quarantine").count()}

@@ -68,3 +68,11 @@ def test_item_lines_written_as_text(spark, sf0001, scratch):
     lines = spark.read.text(out)
     assert lines.count() == cat.count()
     assert json.loads(lines.first().value)["Item"]["catalog_id"]["S"].startswith(("AE#", "SA#"))
+
+
+def test_decode_run_counts_rows_and_quarantine(spark, scratch):
+    from realign.sources.items import run_decode_items
+    # Made-up export lines for the test: one item, one truncated line.
+    lines = spark.createDataFrame([('{"Item": {"listing_id": {"S": "1"}}}', "f1"), ('{"Item": {', "f2")],
+                                  "line string, export_file string")
+    assert run_decode_items(lines, os.path.join(scratch, "decoded")) == {"decoded": 1, "quarantined": 1}

@@ -31,7 +31,8 @@ def test_replace_and_delete_runs(spark, sf001, scratch):
     assert got["catalog_rows"] > 0
     assert runs.run_search_delete(spark, sf001, os.path.join(scratch, "delete"))["tombstones"] >= 0
     folder = runs.run_validation(spark, sf001, os.path.join(scratch, "reports"))
-    assert sorted(os.listdir(folder)) == ["metrics", "resync", "samples", "states", "summary"]
+    assert sorted(os.listdir(folder)) == ["counts", "ids", "metrics", "resync", "samples", "shapes", "states",
+                                          "summary"]
 
 
 def test_empty_scope_is_refused(spark, sf001, scratch):
