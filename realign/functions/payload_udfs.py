@@ -9,6 +9,7 @@ per item rather than once per exported version.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -22,9 +23,8 @@ from realign.functions import payload as P
 try:
     # Ship the payload rules with each UDF so executors need not have the package installed.
     from pyspark import cloudpickle as _cloudpickle
-    import sys as _sys
     _cloudpickle.register_pickle_by_value(P)
-    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
 except (ImportError, ValueError, AttributeError):
     pass
 

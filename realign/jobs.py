@@ -477,7 +477,7 @@ def scan_segment(spark: SparkSession, base: str, segment: str = "SEGMENT#PRICE",
 def lookup_segment(spark: SparkSession, base: str, segment: str = "STATE") -> DataFrame:
     """Current STATE item of each listing of the id list; unknown ids are skipped."""
     t = _t(spark, base)
-    ids = S.listing_ids(t.scope_listings)
+    ids = S.bounded_broadcast(S.listing_ids(t.scope_listings))
     rows = t.listing_rows.join(ids, "listing_id", "left_semi")
     s = L.latest_of_segment(rows, segment, ("data", "state_type") + _BASIC)
     return s.select("listing_id", "created_at", "updated_at", "data", "state_type", "change_seq")
@@ -486,7 +486,7 @@ def lookup_segment(spark: SparkSession, base: str, segment: str = "STATE") -> Da
 def lookup_entities(spark: SparkSession, base: str) -> DataFrame:
     """Every current segment item of each listing of the id list."""
     t = _t(spark, base)
-    rows = t.listing_rows.join(S.listing_ids(t.scope_listings), "listing_id", "left_semi")
+    rows = t.listing_rows.join(S.bounded_broadcast(S.listing_ids(t.scope_listings)), "listing_id", "left_semi")
     s = L.latest_per_segment(rows, ("data",) + _BASIC, K.ALL_SEGMENTS)
     return s.select("listing_id", "segment", "updated_at", "data", "change_seq")
 
@@ -520,7 +520,7 @@ def apply_scope(spark: SparkSession, base: str, run_all: bool = False) -> DataFr
 def validation_inputs(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """Source and target rows a scoped reconciliation compares."""
     t = _t(spark, base)
-    scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients)
+    scope = S.bounded_broadcast(S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients))
     src = L.keyed_rows(t.listing_rows, K.MIGRATED_SEGMENTS).join(scope, "listing_id", "left_semi").select(
         F.lit("source").alias("side"), "listing_id", "segment", "updated_at")
     tgt = V.target_in_country(t.catalog_rows, country).where(F.col("segment").isin(V.SIX)).select(
@@ -534,8 +534,8 @@ def scope_documents(spark: SparkSession, base: str, country: str = "ae") -> Data
     t = _t(spark, base)
     docs = V.catalog_docs(t.search_rows, country)
     client = first_json_path(F.col("data"), ("$.client_id", "$.client.id"))
-    ids = S.listing_ids(t.scope_listings).select(F.col("listing_id").alias("PK"))
-    clients = S.client_ids(t.scope_clients)
+    ids = S.bounded_broadcast(S.listing_ids(t.scope_listings).select(F.col("listing_id").alias("PK")))
+    clients = S.bounded_broadcast(S.client_ids(t.scope_clients))
     return docs.join(ids, "PK", "left_semi").withColumn("_client", client) \
         .join(clients, F.col("_client") == F.col("client_id"), "left_semi").drop("_client")
 

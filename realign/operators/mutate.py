@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from realign.functions.keys import prefix_id
 from realign.functions.times import run_time_text, run_version
+from realign.operators.scope import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def delete_catalog(catalog: DataFrame, scope_ids: DataFrame | None, country: str
         doomed = catalog.where(in_country)
     else:
         keys = scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id")).distinct()
-        doomed = catalog.where(in_country).join(keys, "catalog_id", "left_semi")
+        doomed = catalog.where(in_country).join(bounded_broadcast(keys), "catalog_id", "left_semi")
     deleted = doomed.select("catalog_id", "segment")
     remaining = catalog.join(deleted.distinct(), ["catalog_id", "segment"], "left_anti")
     return remaining, deleted
@@ -68,8 +69,8 @@ def delete_references(refs: DataFrame, scope_ids: DataFrame, client_ids: DataFra
     """
     keys = scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id")).distinct()
     doomed = (refs.where(F.col("PK").startswith(f"{country.upper()}#REFERENCE#"))
-              .join(keys, "catalog_id", "left_semi")
-              .join(client_ids.select("client_id").distinct(), "client_id", "left_semi"))
+              .join(bounded_broadcast(keys), "catalog_id", "left_semi")
+              .join(bounded_broadcast(client_ids.select("client_id").distinct()), "client_id", "left_semi"))
     deleted = doomed.select("PK", "SK")
     remaining = refs.join(deleted.distinct(), ["PK", "SK"], "left_anti")
     return remaining, deleted
@@ -92,7 +93,7 @@ def tombstone_and_delete(search: DataFrame, ids: DataFrame | None, country: str
         hit = docs.select("PK").distinct()
     else:
         scoped = ids.select(F.col("listing_id").alias("PK")).where(F.col("PK").isNotNull()).distinct()
-        hit = docs.select("PK").distinct().join(scoped, "PK", "left_semi")
+        hit = docs.select("PK").distinct().join(bounded_broadcast(scoped), "PK", "left_semi")
     tombstones = hit.select(
         F.col("PK"), F.lit(catalog_sk).alias("SK"), F.lit(c).alias("country"),
         F.lit("{}").alias("data"), F.lit(status).alias("status"),

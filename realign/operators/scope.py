@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 from realign.operators.latest import latest_of_segment
 
 
+# Largest scope, in rows, that is shipped to every executor; larger scopes are shuffle-joined.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The frame marked for broadcast when it holds at most ``limit`` rows, else unchanged.
+
+    Scope lists are usually small, but a listing or client list is data, so
+    its size is checked (one small counting job) before it is broadcast.  A
+    broadcast scope keeps a hot key on the large side (a client owning a
+    third of all listings) from being shuffled into one task; above the
+    limit the join is shuffled and AQE splits skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def listing_ids(scope_listings: DataFrame, column: str = "listing_id") -> DataFrame:
     """Distinct non-null ids of a listing scope (exact text, no trimming)."""
     return scope_listings.select(F.col(column).alias("listing_id")).where(
@@ -37,7 +53,7 @@ def resolve_clients(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
 
     A client with no listings contributes nothing; an empty result is valid.
     """
-    return listing_owners(rows).join(client_ids(scope_clients), "client_id", "left_semi") \
+    return listing_owners(rows).join(bounded_broadcast(client_ids(scope_clients)), "client_id", "left_semi") \
         .select("listing_id", "client_id")
 
 
@@ -45,7 +61,8 @@ def listings_ever_owned(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
     """Distinct listings having any METADATA row (any version) owned by one of the clients."""
     from realign.operators.latest import keyed_rows
     meta = keyed_rows(rows, ["METADATA"]).select("listing_id", "client_id")
-    return meta.join(client_ids(scope_clients), "client_id", "left_semi").select("listing_id").distinct()
+    return meta.join(bounded_broadcast(client_ids(scope_clients)), "client_id", "left_semi") \
+        .select("listing_id").distinct()
 
 
 def has_rows(df: DataFrame) -> bool:
@@ -66,9 +83,11 @@ def run_scope(rows: DataFrame, scope_listings: DataFrame | None,
         if has_rows(ids):
             return ids
     if scope_clients is not None:
+        from realign.session import materialize
+        # The resolved scope is read several times (emptiness, size, joins): write it once.
         if any_version:
-            return listings_ever_owned(rows, scope_clients)
-        return resolve_clients(rows, scope_clients).select("listing_id").distinct()
+            return materialize(listings_ever_owned(rows, scope_clients))
+        return materialize(resolve_clients(rows, scope_clients).select("listing_id").distinct())
     return rows.sparkSession.createDataFrame([], "listing_id string")
 
 
@@ -77,13 +96,13 @@ def apply_scope(rows: DataFrame, scope_listings: DataFrame | None = None,
     """Rows of the scoped listings, unchanged (versions and repeats kept)."""
     if run_all:
         return rows
-    return rows.join(run_scope(rows, scope_listings, scope_clients), "listing_id", "left_semi")
+    return rows.join(bounded_broadcast(run_scope(rows, scope_listings, scope_clients)), "listing_id", "left_semi")
 
 
 def references_by_client(references: DataFrame, scope_clients: DataFrame) -> DataFrame:
     """Source reference rows of the given clients: ``REFERENCE#`` keys with ``SK = CLIENT#<id>``."""
     keys = client_ids(scope_clients).select(F.concat(F.lit("CLIENT#"), "client_id").alias("SK"))
-    return references.where(F.col("PK").startswith("REFERENCE#")).join(keys, "SK", "left_semi") \
+    return references.where(F.col("PK").startswith("REFERENCE#")).join(bounded_broadcast(keys), "SK", "left_semi") \
         .select(*references.columns)
 
 
