@@ -70,10 +70,11 @@ def translate_states(df: DataFrame, raw_col: str, out_col: str, state_map: DataF
     """Add ``out_col`` = the translated state of ``raw_col`` (lower-cased first).
 
     Unknown states pass through lower-cased; null stays null.  The map is a
-    small dimension table joined by key; the planner broadcasts it when its
-    size statistics are under the broadcast threshold and shuffles otherwise.
+    small dimension table joined by key and broadcast after its size is
+    checked, so rows of a common state are never shuffled into one task.
     """
-    m = state_map.select(F.col("from_state").alias("_from"), F.col("to_state").alias("_to"))
+    from realign.operators.broadcast import bounded_broadcast
+    m = bounded_broadcast(state_map.select(F.col("from_state").alias("_from"), F.col("to_state").alias("_to")))
     key = F.lower(F.col(raw_col))
     out = df.join(m, key == F.col("_from"), "left")
     return out.withColumn(out_col, F.coalesce(F.col("_to"), key)).drop("_from", "_to")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from realign.functions.keys import prefix_id
 from realign.functions.times import run_time_text, run_version
-from realign.operators.scope import bounded_broadcast
+from realign.operators.broadcast import bounded_broadcast
 
 log = logging.getLogger(__name__)
 

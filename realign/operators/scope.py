@@ -11,25 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realign.operators.broadcast import bounded_broadcast
 from realign.operators.latest import latest_of_segment
 
 
-# Largest scope, in rows, that is shipped to every executor; larger scopes are shuffle-joined.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The frame marked for broadcast when it holds at most ``limit`` rows, else unchanged.
-
-    Scope lists are usually small, but a listing or client list is data, so
-    its size is checked (one small counting job) before it is broadcast.  A
-    broadcast scope keeps a hot key on the large side (a client owning a
-    third of all listings) from being shuffled into one task; above the
-    limit the join is shuffled and AQE splits skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def listing_ids(scope_listings: DataFrame, column: str = "listing_id") -> DataFrame:
     """Distinct non-null ids of a listing scope (exact text, no trimming)."""
     return scope_listings.select(F.col(column).alias("listing_id")).where(
