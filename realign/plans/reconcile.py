@@ -446,7 +446,9 @@ def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
     cat = target_in_country(catalog, country).groupBy("segment").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(cond).alias(name) for name, (_, cond) in shapes.items()])
-    per = ids.join(cat, "segment", "full")
+    # A row with no segment anchors the TOTAL rows even when both inputs are empty.
+    anchor = rows.sparkSession.createDataFrame([(None,)], "segment string")
+    per = ids.join(cat, "segment", "full").unionByName(anchor, allowMissingColumns=True)
     six = F.col("segment").isin(SIX)
     everything = Window.partitionBy()
     per = per.select(
@@ -454,7 +456,7 @@ def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
         F.sum("expected").over(everything).alias("_total_expected"),
         F.sum("present").over(everything).alias("_total_present"),
         F.sum(F.when(six, F.col("rows"))).over(everything).alias("_total_target"),
-        (F.row_number().over(Window.partitionBy().orderBy("segment")) == 1).alias("_first"))
+        F.col("segment").isNull().alias("_first"))
 
     def row(section, segment, metric, value):
         return F.struct(F.lit(section).alias("section"), segment.alias("segment"),
