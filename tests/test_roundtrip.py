@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from realign.plans import reconcile as V
@@ -69,10 +70,14 @@ def test_migrated_catalog_reconciles_clean(spark, sf001):
     assert shapes[("SEGMENT#STATE", "state_type_matches_rows")] == typed
 
 
-def test_documents_agree_with_reference_sql(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_documents_agree_with_reference_sql(spark, data_dir, name):
+    import os
+
     import duckdb
 
     from realign import jobs
+    sf001 = os.path.join(data_dir, name)
     t = Tables(spark, sf001)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
