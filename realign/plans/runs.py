@@ -85,7 +85,7 @@ def run_migration(spark: SparkSession, base: str, out: str, country: str = "AE",
     catalog = X.upsert_by_key(t.catalog_rows, _catalog_shape(migrated), ["catalog_id", "segment"], check=False)
     refs = X.upsert_by_key(t.catalog_refs, references, ["PK", "SK"], check=False)
     write_table(quarantine.drop("quality_score"), os.path.join(out, "quarantine"))
-    write_table(catalog, os.path.join(out, "catalog"))
+    write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
     write_table(refs, os.path.join(out, "references"))
     written = spark.read.parquet(os.path.join(out, "catalog"))
     audit = coverage(written, source, country)
@@ -118,7 +118,7 @@ def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "
         catalog = X.upsert_by_key(remaining, fresh, ["catalog_id", "segment"])
         refs_src = t.reference_rows if empty else t.reference_rows.join(scope, "listing_id", "left_semi")
         refs = X.upsert_by_key(refs_left, M.migrate_references(refs_src, country), ["PK", "SK"])
-    write_table(catalog, os.path.join(out, "catalog"))
+    write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
     write_table(refs, os.path.join(out, "references"))
     return {"deleted_catalog_keys": n_deleted, "deleted_reference_keys": refs_deleted.count(),
             "catalog_rows": spark.read.parquet(os.path.join(out, "catalog")).count()}
