@@ -793,6 +793,11 @@ def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY
     return out.select("catalog_id", "segment", "updated_at", "state_type", "category", "price_type")
 
 
+def stream_media_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
+    """Media envelopes kept current from the change export read as a stream."""
+    return changes.stream_media_documents(spark, base, country, file_glob="listing_rows*.parquet")
+
+
 def stream_search_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Search envelopes kept current from the change export read as a stream."""
     return changes.stream_search_documents(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")

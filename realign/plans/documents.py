@@ -338,10 +338,16 @@ def expanded_image(img: Column) -> Column:
         F.struct(*[size.alias(s) for s in IMAGE_SIZES]).alias("sizes")))
 
 
+MEDIA_COLUMNS = ("created_at", "updated_at", "data", "client_id", "version", "change_seq")
+
+
 def media_view(rows: DataFrame) -> DataFrame:
     """Current MEDIA row per listing with its decoded payload."""
-    latest = latest_of_segment(rows, "MEDIA", ("created_at", "updated_at", "data", "client_id", "version",
-                                               "change_seq"))
+    return decoded_media(latest_of_segment(rows, "MEDIA", MEDIA_COLUMNS))
+
+
+def decoded_media(latest: DataFrame) -> DataFrame:
+    """Current MEDIA rows with their payload decoded (``plain``)."""
     return latest.withColumn("plain", payload_rule("decode", "data", "segment"))
 
 
@@ -368,7 +374,11 @@ def media_document(country: str, run_time: str, trace_id: Column | None = None)
 def media_documents_sized(rows: DataFrame, country: str = "ae",
                           run_time: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Media envelopes with the character length of each document (before the limit)."""
-    view = media_view(rows)
+    return sized_media_of_view(media_view(rows), country, run_time)
+
+
+def sized_media_of_view(view: DataFrame, country: str, run_time: str) -> DataFrame:
+    """Media envelopes of :func:`decoded_media` rows with their character length."""
     docs = view.select(*envelope(F.col("listing_id"), MEDIA_SK, country,
                                  media_document(country, run_time), MEDIA_STATUS, run_time))
     return docs.withColumn("chars", F.char_length("data").cast("bigint"))

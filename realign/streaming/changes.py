@@ -29,7 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realign.operators.latest import latest_per_segment
-from realign.plans.documents import document_entities, document_view, documents_of_view, search_documents
+from realign.operators.latest import latest_of_segment
+from realign.plans.documents import (
+    ENVELOPE_COLUMNS, MEDIA_COLUMNS, MEDIA_DOCUMENT_LIMIT, decoded_media, document_entities, document_view,
+    documents_of_view, search_documents, sized_media_of_view,
+)
 from realign.plans.migrate import migrate_segments
 from realign.session import checkpoint_dir, path_exists
 from realign.sources.tables import LISTING_ROWS
@@ -157,3 +161,37 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     current = logged.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols]).select(
         "PK", "SK", "country", "data", "status", "updated_at", "version")
+
+
+def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae", file_glob: str = "*.parquet",
+                           max_files_per_trigger: int | None = None, run_time: str | None = None,
+                           limit: int = MEDIA_DOCUMENT_LIMIT) -> DataFrame:
+    """Media envelopes kept current from the change stream, upserted per micro-batch.
+
+    The newest MEDIA item per listing is a streaming aggregation (state
+    store); each micro-batch builds the media documents of the listings it
+    changed, leaves out documents over the size limit, and appends them
+    under the batch id.  The media table is the latest batch's envelope per ``(PK, SK)``.
+    """
+    state = state_folder(spark, "media", os.path.join(folder, file_glob))
+    docs_dir = os.path.join(state, "documents")
+    stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        sized = sized_media_of_view(decoded_media(changed), country, stamp)
+        sized.where(F.col("chars") <= limit).select(*ENVELOPE_COLUMNS).withColumn("batch_id", F.lit(batch_id)) \
+            .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
+
+    latest = latest_of_segment(stream, "MEDIA", MEDIA_COLUMNS)
+    q = latest.writeStream.outputMode("update").foreachBatch(write_batch) \
+        .option("checkpointLocation", os.path.join(state, "checkpoint")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if not path_exists(spark, docs_dir):
+        empty = spark.createDataFrame([], LISTING_ROWS)
+        return sized_media_of_view(decoded_media(latest_of_segment(empty, "MEDIA", MEDIA_COLUMNS)), country,
+                                   run_time or "1970-01-01T00:00:00Z").select(*ENVELOPE_COLUMNS)
+    logged = spark.read.parquet(docs_dir).drop("batch")
+    cols = [c for c in logged.columns if c not in ("PK", "SK", "batch_id")]
+    current = logged.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols]).select(*ENVELOPE_COLUMNS)

@@ -4,8 +4,8 @@ import os
 
 from realign.functions.states import state_map_frame
 from realign.plans.migrate import migrate_segments
-from realign.plans.documents import search_documents
-from realign.streaming.changes import stream_catalog_upsert, stream_search_documents
+from realign.plans.documents import media_documents, search_documents
+from realign.streaming.changes import stream_catalog_upsert, stream_media_documents, stream_search_documents
 from tests.rows import listing_row as r, listings
 
 # Made-up changes: listing 1's STATE is updated, then an older version arrives late.
@@ -59,3 +59,24 @@ def test_search_documents_stream_upserts_touched_listings(spark, scratch):
     everything = listings(spark, [row for b in batches for row in b])
     expected = search_documents(everything, smap, "ae", stamp)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_media_documents_stream_matches_the_batch_job(spark, scratch):
+    src = os.path.join(scratch, "changes")
+    # Made-up media items: listing 1 gets a newer item, then an older one arrives late.
+    batches = [
+        [r("1", "SEGMENT#MEDIA", "2024-01-01T00:00:00Z", data='{"images": [{"original": {"url": "a"}}]}',
+           change_seq=1)],
+        [r("1", "SEGMENT#MEDIA", "2024-03-01T00:00:00Z", data='{"images": []}', change_seq=2),
+         r("2", "SEGMENT#MEDIA", None, None, data=None, change_seq=3)],
+        [r("1", "SEGMENT#MEDIA", "2024-02-01T00:00:00Z", data='{"images": null}', change_seq=4)],
+    ]
+    for i, batch in enumerate(batches):
+        listings(spark, batch).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        os.replace(next(os.path.join(src, f"part{i}", f) for f in os.listdir(os.path.join(src, f"part{i}"))
+                        if f.endswith(".parquet")), os.path.join(src, f"changes-{i}.parquet"))
+    stamp = "2025-01-01T00:00:00Z"
+    streamed = stream_media_documents(spark, src, file_glob="changes-*.parquet", max_files_per_trigger=1,
+                                      run_time=stamp)
+    expected = media_documents(listings(spark, [row for b in batches for row in b]), "ae", stamp)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
