@@ -129,7 +129,8 @@ def replace_scope(catalog: DataFrame, rows: DataFrame, state_map: DataFrame, sco
     Rows outside the scope (and other countries) are kept unchanged; an empty
     scope leaves the catalog as it is.
     """
+    from realign.operators.broadcast import bounded_broadcast
     from realign.operators.mutate import delete_catalog
     remaining, _ = delete_catalog(catalog, scope_ids, country)
-    fresh = migrate_segments(rows.join(scope_ids, "listing_id", "left_semi"), state_map, country)
+    fresh = migrate_segments(rows.join(bounded_broadcast(scope_ids), "listing_id", "left_semi"), state_map, country)
     return remaining.unionByName(fresh, allowMissingColumns=True)

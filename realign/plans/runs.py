@@ -76,6 +76,7 @@ def run_migration(spark: SparkSession, base: str, out: str, country: str = "AE",
     source = rows.where(F.col("listing_id").isNotNull())
     refs_in = t.reference_rows
     if scope_ids is not None:
+        scope_ids = S.bounded_broadcast(scope_ids)
         source = source.join(scope_ids, "listing_id", "left_semi")
         refs_in = refs_in.join(scope_ids, "listing_id", "left_semi")
     migrated = M.migrate_segments(source, t.state_map, country)
@@ -113,10 +114,11 @@ def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "
     if delete_only:
         catalog, refs = remaining, refs_left
     else:
-        source = t.listing_rows if empty else t.listing_rows.join(scope, "listing_id", "left_semi")
+        source = t.listing_rows if empty else t.listing_rows.join(S.bounded_broadcast(scope), "listing_id", "left_semi")
         fresh = _catalog_shape(M.migrate_segments(source, t.state_map, country))
         catalog = X.upsert_by_key(remaining, fresh, ["catalog_id", "segment"])
-        refs_src = t.reference_rows if empty else t.reference_rows.join(scope, "listing_id", "left_semi")
+        refs_src = t.reference_rows if empty else t.reference_rows.join(S.bounded_broadcast(scope), "listing_id",
+                                                                        "left_semi")
         refs = X.upsert_by_key(refs_left, M.migrate_references(refs_src, country), ["PK", "SK"])
     write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
     write_table(refs, os.path.join(out, "references"))
