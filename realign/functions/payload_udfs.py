@@ -37,10 +37,6 @@ def _rule_decode(segment, text):
     return P.to_text(_decoded(segment, text))
 
 
-def _rule_decode_keep_wrappers(segment, text):
-    return P.to_text(P.decode(text, segment, unwrap=False))
-
-
 def _rule_decode_items(segment, text):
     return P.to_text(P.decode(text, segment, whole_as_int=True))
 
@@ -122,9 +118,7 @@ RULES: dict[str, Callable] = {
     "path_types": _rule_path_types,
     "top_types": _rule_top_types,
     "decode": _rule_decode,
-    "decode_keep_wrappers": _rule_decode_keep_wrappers,
     "decode_items": _rule_decode_items,
-    "migrate_attributes": _rule_migrate_attributes,
     "document_attributes": _rule_document_attributes,
     "prune_deep": _rule_prune_deep,
     "prune_nulls": _rule_prune_nulls,
