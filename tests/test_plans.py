@@ -47,3 +47,16 @@ def test_reconciliation_summary_reads_each_table_once(spark, sf0001):
     assert len([line for line in scans if "listing_rows" in line]) == 1
     assert len([line for line in scans if "search_rows" in line]) == 1
     assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 3
+
+
+def test_state_map_and_scopes_are_broadcast(spark, sf0001):
+    for job in (jobs.migrate_all, jobs.extract_state, jobs.resolve_clients, jobs.lookup_entities,
+                jobs.delete_catalog):
+        plan = executed(job(spark, sf0001))
+        assert "BroadcastHashJoin" in plan, job.__name__
+        assert "SortMergeJoin" not in plan, job.__name__
+
+
+def test_sample_ids_use_a_partial_group_limit(spark, sf0001):
+    plan = executed(jobs.type_conflicts(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
