@@ -13,13 +13,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HAS_ZONE = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def instant(col: Column | str) -> Column:
     """Timestamp of an ISO text time; no zone means UTC; unparsable is null."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
+    t = F.regexp_replace(F.trim(c), "z$", "Z")
     with_zone = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     return with_zone.try_cast("timestamp")
 

@@ -109,8 +109,9 @@ def entity_rows(rows: DataFrame, segment_columns: Mapping[str, Sequence[str]],
 
 def sql_instant(col: str) -> str:
     """DuckDB expression of a text time as an instant: no zone is UTC, unparsable is null."""
-    return (f"try_cast(CASE WHEN regexp_matches(trim({col}), '(Z|z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
-            f"THEN trim({col}) ELSE trim({col}) || 'Z' END AS TIMESTAMPTZ)")
+    t = f"regexp_replace(trim({col}), 'z$', 'Z')"
+    return (f"try_cast(CASE WHEN regexp_matches({t}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+            f"THEN {t} ELSE {t} || 'Z' END AS TIMESTAMPTZ)")
 
 
 # Rows of the export keyed by (listing_id, segment) with their version instant.

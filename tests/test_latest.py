@@ -1,5 +1,7 @@
 """Choosing the current version of each item."""
 
+from pyspark.sql import functions as F
+
 from realign.operators.latest import entity_rows, latest_per_segment
 from tests.rows import listing_row as r, listings
 
@@ -64,3 +66,12 @@ def test_entity_rows_in_one_aggregate(spark):
     assert row.updated_at == "2024-04-01T00:00:00Z"
     assert row.client_id == "c1" and row.reference == "R"
     assert row.price.data == "{}" and row.state is None
+
+
+def test_instant_forms(spark):
+    from realign.functions.times import instant
+    df = spark.createDataFrame([("2024-01-01T10:00:00+0400",), ("2024-01-01T10:00:00z",),
+                                ("2024-01-01T10:00:00.5Z",), (" 2024-01-01 06:00:00 ",), ("junk",)], "s string")
+    got = [r.t for r in df.select(F.unix_micros(instant("s")).alias("t")).collect()]
+    six = 1704088800 * 1_000_000
+    assert got == [six, six + 4 * 3600 * 1_000_000, six + 4 * 3600 * 1_000_000 + 500_000, six, None]
