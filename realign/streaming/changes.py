@@ -86,6 +86,52 @@ def read_change_log(spark: SparkSession, state: str) -> DataFrame:
     return logged.select(*cols)
 
 
+# A new base folder is written once this many batches have been logged since the last one.
+COMPACT_EVERY = 20
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path)]
+
+
+def current_view(spark: SparkSession, state: str, log_name: str, reduce, compact_every: int = COMPACT_EVERY):
+    """The reduced current view of a batch log, reading the latest base plus newer batches only.
+
+    When ``compact_every`` batches have been logged since the last base, the
+    view is written once as ``<log_name>-base-<batch>`` (old folders are left
+    in place), so reading the view stays bounded by the current state plus
+    recent batches rather than by the whole history.
+    """
+    log_dir = os.path.join(state, log_name)
+    prefix = f"{log_name}-base-"
+    bases = sorted(int(n[len(prefix):]) for n in child_names(spark, state) if n.startswith(prefix))
+    base_id = bases[-1] if bases else -1
+    logged = spark.read.parquet(log_dir)
+    recent = logged.where(F.col("batch") > base_id).drop("batch")
+    if base_id >= 0:
+        recent = spark.read.parquet(os.path.join(state, f"{prefix}{base_id}")).unionByName(
+            recent, allowMissingColumns=True)
+    view = reduce(recent)
+    last = logged.agg(F.max("batch")).first()[0]
+    if last is not None and last - base_id >= compact_every:
+        target = os.path.join(state, f"{prefix}{last}")
+        view.write.mode("ignore").parquet(target)
+        view = spark.read.parquet(target)
+    return view
+
+
+def _latest_envelopes(df: DataFrame) -> DataFrame:
+    """Per ``(PK, SK)``, the envelope of the latest batch (``batch_id`` kept for later reads)."""
+    cols = [c for c in df.columns if c not in ("PK", "SK")]
+    current = df.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols])
+
+
 def _newest_by_version(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the newest version (update instant, else creation, then change_seq)."""
     from realign.operators.latest import version_order
@@ -95,7 +141,8 @@ def _newest_by_version(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "AE",
-                          file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                          file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The country catalog kept current from the change stream, upserted per micro-batch.
 
     Each batch migrates only the newest item versions it holds and appends
@@ -116,13 +163,14 @@ def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame
     _writer(change_stream(spark, folder, file_glob, max_files_per_trigger), state, write_batch).awaitTermination()
     if not path_exists(spark, log_dir):
         return migrate_segments(spark.createDataFrame([], LISTING_ROWS), state_map, country)
-    logged = spark.read.parquet(log_dir).drop("batch")
-    return _newest_by_version(logged, ["catalog_id", "segment"]).drop("change_seq")
+    view = current_view(spark, state, "catalog-log", lambda df: _newest_by_version(df, ["catalog_id", "segment"]),
+                        compact_every)
+    return view.drop("change_seq")
 
 
 def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "ae",
                             file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                            run_time: str | None = None) -> DataFrame:
+                            run_time: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Search envelopes kept current from the change stream, upserted per micro-batch.
 
     The per-listing aggregate of the batch job runs as a streaming
@@ -156,16 +204,14 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     if not path_exists(spark, docs_dir):
         return search_documents(spark.createDataFrame([], LISTING_ROWS), state_map, country,
                                 run_time or "1970-01-01T00:00:00Z")
-    logged = spark.read.parquet(docs_dir).drop("batch")
-    cols = [c for c in logged.columns if c not in ("PK", "SK", "batch_id")]
-    current = logged.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-    return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols]).select(
+    current = current_view(spark, state, "documents", _latest_envelopes, compact_every)
+    return current.select(
         "PK", "SK", "country", "data", "status", "updated_at", "version")
 
 
 def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae", file_glob: str = "*.parquet",
                            max_files_per_trigger: int | None = None, run_time: str | None = None,
-                           limit: int = MEDIA_DOCUMENT_LIMIT) -> DataFrame:
+                           limit: int = MEDIA_DOCUMENT_LIMIT, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Media envelopes kept current from the change stream, upserted per micro-batch.
 
     The newest MEDIA item per listing is a streaming aggregation (state
@@ -191,7 +237,5 @@ def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae"
         empty = spark.createDataFrame([], LISTING_ROWS)
         return sized_media_of_view(decoded_media(latest_of_segment(empty, "MEDIA", MEDIA_COLUMNS)), country,
                                    run_time or "1970-01-01T00:00:00Z").select(*ENVELOPE_COLUMNS)
-    logged = spark.read.parquet(docs_dir).drop("batch")
-    cols = [c for c in logged.columns if c not in ("PK", "SK", "batch_id")]
-    current = logged.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
-    return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols]).select(*ENVELOPE_COLUMNS)
+    current = current_view(spark, state, "documents", _latest_envelopes, compact_every)
+    return current.select(*ENVELOPE_COLUMNS)

@@ -5,7 +5,9 @@ import os
 from realign.functions.states import state_map_frame
 from realign.plans.migrate import migrate_segments
 from realign.plans.documents import media_documents, search_documents
-from realign.streaming.changes import stream_catalog_upsert, stream_media_documents, stream_search_documents
+from realign.streaming.changes import (
+    child_names, state_folder, stream_catalog_upsert, stream_media_documents, stream_search_documents,
+)
 from tests.rows import listing_row as r, listings
 
 # Made-up changes: listing 1's STATE is updated, then an older version arrives late.
@@ -34,14 +36,18 @@ def test_late_older_versions_never_win_and_restart_is_clean(spark, scratch):
     src = os.path.join(scratch, "changes")
     _write_batches(spark, src)
     smap = state_map_frame(spark)
-    streamed = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1)
+    streamed = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1,
+                                     compact_every=1)
     everything = listings(spark, [row for b in BATCHES for row in b])
     expected = migrate_segments(everything, smap, "AE")
     assert _rows(streamed) == _rows(expected)
     states = {x.catalog_id: x.state_type for x in streamed.collect() if x.segment == "SEGMENT#STATE"}
     assert states == {"AE#1": "live"}
-    again = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1)
+    again = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1,
+                                  compact_every=1)
     assert _rows(again) == _rows(expected)
+    state = state_folder(spark, "catalog", os.path.join(src, "changes-*.parquet"))
+    assert "catalog-log-base-2" in child_names(spark, state)
 
 
 def test_search_documents_stream_upserts_touched_listings(spark, scratch):
@@ -55,7 +61,7 @@ def test_search_documents_stream_upserts_touched_listings(spark, scratch):
     smap = state_map_frame(spark)
     stamp = "2025-01-01T00:00:00Z"
     streamed = stream_search_documents(spark, src, smap, file_glob="changes-*.parquet",
-                                       max_files_per_trigger=1, run_time=stamp)
+                                       max_files_per_trigger=1, run_time=stamp, compact_every=2)
     everything = listings(spark, [row for b in batches for row in b])
     expected = search_documents(everything, smap, "ae", stamp)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
