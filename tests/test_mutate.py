@@ -85,3 +85,19 @@ def test_upsert_rejects_repeated_or_null_keys(spark):
     nul = spark.createDataFrame([(None, "S")], "catalog_id string, segment string")
     with pytest.raises(ValueError):
         upsert_by_key(target, nul, ["catalog_id", "segment"])
+
+
+from hypothesis import HealthCheck, given, settings, strategies as st
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scope=st.lists(st.sampled_from(["1", "2", "3", "x", " 1"]), max_size=4),
+       country=st.sampled_from(["AE", "SA"]))
+def test_deleted_plus_remaining_is_the_input(spark, scope, country):
+    cat = catalog(spark, [{"catalog_id": cid, "segment": seg} for cid in ("AE#1", "AE#2", "SA#1", "AE#x", "AE# 1")
+                          for seg in ("SEGMENT#STATE", "SEGMENT#PRICE")])
+    remaining, deleted = delete_catalog(cat, ids(spark, *scope), country)
+    left = sorted(tuple(r) for r in remaining.select("catalog_id", "segment").collect())
+    gone = sorted(tuple(r) for r in deleted.collect())
+    assert sorted(left + gone) == sorted(tuple(r) for r in cat.select("catalog_id", "segment").collect())
+    assert {c for c, _ in gone} == {f"{country}#{s}" for s in scope} & {c for c, _ in left + gone}
