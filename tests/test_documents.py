@@ -65,3 +65,26 @@ def test_size_limit_counts_characters(spark):
     docs = media_documents(listings(spark, rows), limit=base)
     assert docs.count() == 1
     assert media_documents(listings(spark, rows), limit=base - 1).count() == 0
+
+
+def test_five_encodings_give_the_same_document(spark):
+    from tests.test_payload import encodings
+    # Made-up payloads, each written in the five encodings for five listings.
+    attrs = {"age": 7, "size": 120, "category": "residential", "street": {"Width": 5, "Direction": "North"},
+             "title": {"ar": "a", "en": "b"}, "has_garden": True}
+    price = {"type": "sale", "amounts": {"sale": 801012.22}, "downpayment": 5, "payment_methods": ["cash"]}
+    state = {"type": "pending_approval", "reasons": [{"ar": "x", "en": "y"}]}
+    rows = []
+    for i, (a, p, s) in enumerate(zip(encodings(attrs), encodings(price), encodings(state))):
+        lid = str(i)
+        rows += [r(lid, "SEGMENT#METADATA", "2024-01-01T00:00:00Z", client_id="c"),
+                 r(lid, "SEGMENT#ATTRIBUTES", "2024-01-01T00:00:00Z", data=a),
+                 r(lid, "SEGMENT#PRICE", "2024-01-01T00:00:00Z", data=p),
+                 r(lid, "SEGMENT#STATE", "2024-01-01T00:00:00Z", data=s)]
+    docs = [json.loads(x.data) for x in search_documents(listings(spark, rows), state_map_frame(spark)).collect()]
+    for d in docs:
+        d.pop("id")
+        d.pop("reference")
+    assert len(docs) == 5 and all(d == docs[0] for d in docs)
+    assert docs[0]["price"]["amounts"] == {"sale": "801012.22"} and docs[0]["state"]["type"] == "draft_pending_approval"
+    assert docs[0]["street"] == {"width": 5, "direction": "North"} and docs[0]["hasGarden"] is True
