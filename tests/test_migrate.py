@@ -93,3 +93,23 @@ def test_references_rekeyed(spark):
                                   ("REFERENCE#R2", None, None, "7")], "PK string, SK string, listing_id string, client_id string")
     got = sorted(tuple(x) for x in migrate_references(refs, "AE").collect())
     assert got == [("AE#REFERENCE#R1", "CLIENT#7", "AE#10", "7"), ("AE#REFERENCE#R2", "SK#NONE", None, "7")]
+
+
+def test_five_encodings_migrate_the_same(spark):
+    from tests.test_payload import encodings
+    # Made-up payloads, each written in the five encodings for five listings.
+    attrs = {"age": 7, "size": "120", "street": {"Width": 5, "Direction": "North"}, "extra": {"x": None}}
+    price = {"type": "rent", "amounts": {"yearly": 1500.5}, "downpayment": None, "payment_methods": []}
+    state = {"type": "LIVE", "reasons": []}
+    rows = []
+    for i, (a, p, s) in enumerate(zip(encodings(attrs), encodings(price), encodings(state))):
+        rows += [r(str(i), "SEGMENT#ATTRIBUTES", "2024-01-01T00:00:00Z", data=a),
+                 r(str(i), "SEGMENT#PRICE", "2024-01-01T00:00:00Z", data=p),
+                 r(str(i), "SEGMENT#STATE", "2024-01-01T00:00:00Z", data=s)]
+    out = run(spark, rows)
+    for segment in ("SEGMENT#ATTRIBUTES", "SEGMENT#PRICE", "SEGMENT#STATE"):
+        datas = [json.loads(out[(f"AE#{i}", segment)].data) for i in range(5)]
+        assert all(d == datas[0] for d in datas), segment
+    assert json.loads(out[("AE#0", "SEGMENT#ATTRIBUTES")].data) == {
+        "age": 7, "size": 120, "street": {"width": 5, "direction": "north"}}
+    assert out[("AE#3", "SEGMENT#STATE")].state_type == "live"
