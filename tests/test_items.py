@@ -76,3 +76,21 @@ def test_decode_run_counts_rows_and_quarantine(spark, scratch):
     lines = spark.createDataFrame([('{"Item": {"listing_id": {"S": "1"}}}', "f1"), ('{"Item": {', "f2")],
                                   "line string, export_file string")
     assert run_decode_items(lines, os.path.join(scratch, "decoded")) == {"decoded": 1, "quarantined": 1}
+
+
+def test_catalog_round_trip_through_item_lines(spark, sf001):
+    import base64
+
+    from realign.sources.tables import Tables
+    cat = Tables(spark, sf001).catalog_rows.withColumn("listing_id", F.col("catalog_id"))
+    lines = cat.select(encode_items(cat).alias("line"),
+                       F.concat_ws("|", "catalog_id", "segment").alias("export_file"))
+    back = {r.export_file: r for r in decode_items(lines).collect()}
+    rows = cat.collect()
+    assert len(back) == len(rows) and quarantined_lines(lines).count() == 0
+    for r in rows:
+        b = back[f"{r.catalog_id}|{r.segment}"]
+        assert (b.listing_id, b.segment, b.client_id, b.created_at, b.updated_at, b.published_at, b.version) == (
+            r.catalog_id, r.segment, r.client_id, r.created_at, r.updated_at, r.published_at, r.version)
+        want = None if r.hashes is None else {k: base64.b64encode(v).decode() for k, v in r.hashes.items()}
+        assert (None if b.hashes is None else dict(b.hashes)) == want
