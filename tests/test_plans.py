@@ -60,3 +60,11 @@ def test_state_map_and_scopes_are_broadcast(spark, sf0001):
 def test_sample_ids_use_a_partial_group_limit(spark, sf0001):
     plan = executed(jobs.type_conflicts(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_cluster_profile_sizes_shuffles_for_large_inputs():
+    from realign.session import CLUSTER_CONF, DEFAULT_CONF
+    assert DEFAULT_CONF["spark.sql.adaptive.enabled"] == "true"
+    assert int(CLUSTER_CONF["spark.sql.shuffle.partitions"]) >= 10_000
+    assert int(CLUSTER_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) <= 512 << 20
+    assert int(CLUSTER_CONF["spark.sql.files.maxPartitionBytes"]) <= 512 << 20
