@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from realign.session import checkpoint_dir
 
 
+T = TypeVar("T")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder; the path may be in any store Spark reads."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -24,3 +29,19 @@ def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the fifth of all ids kept out of training."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
+
+def kept_by_worker(spark: SparkSession, make: Callable[[bytes], T], data: bytes) -> Callable[[], T]:
+    """A function for tasks that gives ``make(data)``, made once in each Python worker.
+
+    Tasks that run in the same worker after one another get the same object,
+    with whatever it remembers.
+    """
+    held = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> T:
+        own = held.value
+        if "made" not in own:
+            own["made"] = make(own["data"])
+        return own["made"]
+
+    return get

@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realign.llm.frames import read_table
+from realign.llm.frames import kept_by_worker, read_table
 
 BLANK = "▁"
-# Characters of a chunk, and words whose pieces a task remembers.
+# Characters of a chunk, and words whose pieces a worker remembers.
 CHUNK, REMEMBERED = 1 << 16, 600_000
 NEVER = float("-inf")
 # A piece that crosses a border: where it starts and ends, counted from the border.
@@ -230,7 +230,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
     rows that repeat one exactly get one result each.
     """
     with open(model_file, "rb") as f:
-        model = f.read()
+        lattices = kept_by_worker(docs.sparkSession, Lattice, f.read())
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     schema = "doc_id long, ids array<int>, exact boolean"
 
@@ -241,7 +241,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
         return pa.RecordBatch.from_arrays([ids, lists, pa.array(exact, pa.bool_())], ["doc_id", "ids", "exact"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattices()
         for b in batches:
             for at in range(0, b.num_rows, 1000):
                 part = b.slice(at, 1000)
@@ -253,7 +253,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
 
     # long texts: each chunk with as much on either side as a piece can reach
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattices()
         side = 2 * lattice.longest
         for b in batches:
             for doc, text, key in zip(*(c.to_pylist() for c in b.columns)):
@@ -269,7 +269,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
         cut, "key string, doc_id long, n long, text string, first long, last long, ends boolean").repartition("key", "n")
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattices()
         for b in batches:
             for r in b.to_pylist():
                 m = lattice.transfer(r["text"], r["first"], r["last"])
@@ -289,7 +289,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
                .groupBy("key").applyInPandas(scan, "key string, n long, enters long, leaves long"))
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattices()
         for b in batches:
             for r in b.to_pylist():
                 text, first, last, before = r["text"], r["first"], r["last"], ""
@@ -306,7 +306,7 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
     joined = traced.groupBy("key").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda s: s["ids"])).alias("ids"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = lattices()
         for b in batches:
             for doc, text, ids in zip(b.column(0), b.column(1), b.column(2)):
                 found = np.array(ids.values, np.int32)
