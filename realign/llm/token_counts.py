@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realign.llm.frames import read_table, work_folder
+from realign.llm.frames import kept_by_worker, read_table, work_folder
 from realign.session import path_exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
-# Words whose counts a task remembers; the memory is emptied when it is full.
+# Words whose counts a worker remembers; the memory is emptied when it is full.
 REMEMBERED = 500_000
 
 
@@ -103,8 +103,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str,
     if path_exists(spark, cache):
         missing = missing.join(stored(), "digest", "left_anti")
 
+    counter = kept_by_worker(spark, lambda own: _counter(name, own), data)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _counter(name, data)
+        count = counter()
         for b in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([version] * b.num_rows), b.column(0), pa.array(count(b.column(1).to_pylist()), pa.int64())],
