@@ -37,6 +37,10 @@ def _rule_decode(segment, text):
     return P.to_text(_decoded(segment, text))
 
 
+def _rule_document_price(segment, text):
+    return P.to_text(P.amounts_as_text(_decoded(segment, text)))
+
+
 def _rule_decode_items(segment, text):
     return P.to_text(P.decode(text, segment, whole_as_int=True))
 
@@ -46,7 +50,7 @@ def _rule_migrate_attributes(segment, text):
 
 
 def _rule_document_attributes(segment, text):
-    return P.to_text(P.repair_attributes(_decoded(segment, text), lower_direction=False))
+    return P.to_text(P.readable_numbers(P.repair_attributes(_decoded(segment, text), lower_direction=False)))
 
 
 def _rule_prune_deep(segment, text):
@@ -119,6 +123,7 @@ RULES: dict[str, Callable] = {
     "top_types": _rule_top_types,
     "decode": _rule_decode,
     "decode_items": _rule_decode_items,
+    "document_price": _rule_document_price,
     "document_attributes": _rule_document_attributes,
     "prune_deep": _rule_prune_deep,
     "prune_nulls": _rule_prune_nulls,

@@ -204,7 +204,7 @@ def document_view(ent: DataFrame, state_map: DataFrame, keep_orphans: bool = Fal
         F.col("attributes").alias("attr"),
         payload_rule("document_attributes", F.col("attributes.data"), F.lit(seg("ATTRIBUTES"))).alias("attr_plain"),
         F.col("price.price_type").alias("price_type"),
-        payload_rule("decode", F.col("price.data"), F.lit(seg("PRICE"))).alias("price_plain"),
+        payload_rule("document_price", F.col("price.data"), F.lit(seg("PRICE"))).alias("price_plain"),
         F.col("state.state_type").alias("state_type_col"),
         payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("state_plain"),
         payload_rule("decode", F.col("amenities.data"), F.lit(seg("AMENITIES"))).alias("amenities_plain"),

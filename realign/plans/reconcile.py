@@ -252,7 +252,7 @@ def _listing_checks_view(rows: DataFrame, state_map: DataFrame) -> DataFrame:
         F.col("media").isNotNull().alias("has_media"),
         F.col("attributes.category").alias("attr_category"),
         payload_rule("document_attributes", F.col("attributes.data"), F.lit(seg("ATTRIBUTES"))).alias("attr_plain"),
-        payload_rule("decode", F.col("price.data"), F.lit(seg("PRICE"))).alias("price_plain"),
+        payload_rule("document_price", F.col("price.data"), F.lit(seg("PRICE"))).alias("price_plain"),
         F.col("state.state_type").alias("state_type_col"),
         payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("state_plain"),
         F.col("media.updated_at").alias("media_updated_at"),

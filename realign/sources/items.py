@@ -79,7 +79,7 @@ def tagged(col: Column, dtype: DataType) -> Column:
     elif isinstance(dtype, BinaryType):
         out = F.struct(base64_text(col).alias("B"))
     elif isinstance(dtype, MapType):
-        out = F.struct(F.transform_values(col, lambda k, v: tagged(v, dtype.valueType)).alias("M"))
+        out = F.struct(F.transform_values(F.map_filter(col, lambda k, v: v.isNotNull()), lambda k, v: tagged(v, dtype.valueType)).alias("M"))
     elif isinstance(dtype, StructType):
         out = F.struct(F.struct(*[tagged(col[f.name], f.dataType).alias(f.name)
                                   for f in dtype.fields]).alias("M"))

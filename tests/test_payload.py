@@ -63,7 +63,7 @@ def test_tagged_number_wrapper_inside_tags():
 
 def test_number_text_keeps_integer_or_fraction():
     assert P.untag({"N": "3091.0"}) == 3091.0
-    assert isinstance(P.untag({"N": "3091.0"}), float)
+    assert P.to_text(P.untag({"N": "3091.0"})) == "3091.0"
     assert P.untag({"N": "3091.0"}, whole_as_int=True) == 3091
     assert isinstance(P.untag({"N": "24"}), int)
 
@@ -157,3 +157,27 @@ def test_path_types_count_each_path_once_per_payload():
 def test_non_json_constants_become_null():
     assert P.decode('{"a": NaN, "b": Infinity, "c": 1}') == {"a": None, "b": None, "c": 1}
     assert P.to_text(P.decode('{"a": NaN}')) == '{"a":null}'
+
+
+def test_numbers_keep_their_text_and_no_payload_stops_a_job(spark):
+    from pyspark.sql import functions as F
+
+    from realign.functions.payload_udfs import payload_rule
+    long = "7" * 5000
+    cases = {  # made-up payloads: source text, kept text, document text
+        '{"amounts":{"sale":1500.50}}': ('{"amounts":{"sale":1500.50}}', '{"amounts":{"sale":"1500.50"}}'),
+        '{"amounts":{"sale":12345678901234567.89}}': ('{"amounts":{"sale":12345678901234567.89}}', '{"amounts":{"sale":"12345678901234567.89"}}'),
+        '{"amounts":{"sale":{"N":"12000.0"}},"b":1.5E3}': ('{"amounts":{"sale":12000.0},"b":1.5E3}', '{"amounts":{"sale":"12000.0"},"b":1.5E3}'),
+        '{"a":1e9999,"b":1}': ('{"a":1e9999,"b":1}', '{"a":null,"b":1}'),
+        f'{{"a":{long}}}': (f'{{"a":{long}}}', '{"a":null}'),
+        '{"a":"\\ud83d"}': ('{"a":"\\ud83d"}', '{"a":"\\ud83d"}'),
+    }
+    rows = spark.createDataFrame([(text,) for text in cases], "data string").select(
+        "data", payload_rule("decode", "data", F.lit("SEGMENT#PRICE")).alias("kept"),
+        payload_rule("document_price", "data", F.lit("SEGMENT#PRICE")).alias("document")).collect()
+    assert {r.data: (r.kept, r.document) for r in rows} == cases
+
+
+def test_printed_maps_split_only_before_a_blank_and_streets_keep_two_members():
+    assert P.parse_printed_map("{ar=x,y=z, en=w}") == {"ar": "x,y=z", "en": "w"}
+    assert P.normalize_street({"Width": 12.0, "Direction": "North", "note": "x"}) == {"width": 12, "direction": "north"}
