@@ -30,7 +30,7 @@ from realign.plans import migrate as M
 from realign.plans import reconcile as V
 from realign.session import checkpoint_dir
 from realign.sources import ingest, items, sinks
-from realign.sources.tables import Tables
+from realign.sources.tables import Tables, stream_source
 from realign.streaming import changes
 
 COUNTRY = "AE"
@@ -127,7 +127,7 @@ def extract_description(spark: SparkSession, base: str) -> DataFrame:
 def extract_price(spark: SparkSession, base: str) -> DataFrame:
     """Document price of each listing's current PRICE row."""
     p = _latest(spark, base, "PRICE", ("data", "price_type") + _BASIC)
-    p = p.withColumn("_plain", payload_rule("decode", "data", "segment"))
+    p = p.withColumn("_plain", payload_rule("document_price", "data", "segment"))
     f = D.price_fields(F.col("_plain"), F.col("price_type"))
     return p.select("listing_id", *[f[c].alias(c) for c in D.PRICE_COLUMNS])
 
@@ -207,7 +207,7 @@ def expand_images(spark: SparkSession, base: str) -> DataFrame:
 def price_options(spark: SparkSession, base: str) -> DataFrame:
     """Obligation, mortgage and value-affected options of each listing's price."""
     p = _latest(spark, base, "PRICE", ("data",) + _BASIC).withColumn(
-        "_plain", payload_rule("decode", "data", "segment"))
+        "_plain", payload_rule("document_price", "data", "segment"))
     f = D.price_fields(F.col("_plain"))
     return p.select("listing_id", f["obligation"].alias("obligation"), f["mortgage"].alias("mortgage"),
                     f["valueAffected"].alias("valueAffected"))
@@ -218,7 +218,7 @@ def apply_defaults(spark: SparkSession, base: str) -> DataFrame:
     ent = L.entity_rows(_t(spark, base).listing_rows, {
         "METADATA": ("published_at", "first_published_at", "reference"), "PRICE": ("data",)},
         latest_update=False).where(F.col("metadata").isNotNull())
-    ent = ent.withColumn("_plain", payload_rule("decode", F.col("price.data"), F.lit(K.seg("PRICE"))))
+    ent = ent.withColumn("_plain", payload_rule("document_price", F.col("price.data"), F.lit(K.seg("PRICE"))))
     f = D.price_fields(F.col("_plain"))
     return ent.select(
         "listing_id", F.coalesce("metadata.published_at", "metadata.first_published_at").alias("published_at"),
@@ -382,7 +382,7 @@ def columns_of_first_row(spark: SparkSession, base: str) -> DataFrame:
     return N.columns_of_first_row(p, order_by=("listing_id", "segment"), required=("listing_id", "segment"))
 
 
-# ---------------------------------------------------------------- migration
+# ---------------------------------------------------------------- catalog
 
 def migrate_all(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """Every current listing segment migrated into the country catalog."""
@@ -441,7 +441,7 @@ _CATALOG_VIEW = ("catalog_id", "segment", "updated_at", "data", "state_type", "c
 
 
 def upsert_by_key(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
-    """The catalog after merging a full migration run by (catalog_id, segment)."""
+    """The catalog after merging a full catalog run by (catalog_id, segment)."""
     t = _t(spark, base)
     incoming = M.migrate_segments(t.listing_rows, t.state_map, country)
     merged = X.upsert_by_key(t.catalog_rows, incoming, ["catalog_id", "segment"])
@@ -789,18 +789,21 @@ def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_tim
 
 def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """The catalog kept current from the change export read as a stream."""
-    out = changes.stream_catalog_upsert(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+    source, glob = stream_source(spark, base, "listing_rows")
+    out = changes.stream_catalog_upsert(spark, source, _t(spark, base).state_map, country, file_glob=glob)
     return out.select("catalog_id", "segment", "updated_at", "state_type", "category", "price_type")
 
 
 def stream_media_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Media envelopes kept current from the change export read as a stream."""
-    return changes.stream_media_documents(spark, base, country, file_glob="listing_rows*.parquet")
+    source, glob = stream_source(spark, base, "listing_rows")
+    return changes.stream_media_documents(spark, source, country, file_glob=glob)
 
 
 def stream_search_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
     """Search envelopes kept current from the change export read as a stream."""
-    return changes.stream_search_documents(spark, base, _t(spark, base).state_map, country, file_glob="listing_rows*.parquet")
+    source, glob = stream_source(spark, base, "listing_rows")
+    return changes.stream_search_documents(spark, source, _t(spark, base).state_map, country, file_glob=glob)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

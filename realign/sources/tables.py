@@ -92,6 +92,20 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
+def stream_source(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    """The folder to stream a table from, and the pattern of its file names.
+
+    A table is a folder of files, or a single file beside other tables.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table {name} in {base}")
+    if files.getFileStatus(path).isDirectory():
+        return str(path), "*.parquet"
+    return base, path.getName()
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

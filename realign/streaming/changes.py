@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,12 @@ from realign.sources.tables import LISTING_ROWS
 
 # Version of the checkpoint and log layout; a new layout starts from a fresh folder instead of
 # resuming a checkpoint whose logs were written in another form.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
-def state_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Folder of a streaming job's checkpoint and logs, stable for one source and layout."""
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
+def state_folder(spark: SparkSession, job: str, source: str, *settings: object) -> str:
+    """Folder of a streaming job's checkpoint and logs, stable for one source, layout and result-changing settings."""
+    key = hashlib.sha1("\n".join(map(str, (source, *settings))).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_dir(spark), "realign-streams", STATE_LAYOUT, job, key)
 
 
@@ -103,24 +104,25 @@ def current_view(spark: SparkSession, state: str, log_name: str, reduce, compact
     """The reduced current view of a batch log, reading the latest base plus newer batches only.
 
     When ``compact_every`` batches have been logged since the last base, the
-    view is written once as ``<log_name>-base-<batch>`` (old folders are left
-    in place), so reading the view stays bounded by the current state plus
+    view is written as ``<log_name>-base-<batch>.<attempt>`` (old folders are
+    left in place, and one that a stop left without its success mark is passed over), so reading the view stays bounded by the current state plus
     recent batches rather than by the whole history.
     """
     log_dir = os.path.join(state, log_name)
     prefix = f"{log_name}-base-"
-    bases = sorted(int(n[len(prefix):]) for n in child_names(spark, state) if n.startswith(prefix))
-    base_id = bases[-1] if bases else -1
+    bases = [(int(n[len(prefix):].split(".")[0]), n) for n in child_names(spark, state)
+             if n.startswith(prefix) and path_exists(spark, os.path.join(state, n, "_SUCCESS"))]
+    base_id, base = max(bases, default=(-1, ""))
     logged = spark.read.parquet(log_dir)
     recent = logged.where(F.col("batch") > base_id).drop("batch")
     if base_id >= 0:
-        recent = spark.read.parquet(os.path.join(state, f"{prefix}{base_id}")).unionByName(
+        recent = spark.read.parquet(os.path.join(state, base)).unionByName(
             recent, allowMissingColumns=True)
     view = reduce(recent)
     last = logged.agg(F.max("batch")).first()[0]
     if last is not None and last - base_id >= compact_every:
-        target = os.path.join(state, f"{prefix}{last}")
-        view.write.mode("ignore").parquet(target)
+        target = os.path.join(state, f"{prefix}{last}.{uuid.uuid4().hex[:8]}")
+        view.write.parquet(target)
         view = spark.read.parquet(target)
     return view
 
@@ -151,7 +153,7 @@ def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame
     newest version per ``(catalog_id, segment)`` over the log, so a late,
     older version never replaces a newer one.
     """
-    state = state_folder(spark, "catalog", os.path.join(folder, file_glob))
+    state = state_folder(spark, "catalog", os.path.join(folder, file_glob), country)
     log_dir = os.path.join(state, "catalog-log")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -182,7 +184,7 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     ``(PK, SK)``.  Rows without a listing id are quarantined by a second
     query on the same stream.
     """
-    state = state_folder(spark, "search", os.path.join(folder, file_glob))
+    state = state_folder(spark, "search", os.path.join(folder, file_glob), country)
     docs_dir = os.path.join(state, "documents")
     stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
 
@@ -216,17 +218,18 @@ def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae"
 
     The newest MEDIA item per listing is a streaming aggregation (state
     store); each micro-batch builds the media documents of the listings it
-    changed, leaves out documents over the size limit, and appends them
-    under the batch id.  The media table is the latest batch's envelope per ``(PK, SK)``.
+    changed and appends them under the batch id.  A document over the size limit
+    is left out, and so is the older one it replaces.  The media table is the latest batch's envelope per ``(PK, SK)``.
     """
-    state = state_folder(spark, "media", os.path.join(folder, file_glob))
+    state = state_folder(spark, "media", os.path.join(folder, file_glob), country, limit)
     docs_dir = os.path.join(state, "documents")
     stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         sized = sized_media_of_view(decoded_media(changed), country, stamp)
-        sized.where(F.col("chars") <= limit).select(*ENVELOPE_COLUMNS).withColumn("batch_id", F.lit(batch_id)) \
+        # an oversized document stays in the log without its text, so that it ends the older one
+        sized.withColumn("data", F.when(F.col("chars") <= limit, F.col("data"))).select(*ENVELOPE_COLUMNS).withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
 
     latest = latest_of_segment(stream, "MEDIA", MEDIA_COLUMNS)
@@ -238,4 +241,4 @@ def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae"
         return sized_media_of_view(decoded_media(latest_of_segment(empty, "MEDIA", MEDIA_COLUMNS)), country,
                                    run_time or "1970-01-01T00:00:00Z").select(*ENVELOPE_COLUMNS)
     current = current_view(spark, state, "documents", _latest_envelopes, compact_every)
-    return current.select(*ENVELOPE_COLUMNS)
+    return current.where(F.col("data").isNotNull()).select(*ENVELOPE_COLUMNS)

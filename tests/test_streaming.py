@@ -1,7 +1,10 @@
-"""The change stream converges to the batch migration whatever the arrival order."""
+"""The change stream converges to the batch job whatever the arrival order."""
 
 import os
 
+import pytest
+
+from realign import jobs
 from realign.functions.states import state_map_frame
 from realign.plans.migrate import migrate_segments
 from realign.plans.documents import media_documents, search_documents
@@ -46,8 +49,38 @@ def test_late_older_versions_never_win_and_restart_is_clean(spark, scratch):
     again = stream_catalog_upsert(spark, src, smap, file_glob="changes-*.parquet", max_files_per_trigger=1,
                                   compact_every=1)
     assert _rows(again) == _rows(expected)
-    state = state_folder(spark, "catalog", os.path.join(src, "changes-*.parquet"))
-    assert "catalog-log-base-2" in child_names(spark, state)
+    state = state_folder(spark, "catalog", os.path.join(src, "changes-*.parquet"), "AE")
+    assert any(name.startswith("catalog-log-base-2.") for name in child_names(spark, state))
+
+
+def test_torn_base_folder_is_passed_over(spark, scratch):
+    src = os.path.join(scratch, "changes")
+    _write_batches(spark, src)
+    smap = state_map_frame(spark)
+    args = dict(file_glob="changes-*.parquet", max_files_per_trigger=1, compact_every=100)
+    before = _rows(stream_catalog_upsert(spark, src, smap, **args))
+    state = state_folder(spark, "catalog", os.path.join(src, "changes-*.parquet"), "AE")
+    os.makedirs(os.path.join(state.removeprefix("file:"), "catalog-log-base-1.stopped", "_temporary"))
+    assert _rows(stream_catalog_upsert(spark, src, smap, **args)) == before != []
+
+
+def test_table_stored_as_a_folder_and_two_countries(spark, scratch):
+    everything = listings(spark, [row for b in BATCHES for row in b])
+    everything.repartition(3).write.parquet(os.path.join(scratch, "listing_rows.parquet"))
+    state_map_frame(spark).write.parquet(os.path.join(scratch, "state_map.parquet"))
+    for country in ("AE", "SA"):
+        rows = jobs.stream_catalog_upsert(spark, scratch, country).collect()
+        assert {r.catalog_id for r in rows} == {f"{country}#1", f"{country}#2"}
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_catalog_upsert(spark, os.path.join(scratch, "nothing"))
+
+
+def test_an_oversized_media_document_ends_the_older_one(spark, scratch):
+    src = os.path.join(scratch, "changes")
+    for i, url in enumerate(("short", "long" * 300)):  # made-up addresses
+        row = r("1", "SEGMENT#MEDIA", f"2024-0{i + 1}-01T00:00:00Z", data=f'{{"images": [{{"original": {{"url": "{url}"}}}}]}}', change_seq=i)
+        listings(spark, [row]).coalesce(1).write.mode("append").parquet(src)
+        assert stream_media_documents(spark, src, limit=1000).count() == 1 - i
 
 
 def test_search_documents_stream_upserts_touched_listings(spark, scratch):
