@@ -6,7 +6,7 @@ The package is organised the way a Spark job is built:
 * ``functions`` -- column expressions and the small per-row payload helpers;
 * ``operators`` -- reusable DataFrame -> DataFrame steps (latest version,
   scoping, null pruning, deletes, upserts, schema inference);
-* ``plans``     -- the migration, search-document and reconciliation jobs;
+* ``plans``     -- the catalog, search-document and reconciliation jobs;
 * ``streaming`` -- the same jobs kept current from a change stream.
 """
 

@@ -1 +1 @@
-"""Migration, search-document and reconciliation jobs."""
+"""Catalog, search-document and reconciliation jobs."""

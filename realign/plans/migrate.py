@@ -1,4 +1,4 @@
-"""Migration of listing segments into the country catalog.
+"""Transfer of listing segments into the country catalog.
 
 One pass over the change export: the current version of every
 ``(listing_id, segment)`` item is chosen by a single aggregate, its payload

@@ -28,8 +28,6 @@ log = logging.getLogger(__name__)
 # A written catalog whose listing count differs from the expected one by more
 # than this share is reported with a warning.
 COVERAGE_TOLERANCE = 0.10
-# The published state histogram keeps this many rows, ordered by state.
-STATE_HISTOGRAM_ROWS = 5_000
 
 
 class CoverageError(RuntimeError):
@@ -60,7 +58,7 @@ def coverage(written: DataFrame, expected_rows: DataFrame, country: str) -> dict
             "expected_listings": sizes, "written_listings": got}
 
 
-def run_migration(spark: SparkSession, base: str, out: str, country: str = "AE",
+def run_catalog(spark: SparkSession, base: str, out: str, country: str = "AE",
                   scope_ids: DataFrame | None = None) -> dict[str, int]:
     """Migrate the export (or a scope of it) into new catalog and reference tables.
 
@@ -99,25 +97,28 @@ def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "
                       delete_only: bool = False, delete_all: bool = False) -> dict[str, int]:
     """Delete the run scope from the catalog and references, then migrate it again.
 
-    An empty scope is refused unless ``delete_all`` is set, which deletes the
-    whole country instead.
+    An empty scope is refused.  With ``delete_all`` the scope is ignored, and
+    the catalog and references of the whole country are deleted.
     """
     t = Tables(spark, base)
     scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients)
-    empty = not S.has_rows(scope)
-    if empty and not delete_all:
+    if not delete_all and not S.has_rows(scope):
         raise X.ScopeRequired("the scope selects no listing; set delete_all to replace the whole country")
-    remaining, deleted = X.delete_catalog(t.catalog_rows, None if empty else scope, country,
+    remaining, deleted = X.delete_catalog(t.catalog_rows, None if delete_all else scope, country,
                                           delete_all=delete_all)
-    refs_left, refs_deleted = X.delete_references(t.catalog_refs, scope, S.client_ids(t.scope_clients), country)
+    if delete_all:
+        own = F.col("PK").startswith(f"{country}#")
+        refs_left, refs_deleted = t.catalog_refs.where(~own), t.catalog_refs.where(own)
+    else:
+        refs_left, refs_deleted = X.delete_references(t.catalog_refs, scope, S.client_ids(t.scope_clients), country)
     n_deleted = X.warn_if_large(deleted)
     if delete_only:
         catalog, refs = remaining, refs_left
     else:
-        source = t.listing_rows if empty else t.listing_rows.join(S.bounded_broadcast(scope), "listing_id", "left_semi")
+        source = t.listing_rows if delete_all else t.listing_rows.join(S.bounded_broadcast(scope), "listing_id", "left_semi")
         fresh = _catalog_shape(M.migrate_segments(source, t.state_map, country))
         catalog = X.upsert_by_key(remaining, fresh, ["catalog_id", "segment"])
-        refs_src = t.reference_rows if empty else t.reference_rows.join(S.bounded_broadcast(scope), "listing_id",
+        refs_src = t.reference_rows if delete_all else t.reference_rows.join(S.bounded_broadcast(scope), "listing_id",
                                                                         "left_semi")
         refs = X.upsert_by_key(refs_left, M.migrate_references(refs_src, country), ["PK", "SK"])
     write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
@@ -172,7 +173,7 @@ def run_validation(spark: SparkSession, base: str, prefix: str, country: str = "
         "shapes": V.check_shapes(t.catalog_rows, country),
         "metrics": V.validation_report(t.listing_rows, t.catalog_rows, t.state_map, country),
         "states": V.reconcile_states(t.listing_rows, t.catalog_rows, t.state_map, country)
-        .orderBy(F.col("state").asc_nulls_first()).limit(STATE_HISTOGRAM_ROWS),
+        .orderBy(F.col("state").asc_nulls_first()),
         "samples": V.sample_failures(ids, media, pairs, country=country),
         "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id")
         .unionByName(media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),

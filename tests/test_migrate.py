@@ -1,4 +1,4 @@
-"""Migration rules per segment, on small hand-built exports (values made up for the test)."""
+"""Catalog rules per segment, on small hand-built exports (values made up for the test)."""
 
 import json
 

@@ -8,14 +8,14 @@ from realign.operators.mutate import ScopeRequired
 from realign.plans import runs
 
 
-def test_migration_run_writes_quarantine_catalog_and_references(spark, sf001, scratch):
-    out = os.path.join(scratch, "migration")
-    got = runs.run_migration(spark, sf001, out)
+def test_catalog_run_writes_quarantine_catalog_and_references(spark, sf001, scratch):
+    out = os.path.join(scratch, "catalog-run")
+    got = runs.run_catalog(spark, sf001, out)
     assert got["missing"] == 0 and got["quarantined"] >= 1
     catalog = spark.read.parquet(os.path.join(out, "catalog"))
     assert catalog.groupBy("catalog_id", "segment").count().where("count > 1").count() == 0
     assert "quality_score" not in catalog.columns and "web_ids" in catalog.columns
-    again = runs.run_migration(spark, sf001, os.path.join(scratch, "again"))
+    again = runs.run_catalog(spark, sf001, os.path.join(scratch, "again"))
     assert again == got
 
 
@@ -43,3 +43,10 @@ def test_empty_scope_is_refused(spark, sf001, scratch):
         spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).limit(0).write.parquet(os.path.join(empty, name))
     with pytest.raises(ScopeRequired):
         runs.run_replace_scope(spark, empty, os.path.join(scratch, "refused"))
+
+
+def test_deleting_a_country_ignores_the_scope_and_takes_its_references(spark, sf001, scratch):
+    runs.run_replace_scope(spark, sf001, os.path.join(scratch, "gone"), delete_only=True, delete_all=True)
+    for table, key in (("catalog", "catalog_id"), ("references", "PK")):
+        left = {x[0].split("#")[0] for x in spark.read.parquet(os.path.join(scratch, "gone", table)).select(key).collect()}
+        assert "AE" not in left
