@@ -53,7 +53,7 @@ def _presence(texts: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
-def train(docs: DataFrame, each: int = 500, landmarks: int = 256, ridge: float = 1e-3,
+def train(docs: DataFrame, each: int = 500, landmarks: int = 128, ridge: float = 1e-3,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages of ``docs`` and the weights of each n-gram for each of them.
 
@@ -68,20 +68,21 @@ def train(docs: DataFrame, each: int = 500, landmarks: int = 256, ridge: float =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [grams(t.as_py()).astype(np.int32) for t in b.column(1)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.int32()))], ["lang", "grams"])
+            found = [grams(t.as_py()).astype("<i4").tobytes() for t in b.column(1)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.binary())], ["lang", "grams"])
 
     # at most `each` ids a language, so the broadcast is bounded
     sample = (rows.join(F.broadcast(chosen), "id").select("lang", "text")
-              .mapInArrow(run, "lang string, grams array<int>").filter(F.size("grams") > 0).collect())
-    sample.sort(key=lambda r: (r.lang, r.grams))
+              .mapInArrow(run, "lang string, grams binary").filter(F.octet_length("grams") > 0).collect())
+    sample.sort(key=lambda r: (r.lang, bytes(r.grams)))
     langs = sorted({r.lang for r in sample})
     if not langs:
         return [], np.zeros((1 << BITS, 0), np.float32)
-    x = _presence([np.array(r.grams) for r in sample])
-    marks = x[np.unique(np.linspace(0, len(x) - 1, landmarks).astype(int))]
+    x = [np.frombuffer(r.grams, "<i4") for r in sample]
+    marks = _presence([x[i] for i in np.unique(np.linspace(0, len(x) - 1, landmarks).astype(int))])
     known = np.array([[1.0 if r.lang == lang else -1.0 for lang in langs] for r in sample])
-    to_marks, among = (x @ marks.T).astype(float), (marks @ marks.T).astype(float)
+    to_marks = np.concatenate([_presence(x[at:at + 128]) @ marks.T for at in range(0, len(x), 128)]).astype(float)
+    among = (marks @ marks.T).astype(float)
     system = to_marks.T @ to_marks + ridge * len(x) * (among + 1e-6 * np.eye(len(among)))
     return langs, (marks.T @ np.linalg.solve(system, to_marks.T @ known)).astype(np.float32)
 
