@@ -664,6 +664,12 @@ def validation_report(spark: SparkSession, base: str, country: str = COUNTRY) ->
     return V.validation_report(t.listing_rows, t.catalog_rows, t.state_map, country)
 
 
+def reconcile_references(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
+    """Per client, references expected, present, missing and stray in the reference target."""
+    t = _t(spark, base)
+    return V.reconcile_references(t.reference_rows, t.target_refs, country)
+
+
 def reference_presence(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """Migrated reference keys against the reference target."""
     t = _t(spark, base)

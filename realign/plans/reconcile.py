@@ -430,6 +430,22 @@ def reference_presence(references: DataFrame, catalog_refs: DataFrame, country:
                     F.when(both, F.col("e_cat").eqNullSafe(F.col("t_cat"))).alias("catalog_matches"))
 
 
+def reconcile_references(references: DataFrame, target_refs: DataFrame, country: str = "AE") -> DataFrame:
+    """Per client, how many references reached the target, are missing there or are stray, and which.
+
+    Every client gets a row ``TOTAL`` for each finding, zeros included, and
+    every missing or stray key a row of its own.
+    """
+    keys = reference_presence(references, target_refs, country).select(
+        "SK", F.col("PK").alias("reference"), F.col("present_expected").alias("e"), F.col("present_target").alias("t"))
+    found = {"expected": F.col("e"), "present": F.col("e") & F.col("t"),
+             "missing": F.col("e") & ~F.col("t"), "stray": ~F.col("e") & F.col("t")}
+    totals = keys.groupBy("SK").agg(*(F.count_if(is_so).alias(name) for name, is_so in found.items())).unpivot(
+        "SK", list(found), "finding", "keys").select("SK", "finding", F.lit("TOTAL").alias("reference"), "keys")
+    return totals.union(keys.where(F.col("e") != F.col("t")).select(
+        "SK", F.when(F.col("e"), "missing").otherwise("stray"), "reference", F.lit(1).cast("bigint")))
+
+
 def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
                       country: str = "AE") -> DataFrame:
     """Counts, id presence, state histogram and shape checks as one metric table.

@@ -76,6 +76,7 @@ SCHEMAS = {
     "reference_rows": REFERENCE_ROWS,
     "catalog_rows": CATALOG_ROWS,
     "catalog_refs": CATALOG_REFS,
+    "target_refs": CATALOG_REFS,
     "search_rows": SEARCH_ROWS,
     "scope_listings": SCOPE_LISTINGS,
     "scope_clients": SCOPE_CLIENTS,
