@@ -27,8 +27,9 @@ from realign.operators import schema_infer
 from realign.operators import scope as S
 from realign.plans import documents as D
 from realign.plans import migrate as M
+from realign.plans import partial
 from realign.plans import reconcile as V
-from realign.session import checkpoint_dir
+from realign.session import checkpoint_dir, new_folder
 from realign.sources import ingest, items, sinks
 from realign.sources.tables import Tables, stream_source
 from realign.streaming import changes
@@ -812,6 +813,47 @@ def stream_search_documents(spark: SparkSession, base: str, country: str = "ae")
     return changes.stream_search_documents(spark, source, _t(spark, base).state_map, country, file_glob=glob)
 
 
+# ---------------------------------------------------------------- partial runs
+
+def publish_documents(spark: SparkSession, base: str, country: str = "ae", run_time: str = RUN_TIME,
+                      out: str | None = None) -> DataFrame:
+    """The search table after building the scoped listings' catalog documents anew."""
+    t = _t(spark, base)
+    return partial.publish_documents(t, out or new_folder(spark, "publish"), t.scope_listings, t.scope_clients,
+                                     country, run_time)
+
+
+def resync_documents(spark: SparkSession, base: str, country: str = "ae", run_time: str = RUN_TIME,
+                     out: str | None = None) -> DataFrame:
+    """The search table after rebuilding the catalog documents that are missing or wrong."""
+    return partial.resync_documents(_t(spark, base), out or new_folder(spark, "resync"), country, run_time)
+
+
+def retire_clients(spark: SparkSession, base: str, country: str = "ae", run_time: str = RUN_TIME,
+                   out: str | None = None) -> DataFrame:
+    """Tombstone events for the scoped clients' documents, and the search table without these."""
+    t = _t(spark, base)
+    return partial.retire_clients(t, out or new_folder(spark, "retire"), t.scope_clients, country, run_time)
+
+
+def rebuild_country(spark: SparkSession, base: str, country: str = COUNTRY, out: str | None = None) -> DataFrame:
+    """The items of the catalog and the reference target after loading one country afresh."""
+    catalog, references = partial.rebuild_country(_t(spark, base), out or new_folder(spark, "rebuild"), country,
+                                                  clear=True)
+    return catalog.select(
+        F.lit("catalog").alias("written_table"), F.col("catalog_id").alias("item_id"), F.col("segment").alias("item_part"),
+        "catalog_id", "client_id", "updated_at", "data", "state_type", "category", "price_type").unionByName(
+        references.select(F.lit("references").alias("written_table"), F.col("PK").alias("item_id"),
+                          F.col("SK").alias("item_part"), "catalog_id", "client_id"), allowMissingColumns=True)
+
+
+def validate_clients(spark: SparkSession, base: str, country: str = COUNTRY, run_time: str = RUN_TIME,
+                     prefix: str | None = None) -> DataFrame:
+    """Validation metrics of the scoped clients' listings, as published."""
+    t = _t(spark, base)
+    return partial.validate_scope(t, prefix or new_folder(spark, "validation"), None, t.scope_clients, country, run_time)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 COUNT_BY_SQL = """

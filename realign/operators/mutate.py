@@ -2,8 +2,8 @@
 
 Files cannot be rewritten in place while they are read, so each operator
 returns the next table state (and, for deletes, the removed keys) as
-DataFrames; the caller writes them to a new location.  Every operator is a
-semi or anti join, so deleted plus remaining rows always equal the input.
+DataFrames; the caller writes them to a new location.  Deletes join the table
+to the scope alone, so a scope small enough to broadcast moves no table row.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from realign.functions.keys import prefix_id
 from realign.functions.times import run_time_text, run_version
 from realign.operators.broadcast import bounded_broadcast
+from realign.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +37,16 @@ def delete_catalog(catalog: DataFrame, scope_ids: DataFrame | None, country: str
     Returns ``(remaining rows, deleted (catalog_id, segment) keys)``.  Without
     a scope the whole country is removed, which needs ``delete_all``.
     """
-    p = country.upper() + "#"
-    in_country = F.col("catalog_id").startswith(p)
+    gone = F.coalesce(F.col("catalog_id").startswith(country.upper() + "#"), F.lit(False))
     if segments:
-        in_country = in_country & F.col("segment").isin(list(segments))
+        gone = gone & F.coalesce(F.col("segment").isin(list(segments)), F.lit(False))
     if scope_ids is None:
         if not delete_all:
             raise ScopeRequired("deleting a whole country needs delete_all=True")
-        doomed = catalog.where(in_country)
-    else:
-        keys = scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id")).distinct()
-        doomed = catalog.where(in_country).join(bounded_broadcast(keys), "catalog_id", "left_semi")
-    deleted = doomed.select("catalog_id", "segment")
-    remaining = catalog.join(deleted.distinct(), ["catalog_id", "segment"], "left_anti")
-    return remaining, deleted
+        return catalog.where(~gone), catalog.where(gone).select("catalog_id", "segment")
+    keys = bounded_broadcast(scope_ids.select(prefix_id(country, "listing_id").alias("_key")).distinct())
+    hit = (F.col("catalog_id") == F.col("_key")) & gone
+    return catalog.join(keys, hit, "left_anti"), catalog.join(keys, hit, "left_semi").select("catalog_id", "segment")
 
 
 def warn_if_large(deleted: DataFrame, limit: int = LARGE_DELETE_WARNING) -> int:
@@ -67,13 +64,13 @@ def delete_references(refs: DataFrame, scope_ids: DataFrame, client_ids: DataFra
     Returns ``(remaining rows, deleted (PK, SK) keys)``; null ``catalog_id`` or
     ``client_id`` never matches.
     """
-    keys = scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id")).distinct()
-    doomed = (refs.where(F.col("PK").startswith(f"{country.upper()}#REFERENCE#"))
-              .join(bounded_broadcast(keys), "catalog_id", "left_semi")
-              .join(bounded_broadcast(client_ids.select("client_id").distinct()), "client_id", "left_semi"))
-    deleted = doomed.select("PK", "SK")
-    remaining = refs.join(deleted.distinct(), ["PK", "SK"], "left_anti")
-    return remaining, deleted
+    keys = scope_ids.select(prefix_id(country, "listing_id").alias("catalog_id")).where("catalog_id is not null").distinct()
+    marked = (refs.join(bounded_broadcast(keys.withColumn("_listing", F.lit(True))), "catalog_id", "left")
+              .join(bounded_broadcast(client_ids.select("client_id").distinct().withColumn("_client", F.lit(True))),
+                    "client_id", "left"))
+    gone = F.coalesce(F.col("PK").startswith(f"{country.upper()}#REFERENCE#") & F.col("_listing") & F.col("_client"),
+                      F.lit(False))
+    return marked.where(~gone).select(refs.columns), marked.where(gone).select("PK", "SK")
 
 
 def tombstone_and_delete(search: DataFrame, ids: DataFrame | None, country: str = "ae",
@@ -86,24 +83,20 @@ def tombstone_and_delete(search: DataFrame, ids: DataFrame | None, country: str
     needs ``delete_all``.  Returns ``(tombstones, remaining rows)``.
     """
     c = country.lower()
-    docs = search.where((F.col("SK") == catalog_sk) & (F.col("country") == c))
+    gone = F.coalesce((F.col("SK") == catalog_sk) & (F.col("country") == c), F.lit(False))
     if ids is None:
         if not delete_all:
             raise ScopeRequired("tombstoning a whole country needs delete_all=True")
-        hit = docs.select("PK").distinct()
+        hit, remaining = search.where(gone), search.where(~gone)
     else:
-        scoped = ids.select(F.col("listing_id").alias("PK")).where(F.col("PK").isNotNull()).distinct()
-        hit = docs.select("PK").distinct().join(bounded_broadcast(scoped), "PK", "left_semi")
-    tombstones = hit.select(
+        keys = bounded_broadcast(ids.select(F.col("listing_id").alias("_key")).where("_key is not null").distinct())
+        gone = (F.col("PK") == F.col("_key")) & gone
+        hit, remaining = search.join(keys, gone, "left_semi"), search.join(keys, gone, "left_anti")
+    tombstones = hit.select("PK").distinct().select(
         F.col("PK"), F.lit(catalog_sk).alias("SK"), F.lit(c).alias("country"),
         F.lit("{}").alias("data"), F.lit(status).alias("status"),
         F.lit(run_time_text(run_time)).alias("updated_at"),
         F.lit(run_version(run_time)).cast("bigint").alias("version"))
-    removed_keys = hit.select("PK", F.lit(catalog_sk).alias("SK"), F.lit(c).alias("_c"))
-    remaining = search.join(
-        removed_keys,
-        (search["PK"] == removed_keys["PK"]) & (search["SK"] == removed_keys["SK"])
-        & (search["country"] == removed_keys["_c"]), "left_anti")
     return tombstones, remaining
 
 
@@ -135,6 +128,13 @@ def assert_unique_keys(incoming: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"{stats['repeated']} incoming keys are repeated")
 
 
+def checked_rows(incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The incoming rows, computed once and written to the checkpoint folder, after :func:`assert_unique_keys`."""
+    incoming = materialize(incoming)
+    assert_unique_keys(incoming, keys)
+    return incoming
+
+
 def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
                   check: bool = True) -> DataFrame:
     """The target with each incoming row replacing the whole row with its key.
@@ -143,7 +143,7 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
     Applying the same incoming rows twice gives the same result.
     """
     if check:
-        assert_unique_keys(incoming, keys)
+        incoming = checked_rows(incoming, keys)
     kept = target.join(incoming.select(*keys), list(keys), "left_anti")
     aligned = incoming.select(*[F.col(c) if c in incoming.columns else F.lit(None).cast(
         target.schema[c].dataType).alias(c) for c in target.columns],

@@ -79,10 +79,8 @@ def run_catalog(spark: SparkSession, base: str, out: str, country: str = "AE",
         refs_in = refs_in.join(scope_ids, "listing_id", "left_semi")
     migrated = M.migrate_segments(source, t.state_map, country)
     references = M.migrate_references(refs_in, country)
-    X.assert_unique_keys(migrated.select("catalog_id", "segment"), ["catalog_id", "segment"])
-    X.assert_unique_keys(references.select("PK", "SK"), ["PK", "SK"])
-    catalog = X.upsert_by_key(t.catalog_rows, _catalog_shape(migrated), ["catalog_id", "segment"], check=False)
-    refs = X.upsert_by_key(t.catalog_refs, references, ["PK", "SK"], check=False)
+    catalog = X.upsert_by_key(t.catalog_rows, _catalog_shape(migrated), ["catalog_id", "segment"])
+    refs = X.upsert_by_key(t.catalog_refs, references, ["PK", "SK"])
     write_table(quarantine.drop("quality_score"), os.path.join(out, "quarantine"))
     write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
     write_table(refs, os.path.join(out, "references"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans shuffles and skewed joins at run
@@ -61,6 +63,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder name under the shared checkpoint folder that no other run uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Write a frame to the shared checkpoint folder and continue from the written copy.
 

@@ -57,6 +57,15 @@ def test_state_map_and_scopes_are_broadcast(spark, sf0001):
         assert "SortMergeJoin" not in plan, job.__name__
 
 
+def test_scoped_deletes_read_the_table_once_and_do_not_shuffle_it(spark, sf0001):
+    for job, table in ((jobs.delete_catalog, "catalog_rows"), (jobs.delete_references, "catalog_refs")):
+        plan = executed(job(spark, sf0001))
+        # the plan is printed as it ran and as it was first planned
+        ran = plan.split("== Initial Plan ==")[0]
+        assert len([line for line in ran.splitlines() if "FileScan" in line and table in line]) == 1, job.__name__
+        assert "SortMergeJoin" not in ran, job.__name__
+
+
 def test_sample_ids_use_a_partial_group_limit(spark, sf0001):
     plan = executed(jobs.type_conflicts(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
