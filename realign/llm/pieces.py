@@ -19,6 +19,8 @@ merging the whole text gives.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -34,6 +36,7 @@ BLANK = "▁"
 # Characters of a chunk, and words whose pieces a worker remembers.
 CHUNK, REMEMBERED = 1 << 16, 600_000
 NEVER = float("-inf")
+WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 # A piece that crosses a border: where it starts and ends, counted from the border.
 State = tuple[int, int]
 # The best way to a place: its weight, and the start and text of its last piece.
@@ -110,7 +113,7 @@ class Lattice:
             best.append(found)
         return best
 
-    def trace(self, best: list[Step | None], at: int, end: int) -> np.ndarray:
+    def trace(self, best: list[Step | None], at: int, end: int) -> array:
         """The ids of the best way from ``at`` to ``end``; characters without a piece become bytes."""
         out: list[int] = []
         while end > at:
@@ -120,21 +123,13 @@ class Lattice:
                 out.append(own)
             else:
                 out += [self.bytes.get(b, self.unknown) for b in reversed(piece.encode())] if self.bytes else [self.unknown]
-        return np.array(out[::-1], np.int32)
+        return array("i", out[::-1])
 
     def words(self, text: str) -> list[str]:
         """Stretches of a text that are encoded on their own: blanks and what follows them up to the next blank."""
         if not self.by_word:
             return [text]
-        first, *rest = text.split(BLANK)
-        out, blanks = [first] if first else [], BLANK
-        for n, word in enumerate(rest):
-            if word or n == len(rest) - 1:
-                out.append(blanks + word)
-                blanks = BLANK
-            else:
-                blanks += BLANK
-        return out
+        return WORD.findall(text)
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words.  Taken in order, they share the ways to their common beginnings."""
@@ -150,7 +145,7 @@ class Lattice:
         """The ids of normalized texts."""
         cut = [self.words(t) for t in texts]
         every = set().union(*cut)
-        new = {w for w in every if w not in self.known}
+        new = every.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = every
