@@ -20,6 +20,7 @@ from realign.operators import scope as S
 from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import reconcile as V
+from realign.session import materialize
 from realign.sources.sinks import write_report, write_table
 from realign.sources.tables import CATALOG_ROWS, Tables
 
@@ -127,19 +128,23 @@ def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "
 
 def run_search(spark: SparkSession, base: str, out: str, country: str = "ae",
                run_time: str = "2025-01-01T00:00:00Z", limit: int = D.MEDIA_DOCUMENT_LIMIT) -> dict[str, int]:
-    """Build catalog and media documents and upsert them into a new search table by (PK, SK)."""
+    """Build catalog and media documents and upsert them into a new search table by (PK, SK).
+
+    Media documents over ``limit`` characters are listed with their sizes in ``out/oversized`` instead.
+    """
     t = Tables(spark, base)
     docs = D.search_documents(t.listing_rows, t.state_map, country, run_time)
-    sized = D.media_documents_sized(t.listing_rows, country, run_time)
-    stats = sized.agg(F.count_if(F.col("chars") <= limit).alias("migrated"),
-                      F.count_if(F.col("chars") > limit).alias("oversized")).first()
+    sized = materialize(D.media_documents_sized(t.listing_rows, country, run_time))
     media = sized.where(F.col("chars") <= limit).select(*D.ENVELOPE_COLUMNS)
-    incoming = docs.unionByName(media)
-    table = X.upsert_by_key(t.search_rows, incoming, ["PK", "SK"])
-    write_table(table, os.path.join(out, "search"))
-    if stats["oversized"]:
-        log.warning("%d media documents exceed %d characters and were not written", stats["oversized"], limit)
-    return {"documents": docs.count(), "media_migrated": stats["migrated"], "media_oversized": stats["oversized"],
+    incoming = X.checked_rows(docs.unionByName(media), ["PK", "SK"])
+    write_table(sized.where(F.col("chars") > limit).select("PK", "SK", "chars"), os.path.join(out, "oversized"))
+    write_table(X.upsert_by_key(t.search_rows, incoming, ["PK", "SK"], check=False), os.path.join(out, "search"))
+    oversized = spark.read.parquet(os.path.join(out, "oversized")).count()
+    if oversized:
+        log.warning("%d media documents exceed %d characters and were not written", oversized, limit)
+    built = incoming.agg(F.count_if(F.col("SK") == D.CATALOG_SK).alias("documents"),
+                         F.count_if(F.col("SK") == D.MEDIA_SK).alias("media")).first()
+    return {"documents": built["documents"], "media_migrated": built["media"], "media_oversized": oversized,
             "search_rows": spark.read.parquet(os.path.join(out, "search")).count()}
 
 
@@ -172,6 +177,8 @@ def run_validation(spark: SparkSession, base: str, prefix: str, country: str = "
         "metrics": V.validation_report(t.listing_rows, t.catalog_rows, t.state_map, country),
         "states": V.reconcile_states(t.listing_rows, t.catalog_rows, t.state_map, country)
         .orderBy(F.col("state").asc_nulls_first()),
+        "missing": ids.where("not present").select("catalog_id", "segment"),
+        "state_mismatches": pairs.where("differs").select("listing_id", "source_state", "target_state"),
         "samples": V.sample_failures(ids, media, pairs, country=country),
         "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id")
         .unionByName(media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),

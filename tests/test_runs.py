@@ -26,13 +26,19 @@ def test_search_run_counts_media_and_upserts(spark, sf001, scratch):
     assert table.groupBy("PK", "SK").count().where("count > 1").count() == 0
 
 
+def test_search_run_lists_oversized_media(spark, sf0001, scratch):
+    got = runs.run_search(spark, sf0001, scratch, limit=2000)
+    rejected = spark.read.parquet(os.path.join(scratch, "oversized"))
+    assert got["media_oversized"] == rejected.where("chars > 2000").count() == rejected.count() > 0
+
+
 def test_replace_and_delete_runs(spark, sf001, scratch):
     got = runs.run_replace_scope(spark, sf001, os.path.join(scratch, "replace"))
     assert got["catalog_rows"] > 0
     assert runs.run_search_delete(spark, sf001, os.path.join(scratch, "delete"))["tombstones"] >= 0
     folder = runs.run_validation(spark, sf001, os.path.join(scratch, "reports"))
-    assert sorted(os.listdir(folder)) == ["counts", "ids", "metrics", "resync", "samples", "shapes", "states",
-                                          "summary"]
+    assert sorted(os.listdir(folder)) == ["counts", "ids", "metrics", "missing", "resync", "samples", "shapes",
+                                          "state_mismatches", "states", "summary"]
 
 
 def test_empty_scope_is_refused(spark, sf001, scratch):
