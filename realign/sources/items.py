@@ -68,26 +68,28 @@ def decode_items(lines: DataFrame) -> DataFrame:
         "export_file")
 
 
-def tagged(col: Column, dtype: DataType) -> Column:
-    """The type-tagged form of a column, generated from its Spark type; null stays null."""
+def tagged(col: Column, dtype: DataType, in_list: bool = False) -> Column:
+    """The type-tagged form of a column, generated from its Spark type; null stays null, but is tagged in a list."""
     if isinstance(dtype, StringType):
-        out = F.struct(col.alias("S"))
+        tag, value = "S", col
     elif isinstance(dtype, (LongType, IntegerType, ShortType, ByteType, DecimalType, DoubleType, FloatType)):
-        out = F.struct(col.cast("string").alias("N"))
+        tag, value = "N", col.cast("string")
     elif isinstance(dtype, BooleanType):
-        out = F.struct(col.alias("BOOL"))
+        tag, value = "BOOL", col
     elif isinstance(dtype, BinaryType):
-        out = F.struct(base64_text(col).alias("B"))
+        tag, value = "B", base64_text(col)
     elif isinstance(dtype, MapType):
-        out = F.struct(F.transform_values(F.map_filter(col, lambda k, v: v.isNotNull()), lambda k, v: tagged(v, dtype.valueType)).alias("M"))
+        given = F.map_filter(col, lambda k, v: v.isNotNull())
+        tag, value = "M", F.transform_values(given, lambda k, v: tagged(v, dtype.valueType))
     elif isinstance(dtype, StructType):
-        out = F.struct(F.struct(*[tagged(col[f.name], f.dataType).alias(f.name)
-                                  for f in dtype.fields]).alias("M"))
+        tag, value = "M", F.struct(*[tagged(col[f.name], f.dataType).alias(f.name) for f in dtype.fields])
     elif isinstance(dtype, ArrayType):
-        out = F.struct(F.transform(col, lambda e: tagged(e, dtype.elementType)).alias("L"))
+        tag, value = "L", F.transform(col, lambda e: tagged(e, dtype.elementType, in_list=True))
     else:
         raise TypeError(f"no item tag for {dtype.simpleString()}")
-    return F.when(col.isNotNull(), out)
+    if in_list:
+        return F.struct(F.when(col.isNotNull(), value).alias(tag), F.when(col.isNull(), True).alias("NULL"))
+    return F.when(col.isNotNull(), F.struct(value.alias(tag)))
 
 
 def encode_items(rows: DataFrame) -> Column:

@@ -38,6 +38,14 @@ def test_encode_then_decode_round_trip(spark):
     assert (back.client_id, back.version, dict(back.hashes)) == ("c", 7, {"price": "AQI="})
 
 
+def test_null_list_elements_are_tagged(spark):
+    rows = spark.createDataFrame([(["a", None], [None, {"x": None, "y": 1}], None)],
+                                 "names array<string>, maps array<map<string,int>>, gone array<string>")
+    assert json.loads(rows.select(encode_items(rows)).first()[0]) == {"Item": {
+        "names": {"L": [{"S": "a"}, {"NULL": True}]},
+        "maps": {"L": [{"NULL": True}, {"M": {"y": {"N": "1"}}}]}}}
+
+
 def test_ingest_validates_deduplicates_and_normalises(spark):
     rows = [r("1", "SEGMENT#STATE", "2024-01-01 00:00:00", data='"{\\"type\\": \\"live\\"}"', change_seq=1),
             r("1", "SEGMENT#STATE", "2024-01-01 00:00:00", data='"{\\"type\\": \\"live\\"}"', change_seq=1),
