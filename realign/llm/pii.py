@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from realign.llm.frames import read_table
 
 LOCAL = "A-Za-z0-9._%+-"
+# Length of an account number (IBAN): the country codes that have it, those in use without being registered included.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in ACCOUNTS.items())
 # Kind: cheap test whether a text can hold it; pattern; score without and with context; words of the context.
 KINDS = {
     "email": ("@", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, 1.0, "mail|contact"),
     "ip": (r"[0-9]\.[0-9]", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, 0.9, r"\bip\b|address|host|server"),
     "card": ("[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++", 0.8, 1.0, "card|visa|credit|payment"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, 1.0, "phone|call|tel|mobile|fax"),
-    "iban": ("[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-             0.9, 1.0, "iban|bank|account"),
+    # takes one letter and looks ahead for the rest, so that a false candidate hides no number that begins in it
+    "iban": ("[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=((?:{ACCOUNT})(?![A-Za-z0-9])))[A-Z]", 0.9, 1.0, "iban|bank|account"),
     "ssn": ("[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
             0.3, 0.9, r"\bssn\b|social security"),
 }
@@ -73,7 +82,8 @@ def _confirmed(kind: str, value: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind in the order of the text, in code points, ends exclusive."""
     hint, pattern, plain, near, words = KINDS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    ahead = kind == "iban"
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
 
     def place(done: Column, p: Column) -> Column:
@@ -82,7 +92,7 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"),
                         F.right(p["gap"], F.lit(CONTEXT)).alias("context"))
         keep = p["value"].isNotNull() & _confirmed(kind, p["value"])
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(
+        return F.struct((start + 1 if ahead else end).alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(
             done["spans"]).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")

@@ -46,3 +46,15 @@ def test_checksums_and_context_decide_about_further_kinds(spark):
     rows = [(0, "IBAN DE89 3704 0044 0532 0130 00."), (1, "code DE88370400440532013000"), (2, "ssn: 123-45-6789"), (3, "part 123-45-6789")]
     found = {r.doc_id: [s["kind"] for s in r.pii] for r in pii.find_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {0: ["iban"], 1: [], 2: ["ssn"], 3: []}
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # made up: account numbers published as examples, with words in capitals and other numbers around them
+    german, belgian, norwegian = "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034", "NO9386011117947"
+    rows = [(0, f"IBAN {german} BIC COBADEFFXXX", [german]), (1, f"{german} EUR 12 {belgian} 2024", [german, belgian]),
+            (2, f"BE12 {belgian} {norwegian} OSLO", [belgian, norwegian]), (3, f"{german}1 {norwegian}X", []),
+            (4, f"{german} {german}", [german, german])]
+    for r in pii.find_spans(spark.createDataFrame(rows, "doc_id long, text string, accounts array<string>")).collect():
+        assert [r.text[s["start"]:s["end"]] for s in r.pii if s["kind"] == "iban"] == r.accounts
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows[:1], "doc_id long, text string, accounts array<string>")).collect()}
+    assert clean == {0: "IBAN [IBAN] BIC COBADEFFXXX"}
