@@ -38,8 +38,10 @@ BASE = ("email", "ip", "card", "phone")
 LEAST_SCORE = 0.5
 # Characters before a span that are searched for context.
 CONTEXT = 40
+# Members of a list share the context of the first; between them is no more than one short word.
+BETWEEN = r"^[^\p{L}\p{N}]*+(?:\p{L}{1,3}[^\p{L}\p{N}]++)?$"
 
-SPAN = "struct<start:int,end:int,value:string,context:string>"
+SPAN = "struct<start:int,end:int,near:boolean>"
 
 
 def _digits(value: Column) -> Column:
@@ -81,7 +83,7 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind in the order of the text, in code points, ends exclusive."""
-    hint, pattern, plain, near, words = KINDS[kind]
+    hint, pattern, plain, beside, words = KINDS[kind]
     ahead = kind == "iban"
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
@@ -89,17 +91,22 @@ def _spans(text: Column, kind: str) -> Column:
     def place(done: Column, p: Column) -> Column:
         start = done["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"),
-                        F.right(p["gap"], F.lit(CONTEXT)).alias("context"))
+        context = F.right(F.concat(done["before"], p["gap"]), F.lit(CONTEXT))
+        since = F.substring(p["gap"], done["end"] - done["at"] + 1, F.length(p["gap"]))
+        near = context.rlike(f"(?i){words}") | (done["near"] & since.rlike(BETWEEN))
+        span = F.struct(start.alias("start"), end.alias("end"), near.alias("near"))
         keep = p["value"].isNotNull() & _confirmed(kind, p["value"])
-        return F.struct((start + 1 if ahead else end).alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(
-            done["spans"]).alias("spans"))
+        taken = F.left(p["value"], F.lit(1)) if ahead else p["value"]
+        return F.struct((start + 1 if ahead else end).alias("at"), end.alias("end"),
+                        F.right(F.concat(context, taken), F.lit(CONTEXT)).alias("before"), near.alias("near"),
+                        F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
+    first = F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.lit("").alias("before"), F.lit(False).alias("near"), none.alias("spans"))
+    placed = F.aggregate(pairs, first, place)["spans"]
     scored = F.transform(F.when(text.rlike(hint), placed).otherwise(none), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-        F.when(s["context"].rlike(f"(?i){words}"), near).otherwise(plain).alias("score")))
+        F.when(s["near"], beside).otherwise(plain).alias("score")))
     return scored if kind in BASE else F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
 
 

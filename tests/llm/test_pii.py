@@ -58,3 +58,14 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert [r.text[s["start"]:s["end"]] for s in r.pii if s["kind"] == "iban"] == r.accounts
     clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows[:1], "doc_id long, text string, accounts array<string>")).collect()}
     assert clean == {0: "IBAN [IBAN] BIC COBADEFFXXX"}
+
+
+def test_every_number_of_a_list_has_the_context_of_the_list(spark):
+    # made up: numbers in the form of social security numbers
+    many = [f"123-45-{n}" for n in range(6001, 6012)]
+    rows = [(0, "ssn: 123-45-6789, 987-65-4321", 2), (1, f"SSN {', '.join(many[:-1])} and {many[-1]}", 11), (2, f"parts {', '.join(many)}", 0),
+            (3, "ssn 123-45-6789; and this one is the number of a part: 987-65-4321", 1)]
+    for r in pii.find_spans(spark.createDataFrame(rows, "doc_id long, text string, numbers int")).collect():
+        assert [s["kind"] for s in r.pii] == ["ssn"] * r.numbers, r.text
+    accounts = "iban DE89 3704 0044 0532 0130 00, BE68 5390 0754 7034, DE89 3704 0044 0532 0130 00"  # published examples
+    assert [s["score"] for s in pii.find_spans(spark.createDataFrame([(accounts,)], "text string")).first().pii] == [1.0] * 3
