@@ -4,6 +4,9 @@ benchmark passages, take out personal data, and encode the texts.
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, sf_dir)``,
 where ``docs`` is what the step before it kept and ``sf_dir`` the folder of
 the tables.  All but the last return the columns they were given.
+
+Rows are kept or dropped one by one: ids may be missing, repeated or shared by
+different texts.
 """
 
 from __future__ import annotations
@@ -15,25 +18,42 @@ from realign.llm import decontaminate, langid, pieces, pii, simhash
 from realign.llm.frames import held_out, read_table, work_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+# Column with a number of each row's own while a stage decides about the rows.
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with the column ``ROW``, written to the shared folder so that every read finds the same numbers."""
+    path = work_folder(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The numbered documents whose number isn't in the first column of ``dropped``, without their numbers."""
+    return rows.join(dropped.select(F.col(dropped.columns[0]).alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language, such as empty ones and bare numbers."""
-    found = langid.classify(docs, langid.train(docs.filter(~held_out(F.col("doc_id")))))
-    return _without(docs, found.filter(F.col("lang_pred") == langid.UNKNOWN))
+    rows = _numbered(spark, docs)
+    found = langid.classify(rows, langid.train(rows.filter(~held_out(F.col(ROW))), id_col=ROW), id_col=ROW)
+    return _without(rows, found.filter(F.col("lang_pred") == langid.UNKNOWN))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keep one row of each near-duplicate group, that with the smallest id if there are ids."""
+    rows = _numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias("kept"))
+    return _without(rows, groups.join(kept.select(F.col("kept").alias(ROW)), ROW, "left_anti").select(ROW))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
-    return _without(docs, decontaminate.overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _numbered(spark, docs)
+    return _without(rows, decontaminate.overlaps(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
