@@ -794,23 +794,30 @@ def write_report(spark: SparkSession, base: str, country: str = COUNTRY, run_tim
     return spark.read.schema(frames["summary"].schema).json(os.path.join(folder, "summary"))
 
 
-def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
-    """The catalog kept current from the change export read as a stream."""
+def _stream_state(spark: SparkSession, resume: bool) -> str | None:
+    """A new state folder, so that the stream reads the table as it is now, or none to resume from the lasting one."""
+    return None if resume else new_folder(spark, "stream")
+
+
+def stream_catalog_upsert(spark: SparkSession, base: str, country: str = COUNTRY, resume: bool = False) -> DataFrame:
+    """The catalog kept current from the change export read as a stream; ``resume`` reads only files new since the last such call."""
     source, glob = stream_source(spark, base, "listing_rows")
-    out = changes.stream_catalog_upsert(spark, source, _t(spark, base).state_map, country, file_glob=glob)
+    out = changes.stream_catalog_upsert(spark, source, _t(spark, base).state_map, country, file_glob=glob,
+                                        state=_stream_state(spark, resume))
     return out.select("catalog_id", "segment", "updated_at", "state_type", "category", "price_type")
 
 
-def stream_media_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
-    """Media envelopes kept current from the change export read as a stream."""
+def stream_media_documents(spark: SparkSession, base: str, country: str = "ae", resume: bool = False) -> DataFrame:
+    """Media envelopes kept current from the change export read as a stream; ``resume`` as for the catalog."""
     source, glob = stream_source(spark, base, "listing_rows")
-    return changes.stream_media_documents(spark, source, country, file_glob=glob)
+    return changes.stream_media_documents(spark, source, country, file_glob=glob, state=_stream_state(spark, resume))
 
 
-def stream_search_documents(spark: SparkSession, base: str, country: str = "ae") -> DataFrame:
-    """Search envelopes kept current from the change export read as a stream."""
+def stream_search_documents(spark: SparkSession, base: str, country: str = "ae", resume: bool = False) -> DataFrame:
+    """Search envelopes kept current from the change export read as a stream; ``resume`` as for the catalog."""
     source, glob = stream_source(spark, base, "listing_rows")
-    return changes.stream_search_documents(spark, source, _t(spark, base).state_map, country, file_glob=glob)
+    return changes.stream_search_documents(spark, source, _t(spark, base).state_map, country, file_glob=glob,
+                                           state=_stream_state(spark, resume))
 
 
 # ---------------------------------------------------------------- partial runs

@@ -144,16 +144,17 @@ def _newest_by_version(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "AE",
                           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                          compact_every: int = COMPACT_EVERY) -> DataFrame:
+                          compact_every: int = COMPACT_EVERY, state: str | None = None) -> DataFrame:
     """The country catalog kept current from the change stream, upserted per micro-batch.
 
     Each batch migrates only the newest item versions it holds and appends
     them, with their ``change_seq``, to the catalog log under its batch id
     (replayed batches overwrite their own folder).  The catalog is the
     newest version per ``(catalog_id, segment)`` over the log, so a late,
-    older version never replaces a newer one.
+    older version never replaces a newer one.  ``state`` is the folder of the
+    checkpoint and logs; by default a lasting one, from which later calls resume.
     """
-    state = state_folder(spark, "catalog", os.path.join(folder, file_glob), country)
+    state = state or state_folder(spark, "catalog", os.path.join(folder, file_glob), country)
     log_dir = os.path.join(state, "catalog-log")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -172,7 +173,8 @@ def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame
 
 def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "ae",
                             file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                            run_time: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                            run_time: str | None = None, compact_every: int = COMPACT_EVERY,
+                            state: str | None = None) -> DataFrame:
     """Search envelopes kept current from the change stream, upserted per micro-batch.
 
     The per-listing aggregate of the batch job runs as a streaming
@@ -182,9 +184,9 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     state translation) and appended under the batch id, stamped with the
     processing time; the search table is the latest batch's envelope per
     ``(PK, SK)``.  Rows without a listing id are quarantined by a second
-    query on the same stream.
+    query on the same stream.  ``state`` is as for the catalog.
     """
-    state = state_folder(spark, "search", os.path.join(folder, file_glob), country)
+    state = state or state_folder(spark, "search", os.path.join(folder, file_glob), country)
     docs_dir = os.path.join(state, "documents")
     stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
 
@@ -213,15 +215,17 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
 
 def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae", file_glob: str = "*.parquet",
                            max_files_per_trigger: int | None = None, run_time: str | None = None,
-                           limit: int = MEDIA_DOCUMENT_LIMIT, compact_every: int = COMPACT_EVERY) -> DataFrame:
+                           limit: int = MEDIA_DOCUMENT_LIMIT, compact_every: int = COMPACT_EVERY,
+                           state: str | None = None) -> DataFrame:
     """Media envelopes kept current from the change stream, upserted per micro-batch.
 
     The newest MEDIA item per listing is a streaming aggregation (state
     store); each micro-batch builds the media documents of the listings it
     changed and appends them under the batch id.  A document over the size limit
     is left out, and so is the older one it replaces.  The media table is the latest batch's envelope per ``(PK, SK)``.
+    ``state`` is as for the catalog.
     """
-    state = state_folder(spark, "media", os.path.join(folder, file_glob), country, limit)
+    state = state or state_folder(spark, "media", os.path.join(folder, file_glob), country, limit)
     docs_dir = os.path.join(state, "documents")
     stream = change_stream(spark, folder, file_glob, max_files_per_trigger)
 

@@ -75,6 +75,18 @@ def test_table_stored_as_a_folder_and_two_countries(spark, scratch):
         jobs.stream_catalog_upsert(spark, os.path.join(scratch, "nothing"))
 
 
+def test_a_rewritten_table_leaves_nothing_of_the_old_one(spark, scratch):
+    state_map_frame(spark).write.parquet(os.path.join(scratch, "state_map.parquet"))
+    rows = [r(i, f"SEGMENT#{segment}", "2024-01-01T00:00:00Z", data=data, client_id="c", change_seq=n)  # made-up items
+            for i in "12" for n, (segment, data) in enumerate([("METADATA", None), ("PRICE", '{"type": "rent"}'), ("MEDIA", '{"images": []}')])]
+    streams = (jobs.stream_catalog_upsert, jobs.stream_search_documents, jobs.stream_media_documents)
+    counts = []
+    for part in (rows, rows[3:]):
+        listings(spark, part).write.mode("overwrite").parquet(os.path.join(scratch, "listing_rows.parquet"))
+        counts.append([stream(spark, scratch).count() for stream in streams])
+    assert counts[0] == [2 * n for n in counts[1]] and all(counts[1])
+
+
 def test_an_oversized_media_document_ends_the_older_one(spark, scratch):
     src = os.path.join(scratch, "changes")
     for i, url in enumerate(("short", "long" * 300)):  # made-up addresses
