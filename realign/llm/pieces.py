@@ -307,7 +307,9 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK,
                 found = np.array(ids.values, np.int32)
                 yield table(pa.array([doc.as_py()], pa.int64()), [found], [lattice.decode(found) == text.as_py()])
 
-    return short.union(named.join(joined, "key").select("doc_id", "text", "ids").mapInArrow(check, schema))
+    # a text that normalises to nothing has no chunks
+    ids = F.coalesce("ids", F.array().cast("array<int>")).alias("ids")
+    return short.union(named.join(joined, "key", "left").select("doc_id", "text", ids).mapInArrow(check, schema))
 
 
 def default_model() -> str:

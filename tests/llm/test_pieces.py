@@ -43,3 +43,15 @@ def test_unigram_models_take_the_heaviest_path(library):
     own, lattice = SentencePieceProcessor(model_proto=model.SerializeToString()), pieces.Lattice(model.SerializeToString())
     texts = ["in the beginning", "eating there", "  the  thing"]
     assert [i.tolist() for i in lattice.encode([lattice.normalize(t) for t in texts])] == [own.encode(t) for t in texts]
+
+
+def test_long_texts_that_normalise_to_nothing_keep_their_rows(spark, library, scratch):
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    with open(pieces.default_model(), "rb") as f:
+        model.ParseFromString(f.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    with open(scratch + "/own.model", "wb") as f:
+        f.write(model.SerializeToString())
+    docs = spark.createDataFrame([(1, " " * 100), (2, "the thing " * 10)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in pieces.encode_texts(docs, scratch + "/own.model", 40).collect()}
+    assert set(rows) == {1, 2} and rows[1].ids == [] and not rows[1].exact and rows[2].ids
