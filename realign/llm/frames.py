@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from typing import TypeVar
+from sys import getsizeof
+from typing import Generic, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +46,35 @@ def kept_by_worker(spark: SparkSession, make: Callable[[bytes], T], data: bytes)
         return own["made"]
 
     return get
+
+
+class Recent(Generic[T]):
+    """What a worker remembers about words, within a number of bytes.
+
+    Entries are kept in two halves.  When the newer half is full, the older
+    one is dropped and the newer takes its place; entries asked for again
+    move to the new half, so frequent words stay.
+    """
+
+    ENTRY = 100  # bytes of a dictionary's own for each entry
+
+    def __init__(self, limit: int) -> None:
+        self.half, self.size = limit // 2, 0
+        self.newer: dict[str, T] = {}
+        self.older: dict[str, T] = {}
+
+    def look_up(self, words: set[str], find: Callable[[set[str]], dict[str, T]]) -> dict[str, T]:
+        """A table with at least the given words; ``find`` gives the values of those not remembered."""
+        missing = words.difference(self.newer)
+        if not missing:
+            return self.newer
+        again = {w: self.older[w] for w in missing if w in self.older}
+        found = again | find(missing.difference(again))
+        size = sum(getsizeof(w) + getsizeof(v) + self.ENTRY for w, v in found.items())
+        if self.size + size <= self.half:
+            self.newer.update(found)
+            self.size += size
+            return self.newer
+        result = {w: self.newer[w] for w in words if w in self.newer} | found
+        self.older, self.newer, self.size = self.newer, (found if size <= self.half else {}), size if size <= self.half else 0
+        return result

@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,13 +31,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realign.llm.frames import kept_by_worker, read_table
+from realign.llm.frames import Recent, kept_by_worker, read_table
 
 BLANK = "▁"
-# Characters of a chunk, and words whose pieces a worker remembers.
-CHUNK, REMEMBERED = 1 << 16, 600_000
+# Characters of a chunk.
+CHUNK = 1 << 16
+# What each worker may remember: bytes of words with their pieces, and pairs of neighbouring pieces.
+WORD_BYTES, PAIRS = 56 << 20, 1 << 17
 NEVER = float("-inf")
-WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+SIGNS = string.punctuation + string.digits + "\t\n\r"
 # A piece that crosses a border: where it starts and ends, counted from the border.
 State = tuple[int, int]
 # The best way to a place: its weight, and the start and text of its last piece.
@@ -67,8 +70,21 @@ class Lattice:
         self.longest = max(map(len, score), default=1)
         # whether a blank can only begin a piece, so that words don't depend on each other
         self.by_word = not any(BLANK in p.lstrip(BLANK) for p in score)
-        self.fits = cache(self._fits) if self.merges else lambda before, piece: True
-        self.known: dict[str, bytes] = {}
+        self.word = self._word_pattern()
+        self.fits = lru_cache(PAIRS)(self._fits) if self.merges else lambda before, piece: True
+        self.known: Recent[bytes] = Recent(WORD_BYTES)
+
+    def _word_pattern(self) -> re.Pattern[str]:
+        """What is encoded on its own: blanks with the signs, or the other characters, that follow them.
+
+        Signs are those of ``SIGNS`` and whatever pieces join to them.
+        """
+        signs, before = set(SIGNS), 0
+        while len(signs) > before:
+            before = len(signs)
+            signs.update(*(set(p) - {BLANK} for p in self.rank if not signs.isdisjoint(p)))
+        own = re.escape("".join(sorted(signs)))
+        return re.compile(f"{BLANK}*(?:[^{BLANK}{own}]+|[{own}]+)|{BLANK}+")
 
     def merged(self, text: str) -> list[str]:
         """A short text after merging its best pair of neighbours again and again."""
@@ -126,31 +142,25 @@ class Lattice:
         return array("i", out[::-1])
 
     def words(self, text: str) -> list[str]:
-        """Stretches of a text that are encoded on their own: blanks and what follows them up to the next blank."""
-        if not self.by_word:
-            return [text]
-        return WORD.findall(text)
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words.  Taken in order, they share the ways to their common beginnings."""
-        last, best = "", None
+        """Stretches of a text that are encoded on their own, as no piece crosses their borders."""
+        return self.word.findall(text) if self.by_word else [text]
+
+    def _ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words.  Taken in order, they share the ways to their common beginnings."""
+        last, best, out = "", None, {}
         for word in sorted(words):
             same, most = 0, min(len(word), len(last))
             while same < most and word[same] == last[same]:
                 same += 1
             best = self.paths(word, 0, "", len(word), best and best[:same + 1])
-            last, self.known[word] = word, self.trace(best, 0, len(word)).tobytes()
+            last, out[word] = word, self.trace(best, 0, len(word)).tobytes()
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of normalized texts."""
         cut = [self.words(t) for t in texts]
-        every = set().union(*cut)
-        new = every.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = every
-        self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        ids = self.known.look_up(set().union(*cut), self._ids)
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32) for words in cut]
 
     def between(self, text: str, at: int, before: str, end: int) -> np.ndarray:
         """The ids of the best way from ``at``, behind the piece ``before``, to ``end``."""

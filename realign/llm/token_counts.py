@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from realign.llm.frames import kept_by_worker, read_table, work_folder
+from realign.llm.frames import Recent, kept_by_worker, read_table, work_folder
 from realign.session import path_exists
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
-# Words whose counts a worker remembers; the memory is emptied when it is full.
-REMEMBERED = 500_000
+# Bytes of words whose counts a worker remembers.
+WORD_BYTES = 64 << 20
 
 
 def _drops_blanks(spec: dict) -> bool:
@@ -55,18 +55,17 @@ def _counter(name: str, data: bytes) -> Callable[[list[str]], list[int]]:
 
     if not _drops_blanks(json.loads(data)):
         return count
-    known: dict[str, int] = {}
+    known: Recent[int] = Recent(WORD_BYTES)
+
+    def counted(words: set[str]) -> dict[str, int]:
+        new = list(words)
+        return dict(zip(new, count(new)))
 
     def by_word(texts: list[str]) -> list[int]:
         out = []
         for text in texts:
             words = re.split("[ \t\r\n]+", text) if "\r" in text or "\t" in text else text.replace("\n", " ").split(" ")
-            if new := [w for w in set(words) if w not in known]:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, count(new)))
-            out.append(sum(map(known.__getitem__, words)))
+            out.append(sum(map(known.look_up(set(words), counted).__getitem__, words)))
         return out
 
     return by_word
