@@ -11,6 +11,7 @@ last two are multiplied once, and a batch of texts is scored by one product.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,9 @@ LONGEST = 4
 # n-grams are told apart by a hash of so many bits
 BITS = 16
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
+# Numbers such as fractions, which a pattern counts as parts of words.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
 BLOCK = 1 << 20
 
 

@@ -36,3 +36,21 @@ def test_passages_with_substitutions_are_found_and_others_are_not(spark):
     found = decontaminate.overlaps(frame, tests)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 50
     assert decontaminate.overlaps(frame, tests.limit(0)).count() == decontaminate.overlaps(frame.limit(0), tests).count() == 0
+
+
+def test_items_of_every_length_are_found(spark):
+    pick = random.Random(3)
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in range(1, 31)}
+    docs, want = {}, set()
+    for n, item in items.items():
+        allowed = 0 if n < decontaminate.LEAST else decontaminate.SUBSTITUTED
+        changes = list(itertools.combinations(range(min(n, 11)), allowed)) + [(0,) if n < decontaminate.LEAST else (0, 3, 6)]
+        for changed in changes:
+            part = ["other" if k in changed else w for k, w in enumerate(item)]
+            docs[len(docs)] = ["before"] * pick.randrange(3) + part + ["after"] * pick.randrange(3)
+            window = min(n, decontaminate.OVERLAP)
+            if any(sum(k not in changed for k in range(s, s + window)) >= window - allowed for s in range(n - window + 1)):
+                want.add((len(docs) - 1, n))
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in docs.items()], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.overlaps(frame, tests).collect()} == want
