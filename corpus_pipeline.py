@@ -18,42 +18,49 @@ from realign.llm import decontaminate, langid, pieces, pii, simhash
 from realign.llm.frames import held_out, read_table, work_folder
 
 
-# Column with a number of each row's own while a stage decides about the rows.
-ROW = "_row"
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of its column, which none of theirs has.
 
-
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with the column ``ROW``, written to the shared folder so that every read finds the same numbers."""
-    path = work_folder(spark, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    They are written to the shared folder, so that every read finds the same numbers.
+    """
+    row, path = "_row", work_folder(spark, "rows")
+    while row in docs.columns:
+        row += "_"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
 
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """The numbered documents whose number isn't in the first column of ``dropped``, without their numbers."""
-    return rows.join(dropped.select(F.col(dropped.columns[0]).alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+    return rows.join(dropped.select(F.col(dropped.columns[0]).alias(row)).distinct(), row, "left_anti").drop(row)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language, such as empty ones and bare numbers."""
-    rows = _numbered(spark, docs)
-    found = langid.classify(rows, langid.train(rows.filter(~held_out(F.col(ROW))), id_col=ROW), id_col=ROW)
-    return _without(rows, found.filter(F.col("lang_pred") == langid.UNKNOWN))
+    """Drop documents without any text in a language, such as empty ones and bare numbers, and name missing languages."""
+    rows, row = _numbered(spark, docs)
+    found = langid.classify(rows, langid.train(rows.filter(~held_out(F.col(row))), id_col=row), id_col=row)
+    found = found.select(F.col("doc_id").alias(row), F.col("lang_pred").alias("_found"))
+    changes = found.join(rows.select(row, F.col("lang").alias("_given")), row).filter(
+        (F.col("_found") == langid.UNKNOWN) | F.col("_given").isNull()).select(row, "_found")
+    named = rows.select(row, F.struct(*docs.columns).alias("_own")).join(changes, row, "left").filter(
+        F.coalesce(F.col("_found") != langid.UNKNOWN, F.lit(True)))
+    return named.select(*(F.coalesce(F.col("_own")[c], "_found").alias(c) if c == "lang" else F.col("_own")[c].alias(c)
+                          for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group, that with the smallest id if there are ids."""
-    rows = _numbered(spark, docs)
-    groups = simhash.near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias("kept"))
-    return _without(rows, groups.join(kept.select(F.col("kept").alias(ROW)), ROW, "left_anti").select(ROW))
+    rows, row = _numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias("kept"))
+    return _without(rows, row, groups.join(kept.select(F.col("kept").alias(row)), row, "left_anti").select(row))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the table ``benchmark``."""
-    rows = _numbered(spark, docs)
-    return _without(rows, decontaminate.overlaps(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW))
+    rows, row = _numbered(spark, docs)
+    return _without(rows, row, decontaminate.overlaps(rows, read_table(spark, sf_dir, "benchmark"), id_col=row))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
