@@ -11,7 +11,6 @@ last two are multiplied once, and a batch of texts is scored by one product.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +24,14 @@ LONGEST = 4
 # n-grams are told apart by a hash of so many bits
 BITS = 16
 UNKNOWN = "und"
-# Numbers such as fractions, which a pattern counts as parts of words.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+NO_LETTERS = re.compile(r"[\W\d_]+")
 BLOCK = 1 << 20
 
 
 def grams(text: str | None) -> np.ndarray:
     """Hashes of the distinct n-grams of a text's letters, words set apart by a blank; empty without letters."""
     letters = NO_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # fractions and the like also count as parts of words
         return np.empty(0, np.int64)
     present = np.zeros(1 << BITS, bool)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4")

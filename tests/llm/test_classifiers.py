@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from realign.llm import langid, toxicity
 from realign.llm.frames import read_table
 
-ODD = [(1, None, "en", "x"), (2, "", "en", "x"), (3, "12 % 😀", None, "x"), (None, "the", None, "x"), (4, "x " * 50000, "en", "x")]
+ODD = [(1, None, "en", "x"), (2, "", "en", "x"), (3, "12 % ½ ² 😀", None, "x"), (None, "the", None, "x"), (4, "x " * 50000, "en", "x")]
 SCHEMA = "doc_id long, text string, lang string, words string"
 
 
