@@ -14,6 +14,7 @@ from realign.session import checkpoint_dir
 
 
 T = TypeVar("T")
+D = TypeVar("D")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def kept_by_worker(spark: SparkSession, make: Callable[[bytes], T], data: bytes) -> Callable[[], T]:
+def kept_by_worker(spark: SparkSession, make: Callable[[D], T], data: D) -> Callable[[], T]:
     """A function for tasks that gives ``make(data)``, made once in each Python worker.
 
     Tasks that run in the same worker after one another get the same object,
