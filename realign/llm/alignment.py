@@ -5,7 +5,8 @@ same byte, the text can be cut, and the stretches between such shared cuts are
 the smallest groups of tokens that correspond.  They are found by divide and
 conquer: a shared cut near the middle of an interval is located by bisection,
 both halves are treated alike, and an interval without a cut is a group.  All
-intervals of a batch of texts are halved together.
+intervals of a level are halved together.  What stands between single blanks is
+encoded and aligned once for each block of texts, however often it occurs.
 
 The counts of id pairs come from a second pass.  Texts are kept in blocks, and
 the pairs of a block are listed once, so that the frequent pairs are joined to
@@ -17,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ from pyspark.sql import functions as F
 from realign.llm.frames import kept_by_worker, read_table, work_folder
 
 # Characters that are encoded at once, and those of a block of texts.
-STRETCH, BLOCK = 1 << 18, 1 << 22
-# A blank between two letters, where neither tokenizer joins what is before and behind it.
-CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+ENCODED, BLOCK = 1 << 18, 1 << 22
+# A single blank in front of a letter: neither tokenizer joins what is before and behind it.
+CUT = re.compile(r"(?<=[^\s▁]) (?=[^\W\d_])")
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,77 +72,64 @@ class Vocabulary:
                           for i in range(max(vocabulary, default=-1) + 1)]
         self.lengths = np.array([len(s) for s in self.spelt], np.int64)
 
-    def tokens(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; long texts are encoded in stretches, and few texts at a time."""
-        parts = [stretches(t) for t in texts]
-        ids: list[np.ndarray] = []
-        held: list[str] = []
-        size = 0
-        for part in (p for own in parts for p in own):
-            held.append(part)
-            size += len(part)
-            if size >= STRETCH:
-                ids += (np.array(i, np.int64) for i in self.encode(held))
-                held, size = [], 0
-        ids += (np.array(i, np.int64) for i in self.encode(held))
-        each = iter(ids)
-        return [np.concatenate([next(each) for _ in own]) for own in parts]
-
-    def spells(self, ids: np.ndarray, text: bytes) -> bool:
-        """Whether the tokens' bytes are a text."""
-        return b"".join(map(self.spelt.__getitem__, ids.tolist())) == text
-
-
-def stretches(text: str) -> list[str]:
-    """A long text in parts, cut at blanks that are left out."""
-    out, at = [], 0
-    while len(text) - at > STRETCH and (cut := CUT.search(text, at + STRETCH)):
-        out.append(text[at:cut.start()])
-        at = cut.end()
-    return [*out, text[at:]]
-
-
-def shared_cuts(one: np.ndarray, two: np.ndarray, one_ends: np.ndarray, two_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some texts in a row, how many belong to each, and whether their bytes are the text with a blank in front."""
+        ids, counts, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
+        size = np.cumsum([len(t) for t in texts])
+        start = 0
+        while start < len(texts):
+            end = max(start + 1, int(np.searchsorted(size, size[start] + ENCODED)))
+            part = texts[start:end]
+            own = self.encode(part)
+            ids.append(np.fromiter(chain.from_iterable(own), np.int64))
+            counts.append(np.fromiter(map(len, own), np.int64, len(own)))
+            plain = [f" {t}".encode("utf-8", "surrogatepass") for t in part]
+            spelt = b"".join(map(self.spelt.__getitem__, ids[-1].tolist()))
+            same = spelt == b"".join(plain) and (np.add.reduceat(np.r_[self.lengths[ids[-1]], 0], np.cumsum(counts[-1]) - counts[-1])
+                                                 == [len(t) for t in plain]).all()
+            right.append(np.ones(len(own), bool) if same else np.array(
+                [b"".join(map(self.spelt.__getitem__, i)) == t for i, t in zip(own, plain)], bool))
+            start = end
+        return np.concatenate(ids), np.concatenate(counts), np.concatenate(right)
+
+
+def shared_cuts(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each tokenizer lie before each shared cut, in order.
 
-    ``one`` and ``two`` hold the byte at which each token ends, ascending over
-    a batch of texts; ``one_ends`` and ``two_ends`` say how many tokens lie
-    before the end of each text.
+    ``one`` and ``two`` hold the byte at which each token ends; the last ends
+    are equal.
     """
-    # intervals of tokens that cover the same bytes: a text each at first
-    a1, b1 = one_ends, two_ends
-    a0, b0 = np.r_[0, a1[:-1]], np.r_[0, b1[:-1]]
-    cuts = []
+    # intervals of tokens that cover the same bytes
+    a0, b0, a1, b1 = (np.array([n] if len(one) else [], np.int64) for n in (0, 0, len(one), len(two)))
+    cuts = [np.empty((2, 0), np.int64)]
     while len(a0):
         middle = (a0 + a1) // 2 - 1
         found_a, found_b = a1.copy(), b1.copy()
-        open_ = np.flatnonzero((a1 - a0 > 1) & (b1 - b0 > 1))
+        still = np.flatnonzero((a1 - a0 > 1) & (b1 - b0 > 1))
         away = 0
-        while len(open_):  # tokens further and further from the middle
+        while len(still):  # tokens further and further from the middle
             for side in (-away, away) if away else (0,):
-                at = middle[open_] + side
-                inside = (at >= a0[open_]) & (at < a1[open_] - 1)
+                at = middle[still] + side
+                inside = (at >= a0[still]) & (at < a1[still] - 1)
                 end = one[np.where(inside, at, 0)]
                 other = np.searchsorted(two, end)
                 hit = inside & (two[other] == end)
-                found_a[open_[hit]], found_b[open_[hit]] = at[hit] + 1, other[hit] + 1
-                open_ = open_[~hit]
+                found_a[still[hit]], found_b[still[hit]] = at[hit] + 1, other[hit] + 1
+                still = still[~hit]
             away += 1
-            open_ = open_[(middle[open_] - away >= a0[open_]) | (middle[open_] + away < a1[open_] - 1)]
+            still = still[(middle[still] - away >= a0[still]) | (middle[still] + away < a1[still] - 1)]
         whole = found_a == a1
         cuts.append(np.stack([a1[whole], b1[whole]]))
         a0, b0, a1, b1 = (np.concatenate(p) for p in (
             (a0[~whole], found_a[~whole]), (b0[~whole], found_b[~whole]), (found_a[~whole], a1[~whole]), (found_b[~whole], b1[~whole])))
-    if not cuts:
-        return a1, b1
-    every = np.concatenate(cuts, axis=1)
-    every = every[:, np.argsort(every[0])]
+    every = np.sort(np.concatenate(cuts, axis=1))  # both rows ascend together
     return every[0], every[1]
 
 
 def links(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all pairs whose bytes overlap: one pair for each stretch between neighbouring ends."""
-    ends = np.union1d(one, two)
+    ends = np.sort(np.concatenate([one, two]))
+    ends = ends[np.diff(ends, prepend=0) > 0]
     return np.searchsorted(one, ends), np.searchsorted(two, ends)
 
 
@@ -161,6 +150,12 @@ def listed(one: np.ndarray, two: np.ndarray, cut_one: np.ndarray, cut_two: np.nd
     return list(map(names.__getitem__, out.tolist()))
 
 
+def gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Stretches of an array, one behind the other."""
+    before = np.cumsum(counts) - counts
+    return values[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+
+
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values))
 
@@ -178,30 +173,48 @@ class Aligner:
 
     def align(self, ids: pa.Array, texts: list[str], block: int) -> pa.RecordBatch:
         """A row for each text, whose ``links`` point into the id pairs of the block, and one row for the block."""
-        plain = [(" " + t).encode("utf-8", "surrogatepass") for t in texts]
-        first, second = self.one.tokens(texts), self.two.tokens(texts)
-        good = [t != "" and self.one.spells(a, p) and self.two.spells(b, p) for t, p, a, b in zip(texts, plain, first, second)]
-        none = np.empty(0, np.int64)
-        first, second = ([i if ok else none for i, ok in zip(own, good)] for own in (first, second))
-        end_a, end_b = (np.cumsum([len(i) for i in own]) for own in (first, second))
-        a, b = np.concatenate([none, *first]), np.concatenate([none, *second])
+        index: dict[str, int] = {}
+        cut = [CUT.split(t) if t else [] for t in texts]
+        words = np.array([index.setdefault(w, len(index)) for own in cut for w in own], np.int64)
+        doc = np.repeat(np.arange(len(texts)), [len(own) for own in cut])
+        (a, count_a, right_a), (b, count_b, right_b) = (v.tokens(list(index)) for v in (self.one, self.two))
+
+        # words that a tokenizer spells otherwise have no tokens, and neither have their texts
+        right = right_a & right_b
+        a, b = a[np.repeat(right, count_a)], b[np.repeat(right, count_b)]
+        count_a, count_b = count_a * right, count_b * right
+        good = np.bincount(doc, ~right[words], len(texts)) == 0
+        words, doc = words[good[doc]], doc[good[doc]]
+
+        end_a, end_b = np.cumsum(count_a), np.cumsum(count_b)
         bytes_a, bytes_b = np.cumsum(self.one.lengths[a]), np.cumsum(self.two.lengths[b])
-        some = np.array(good, bool)
-        cut_a, cut_b = shared_cuts(bytes_a, bytes_b, end_a[some], end_b[some])
+        cut_a, cut_b = shared_cuts(bytes_a, bytes_b)
         link_a, link_b = links(bytes_a, bytes_b)
         pairs, own = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
-        doc = np.searchsorted(end_a, link_a, "right")
-        held, times = np.unique(doc * max(1, len(pairs)) + own, return_counts=True)
-        doc_ends = np.searchsorted(held, np.arange(1, len(texts) + 1) * max(1, len(pairs)))
+        end_links = np.searchsorted(link_a, end_a)
+        count_links = np.diff(end_links, prepend=0)
+        count_groups = np.diff(np.searchsorted(cut_a, end_a, "right"), prepend=0)
+
+        # each text's id pairs and how often it has them
+        width = max(1, len(pairs))
+        held = np.sort(np.repeat(doc * width, count_links[words]) + gathered(own, (end_links - count_links)[words], count_links[words]))
+        first = np.flatnonzero(np.diff(held, prepend=-1))
+        times, held = np.diff(first, append=len(held)), held[first]
+        doc_ends = np.searchsorted(held, np.arange(1, len(texts) + 1) * width)
+        totals = np.bincount(held % width, times, len(pairs))
+
         parts = listed(a, b, cut_a, cut_b, self.names, len(self.one.spelt))
-        starts = np.r_[0, end_a + end_b]
-        groups = ["".join(parts[s:e])[:-1] for s, e in zip(starts, starts[1:])]
-        counts = [np.diff(e, prepend=0) for e in (end_a, end_b, np.searchsorted(cut_a, end_a, "right"), np.searchsorted(link_a, end_a))]
+        starts = np.r_[0, end_a + end_b].tolist()
+        shown = ["".join(parts[s:e]) for s, e in zip(starts, starts[1:])]
+        ends = np.searchsorted(doc, np.arange(len(texts) + 1)).tolist()
+        every = words.tolist()
+        groups = ["".join(map(shown.__getitem__, every[s:e]))[:-1] for s, e in zip(ends, ends[1:])]
+        counts = [np.bincount(doc, own[words], len(texts)).astype(np.int64) for own in (count_a, count_b, count_groups, count_links)]
         rows = len(texts)
         columns = [pa.concat_arrays([ids, pa.nulls(1, ids.type)]), *(pa.array([*c.tolist(), None], pa.int64()) for c in counts),
                    pa.array([*groups, None], pa.string()),
-                   _lists((held % max(1, len(pairs))).astype(np.int32), np.r_[doc_ends, doc_ends[-1:]]),
-                   _lists(np.r_[times, np.bincount(own, minlength=len(pairs))].astype(np.int32), np.r_[doc_ends, len(times) + len(pairs)]),
+                   _lists((held % width).astype(np.int32), np.r_[doc_ends, doc_ends[-1:]]),
+                   _lists(np.r_[times, totals].astype(np.int32), np.r_[doc_ends, len(times) + len(pairs)]),
                    pa.array([block] * (rows + 1), pa.int64()), _lists(pairs, np.r_[np.zeros(rows, int), len(pairs)])]
         return pa.RecordBatch.from_arrays(columns, self.NAMES)
 

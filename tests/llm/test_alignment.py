@@ -15,17 +15,10 @@ from realign.llm import alignment
 def test_shared_cuts_are_the_common_ends():
     pick = np.random.default_rng(1)
     for _ in range(300):
-        one, two, ends_one, ends_two, at = [], [], [], [], 0
-        for _ in range(int(pick.integers(1, 5))):
-            size = int(pick.integers(1, 30))
-            for own, ends in ((one, ends_one), (two, ends_two)):
-                inner = pick.choice(np.arange(1, size + 1), int(pick.integers(1, size + 1)), replace=False)
-                own += sorted({*(at + inner).tolist(), at + size})
-                ends.append(len(own))
-            at += size
-        a, b = alignment.shared_cuts(*map(np.array, (one, two, ends_one, ends_two)))
-        want = sorted(set(one) & set(two))
-        assert [one[i - 1] for i in a] == [two[i - 1] for i in b] == want
+        size = int(pick.integers(1, 60))
+        one, two = (sorted({*pick.integers(1, size + 1, int(pick.integers(0, size + 1))).tolist(), size}) for _ in range(2))
+        a, b = alignment.shared_cuts(np.array(one), np.array(two))
+        assert [one[i - 1] for i in a] == [two[i - 1] for i in b] == sorted(set(one) & set(two))
 
 
 def expected(texts):
@@ -75,14 +68,10 @@ def test_documents_equal_a_comparison_of_all_tokens(spark, scratch):
     assert alignment.document_alignment(spark, scratch + "/none").count() == 0
 
 
-def test_long_texts_are_encoded_like_short_ones(monkeypatch):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "")
+def test_words_are_encoded_like_whole_texts():
     words = random.Random(9)
-    text = " ".join(words.choice(["word", "und", "12", "x,", "Ärger", " more"]) for _ in range(4000))
+    text = " ".join(words.choice(["word", "und", "12", "x,", "Ärger", " more", "don't", "\n", "(a"]) for _ in range(4000))
     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
-        with open(path + name, "rb") as f:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
             own = alignment.Vocabulary(name, f.read())
-        whole = own.tokens([text, "a b"])
-        monkeypatch.setattr(alignment, "STRETCH", 500)
-        assert [i.tolist() for i in own.tokens([text, "a b"])] == [i.tolist() for i in whole]
-        monkeypatch.undo()
+        assert own.tokens(alignment.CUT.split(text))[0].tolist() == own.tokens([text])[0].tolist()
