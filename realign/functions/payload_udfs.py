@@ -42,7 +42,7 @@ def _rule_document_price(segment, text):
 
 
 def _rule_decode_items(segment, text):
-    return P.to_text(P.decode(text, segment, whole_as_int=True))
+    return P.to_text(P.decode(text, segment, unwrap=False, whole_as_int=True))
 
 
 def _rule_migrate_attributes(segment, text):
@@ -76,6 +76,11 @@ def _rule_expand(segment, text):
     return P.to_text(P.expand_embedded(value))
 
 
+def _rule_canonical(segment, text):
+    value = P.loads(text)
+    return f"text {text}" if value is P._MISSING else f"json {P.to_text(P.canonical(value), sort=True)}"
+
+
 def _rule_unwrap_choice(segment, text):
     value = P.loads(text)
     if value is P._MISSING or not P.is_choice(value):
@@ -130,6 +135,7 @@ RULES: dict[str, Callable] = {
     "prune_shallow": _rule_prune_shallow,
     "coerce_by_name": _rule_coerce,
     "expand_embedded": _rule_expand,
+    "canonical": _rule_canonical,
     "unwrap_choice": _rule_unwrap_choice,
 }
 

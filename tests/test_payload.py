@@ -3,8 +3,10 @@
 import json
 
 from hypothesis import given, strategies as st
+from pyspark.sql import functions as F
 
 from realign.functions import payload as P
+from realign.functions.payload_udfs import payload_rule
 
 PLAIN = {"type": "live", "reasons": [{"ar": "x", "en": "y"}], "size": 12}
 
@@ -181,3 +183,21 @@ def test_numbers_keep_their_text_and_no_payload_stops_a_job(spark):
 def test_printed_maps_split_only_before_a_blank_and_streets_keep_two_members():
     assert P.parse_printed_map("{ar=x,y=z, en=w}") == {"ar": "x,y=z", "en": "w"}
     assert P.normalize_street({"Width": 12.0, "Direction": "North", "note": "x"}) == {"width": 12, "direction": "north"}
+
+
+def test_payloads_that_no_rule_can_read_stop_nothing(spark):
+    # made-up payloads: too deep, an exponent of twenty digits, and text between private-use characters
+    rows = [("1", "[" * 5000 + "]" * 5000), ("2", '{"a":' * 1500 + "1" + "}" * 1500),
+            ("3", '{"amounts":{"sale":1e99999999999999999999},"type":"sale"}'), ("4", '{"amounts":{"sale":2.50},"note":"\ue000x\ue000"}')]
+    df = spark.createDataFrame(rows, "id string, data string")
+    got = {r.id: r for r in df.select("id", *(payload_rule(rule, "data", F.lit("SEGMENT#PRICE")).alias(rule)
+                                              for rule in ("decode", "document_price", "migrate", "prune_deep", "expand_embedded"))).collect()}
+    assert [got[i][rule] for i in "12" for rule in ("decode", "document_price", "migrate", "prune_deep")] == [None] * 8
+    assert got["3"].decode == rows[2][1] and got["4"].decode == rows[3][1]
+    assert got["4"].document_price == '{"amounts":{"sale":"2.50"},"note":"\ue000x\ue000"}'
+
+
+def test_members_that_look_like_tags_stay_behind_a_tag():
+    assert P.to_text(P.decode('{"M":{"x":{"M":{"S":{"S":"k"}}},"y":{"L":[{"N":"1"}]}}}')) == '{"x":{"S":"k"},"y":[1]}'
+    deep = json.dumps({"struct": json.dumps({"M": {"struct": {"M": {"a": {"S": "b"}}}, "array": {"NULL": True}}}), "array": None})
+    assert P.to_text(P.decode(json.dumps(deep), "SEGMENT#PRICE")) == '{"a":"b"}'
