@@ -29,8 +29,9 @@ from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import partial
 from realign.plans import reconcile as V
+from realign.plans import runs, sync
 from realign.session import checkpoint_dir, new_folder
-from realign.sources import ingest, items, sinks
+from realign.sources import index, ingest, items, sinks
 from realign.sources.tables import Tables, stream_source
 from realign.streaming import changes
 
@@ -391,6 +392,20 @@ def migrate_all(spark: SparkSession, base: str, country: str = COUNTRY) -> DataF
     return M.migrate_segments(t.listing_rows, t.state_map, country)
 
 
+def run_catalog_job(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
+    """The catalog and references that a full catalog run wrote, and their audit."""
+    out = new_folder(spark, "catalog-run")
+    runs.run_catalog(spark, base, out, country)
+    return runs.written_items(spark, out, _t(spark, base).listing_rows, country)
+
+
+def sync_catalog(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
+    """Every catalog row to insert, replace or delete, as a sync run wrote it beside the mended catalog."""
+    out = new_folder(spark, "catalog-sync")
+    sync.run_sync(spark, base, out, country)
+    return spark.read.parquet(f"{out}/changes")
+
+
 def _migrate_one(spark, base, segment, columns, country=COUNTRY):
     t = _t(spark, base)
     return M.migrate_segments(t.listing_rows, t.state_map, country, [segment]).select(*columns)
@@ -504,6 +519,13 @@ def references_by_client(spark: SparkSession, base: str) -> DataFrame:
     return S.references_by_client(t.reference_rows, t.scope_clients)
 
 
+def build_lookup_index(spark: SparkSession, base: str) -> DataFrame:
+    """Every entry of newly built indexes by listing, by client and by reference owner."""
+    t, path = _t(spark, base), new_folder(spark, "lookup-index")
+    index.build_index(t.listing_rows, t.reference_rows, path)
+    return index.LookupIndex(spark, path).entries()
+
+
 def references_by_key(spark: SparkSession, base: str, prefix: str = "WEBID#") -> DataFrame:
     """Reference rows keyed by the web ids of the scoped listings."""
     t = _t(spark, base)
@@ -551,12 +573,9 @@ def trial_rows(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- deletes
 
 def delete_catalog(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
-    """Catalog rows remaining after deleting the run scope of one country.
-
-    Clients select the listings any of whose METADATA versions they own.
-    """
+    """Catalog rows remaining after deleting the run scope of one country."""
     t = _t(spark, base)
-    scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients, any_version=True)
+    scope = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients)
     remaining, _ = X.delete_catalog(t.catalog_rows, scope, country)
     return remaining.select("catalog_id", "segment", "updated_at", "state_type")
 
@@ -1005,14 +1024,9 @@ WHERE starts_with(catalog_id, 'AE#')
                   'SEGMENT#PRICE', 'SEGMENT#METADATA', 'SEGMENT#STATE')
   AND substr(catalog_id, 4) IN (SELECT listing_id FROM s)"""
 
-DELETE_CATALOG_SQL = """
-WITH l AS (SELECT DISTINCT listing_id FROM scope_listings WHERE listing_id IS NOT NULL),
-c AS (SELECT DISTINCT listing_id FROM listing_rows
-      WHERE listing_id IS NOT NULL AND coalesce(segment, SK) = 'SEGMENT#METADATA'
-        AND client_id IN (SELECT client_id FROM scope_clients)),
-s AS (SELECT listing_id FROM l UNION SELECT listing_id FROM c WHERE NOT EXISTS (SELECT 1 FROM l))
+DELETE_CATALOG_SQL = f"""
 SELECT catalog_id, segment, updated_at, state_type FROM catalog_rows
-WHERE NOT (starts_with(catalog_id, 'AE#') AND substr(catalog_id, 4) IN (SELECT listing_id FROM s))"""
+WHERE NOT (starts_with(catalog_id, 'AE#') AND substr(catalog_id, 4) IN (SELECT listing_id FROM ({_SCOPE_SQL})))"""
 
 
 def _migrated_keys_sql(scoped: bool) -> str:

@@ -42,26 +42,17 @@ def resolve_clients(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
         .select("listing_id", "client_id")
 
 
-def listings_ever_owned(rows: DataFrame, scope_clients: DataFrame) -> DataFrame:
-    """Distinct listings having any METADATA row (any version) owned by one of the clients."""
-    from realign.operators.latest import keyed_rows
-    meta = keyed_rows(rows, ["METADATA"]).select("listing_id", "client_id")
-    return meta.join(bounded_broadcast(client_ids(scope_clients)), "client_id", "left_semi") \
-        .select("listing_id").distinct()
-
-
 def has_rows(df: DataFrame) -> bool:
     """Whether a frame holds any row (reads at most one row)."""
     return len(df.limit(1).collect()) > 0
 
 
 def run_scope(rows: DataFrame, scope_listings: DataFrame | None,
-              scope_clients: DataFrame | None, any_version: bool = False) -> DataFrame:
+              scope_clients: DataFrame | None) -> DataFrame:
     """Listing ids a run covers: the listing list if it has ids, else the clients' listings.
 
     Listings win over clients.  Clients own a listing through its current
-    METADATA row, or through any METADATA version with ``any_version``.  An
-    empty scope selects nothing.
+    METADATA row, so former owners don't count.  An empty scope selects nothing.
     """
     if scope_listings is not None:
         ids = listing_ids(scope_listings)
@@ -70,8 +61,6 @@ def run_scope(rows: DataFrame, scope_listings: DataFrame | None,
     if scope_clients is not None:
         from realign.session import materialize
         # The resolved scope is read several times (emptiness, size, joins): write it once.
-        if any_version:
-            return materialize(listings_ever_owned(rows, scope_clients))
         return materialize(resolve_clients(rows, scope_clients).select("listing_id").distinct())
     return rows.sparkSession.createDataFrame([], "listing_id string")
 

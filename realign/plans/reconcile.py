@@ -287,6 +287,15 @@ def _search_by_listing(search: DataFrame, country: str) -> DataFrame:
         F.max_by(med, F.when(F.col("SK") == MEDIA_SK, F.coalesce(F.col("version"), F.lit(0)))).alias("med"))
 
 
+def amount_text(col: str) -> Column:
+    """An amount written in one way, so that equal amounts are equal text; text that is no amount stays as it is."""
+    exact = F.col(col).try_cast("decimal(38,10)")
+    plain = F.when(F.col(col).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(col)).when(exact == 0, "0").otherwise(
+        F.coalesce(exact.cast("string"), F.col(col)))
+    short = F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    return F.regexp_replace(F.regexp_replace(short, r"^\+?(-?)0*(?=[0-9])", "$1"), "^-0$", "0")
+
+
 def document_checks(rows: DataFrame, search: DataFrame, state_map: DataFrame, country: str = "ae") -> DataFrame:
     """Per source listing: catalog-document and media-document comparison flags.
 
@@ -298,7 +307,6 @@ def document_checks(rows: DataFrame, search: DataFrame, state_map: DataFrame, co
     def differs(present: Column, a: Column, b: Column) -> Column:
         return F.when(present, ~a.eqNullSafe(b))
 
-    dec = "decimal(38,10)"
     dp = F.col("doc").isNotNull()
     si, ti = instant("updated_at"), instant(F.col("doc.upd"))
     mp = F.col("med").isNotNull()
@@ -309,7 +317,7 @@ def document_checks(rows: DataFrame, search: DataFrame, state_map: DataFrame, co
         differs(dp, si, ti).alias("timestamp_mismatch"),
         F.when(dp, F.coalesce(ti < si, F.lit(False))).alias("stale"),
         differs(dp, F.col("state"), F.col("doc.state")).alias("state_mismatch"),
-        differs(dp, F.col("sale").try_cast(dec), F.col("doc.sale").try_cast(dec)).alias("price_mismatch"),
+        differs(dp, amount_text("sale"), amount_text("doc.sale")).alias("price_mismatch"),
         differs(dp, F.col("category"), F.col("doc.category")).alias("category_mismatch"),
         mp.alias("media_present"),
         differs(mp, msi, mti).alias("media_timestamp_mismatch"),

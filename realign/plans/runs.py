@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from realign.operators import scope as S
 from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import reconcile as V
-from realign.session import materialize
+from realign.session import materialize, path_exists, publish
 from realign.sources.sinks import write_report, write_table
 from realign.sources.tables import CATALOG_ROWS, Tables
 
@@ -60,36 +61,68 @@ def coverage(written: DataFrame, expected_rows: DataFrame, country: str) -> dict
 
 
 def run_catalog(spark: SparkSession, base: str, out: str, country: str = "AE",
-                  scope_ids: DataFrame | None = None) -> dict[str, int]:
-    """Migrate the export (or a scope of it) into new catalog and reference tables.
-
-    Rows without a listing id are written to a quarantine table; null or
-    repeated output keys fail the run before anything is written; the
-    catalog and references are upserted by key; the written catalog is
-    audited against the expected listings.  Rerunning on the same input
-    writes the same tables.
+                scope_ids: DataFrame | None = None, scoped: bool = False) -> dict[str, int]:
+    """Migrate the export into new catalog and reference tables, check them as written and publish them at ``out``.
+
+    Everything is written to an attempt's folder beside ``out``, which gets its
+    final name when all checks have passed.  So ``out`` either is missing or
+    holds a finished run: after a stop the same call runs again, and where the
+    run had finished it only gives the counts.  Attempts that were stopped are
+    left for the caller to remove.
+
+    With ``scoped`` the run covers the listing list, else the client list, of
+    the folder's scope tables; ``scope_ids`` gives listing ids directly.  A
+    scope that selects no listing is refused.  Rows without a listing id are
+    set aside in ``quarantine``.
     """
+    summary = os.path.join(out, "summary")
+    if path_exists(spark, out):
+        return spark.read.json(summary).first().asDict()
     t = Tables(spark, base)
-    rows = t.listing_rows
-    quarantine = rows.where(F.col("listing_id").isNull())
-    source = rows.where(F.col("listing_id").isNotNull())
-    refs_in = t.reference_rows
+    source, refs_in = t.listing_rows.where(F.col("listing_id").isNotNull()), t.reference_rows
+    if scoped:
+        scope_ids = S.run_scope(t.listing_rows, t.scope_listings, t.scope_clients)
     if scope_ids is not None:
         scope_ids = S.bounded_broadcast(scope_ids)
         source = source.join(scope_ids, "listing_id", "left_semi")
         refs_in = refs_in.join(scope_ids, "listing_id", "left_semi")
-    migrated = M.migrate_segments(source, t.state_map, country)
-    references = M.migrate_references(refs_in, country)
-    catalog = X.upsert_by_key(t.catalog_rows, _catalog_shape(migrated), ["catalog_id", "segment"])
-    refs = X.upsert_by_key(t.catalog_refs, references, ["PK", "SK"])
-    write_table(quarantine.drop("quality_score"), os.path.join(out, "quarantine"))
-    write_table(catalog, os.path.join(out, "catalog"), partition_by=("segment",))
-    write_table(refs, os.path.join(out, "references"))
-    written = spark.read.parquet(os.path.join(out, "catalog"))
-    audit = coverage(written, source, country)
-    return {"quarantined": spark.read.parquet(os.path.join(out, "quarantine")).count(),
-            "catalog_rows": written.count(),
-            "reference_rows": spark.read.parquet(os.path.join(out, "references")).count(), **audit}
+        if not S.has_rows(source):
+            raise X.ScopeRequired("the scope selects no listing")
+    attempt = f"{out.rstrip('/')}-attempt-{uuid.uuid4().hex}"
+    write_table(t.listing_rows.where(F.col("listing_id").isNull()).drop("quality_score"), os.path.join(attempt, "quarantine"))
+    incoming = {
+        "catalog": (t.catalog_rows, _catalog_shape(M.migrate_segments(source, t.state_map, country)), ["catalog_id", "segment"]),
+        "references": (t.target_refs, M.migrate_references(refs_in, country), ["PK", "SK"])}
+    counts = {}
+    for name, (target, rows, keys) in incoming.items():
+        rows = X.checked_rows(rows, keys)
+        path = os.path.join(attempt, name)
+        write_table(X.upsert_by_key(target, rows, keys, check=False), path, ("segment",) if name == "catalog" else ())
+        written = spark.read.parquet(path)
+        X.assert_unique_keys(written, keys)
+        if S.has_rows(rows.join(written, keys, "left_anti")):
+            raise CoverageError(f"rows are missing from the written {name}")
+        counts[name] = written.count()
+    catalog = spark.read.parquet(os.path.join(attempt, "catalog"))
+    audit = coverage(catalog, source, country)
+    V.validation_report(source, catalog, t.state_map, country).write.json(os.path.join(attempt, "validation"))
+    found = {"quarantined": spark.read.parquet(os.path.join(attempt, "quarantine")).count(),
+             "catalog_rows": counts["catalog"], "reference_rows": counts["references"], **audit}
+    spark.createDataFrame([found]).coalesce(1).write.json(os.path.join(attempt, "summary"))
+    publish(spark, attempt, out)
+    return found
+
+
+def written_items(spark: SparkSession, out: str, rows: DataFrame, country: str = "AE") -> DataFrame:
+    """What :func:`run_catalog` wrote to ``out``, both tables and the audit against the source rows, one row an item."""
+    catalog, references = (spark.read.parquet(os.path.join(out, name)) for name in ("catalog", "references"))
+    return (catalog.select(F.lit("catalog").alias("written_table"), F.col("catalog_id").alias("item_id"), F.col("segment").alias("item_part"),
+                           "catalog_id", "client_id", "updated_at", "data", "state_type", "category", "price_type")
+            .unionByName(references.select(F.lit("references").alias("written_table"), F.col("PK").alias("item_id"),
+                                           F.col("SK").alias("item_part"), "catalog_id", "client_id"), allowMissingColumns=True)
+            .unionByName(V.coverage_audit(rows, catalog, country).select(
+                F.lit("audit").alias("written_table"), F.col("listing_id").alias("item_id"), F.col("side").alias("item_part")),
+                allowMissingColumns=True))
 
 
 def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "AE",
@@ -106,7 +139,7 @@ def run_replace_scope(spark: SparkSession, base: str, out: str, country: str = "
     remaining, deleted = X.delete_catalog(t.catalog_rows, None if delete_all else scope, country,
                                           delete_all=delete_all)
     if delete_all:
-        own = F.col("PK").startswith(f"{country}#")
+        own = F.col("PK").startswith(f"{country.upper()}#")
         refs_left, refs_deleted = t.catalog_refs.where(~own), t.catalog_refs.where(own)
     else:
         refs_left, refs_deleted = X.delete_references(t.catalog_refs, scope, S.client_ids(t.scope_clients), country)

@@ -9,6 +9,7 @@ import pytest
 from realign import jobs
 from realign.operators import latest, scope
 from realign.plans import reconcile
+from realign.sources import index
 
 TABLES = ("listing_rows", "catalog_rows", "search_rows", "reference_rows", "catalog_refs",
           "scope_listings", "scope_clients", "state_map")
@@ -53,6 +54,7 @@ CASES = {
     "trial_rows": (jobs.trial_rows, jobs.TRIAL_ROWS_SQL),
     "scan_segment": (jobs.scan_segment, jobs.SCAN_SEGMENT_SQL),
     "lookup_segment": (jobs.lookup_segment, jobs.LOOKUP_SEGMENT_SQL),
+    "build_lookup_index": (jobs.build_lookup_index, index.INDEX_ENTRIES_SQL),
     "lookup_entities": (jobs.lookup_entities, jobs.LOOKUP_ENTITIES_SQL),
     "extract_metadata": (jobs.extract_metadata, jobs.EXTRACT_METADATA_SQL),
     "extract_description": (jobs.extract_description, jobs.EXTRACT_DESCRIPTION_SQL),

@@ -1,11 +1,14 @@
 """Complete runs write new table states and audit them."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
+from realign import jobs
 from realign.operators.mutate import ScopeRequired
 from realign.plans import runs
+from realign.sources.tables import Tables
 
 
 def test_catalog_run_writes_quarantine_catalog_and_references(spark, sf001, scratch):
@@ -15,8 +18,50 @@ def test_catalog_run_writes_quarantine_catalog_and_references(spark, sf001, scra
     catalog = spark.read.parquet(os.path.join(out, "catalog"))
     assert catalog.groupBy("catalog_id", "segment").count().where("count > 1").count() == 0
     assert "quality_score" not in catalog.columns and "web_ids" in catalog.columns
-    again = runs.run_catalog(spark, sf001, os.path.join(scratch, "again"))
-    assert again == got
+    assert runs.run_catalog(spark, sf001, out) == got  # a finished run isn't done again
+    assert [f for f in os.listdir(scratch) if "attempt" in f] == []
+
+
+def test_stopped_catalog_run_is_finished_by_the_same_call(spark, sf0001, scratch, monkeypatch):
+    out, write = os.path.join(scratch, "run"), runs.write_table
+
+    def stop(df, path, *more):
+        if path.endswith("references"):
+            raise KeyboardInterrupt
+        write(df, path, *more)
+
+    monkeypatch.setattr(runs, "write_table", stop)
+    with pytest.raises(KeyboardInterrupt):
+        runs.run_catalog(spark, sf0001, out)
+    assert not os.path.exists(out)
+    monkeypatch.undo()
+    runs.run_catalog(spark, sf0001, out)
+    t = Tables(spark, sf0001)
+    rows = runs.written_items(spark, out, t.listing_rows)
+    counts = {r.written_table: r["count"] for r in rows.groupBy("written_table").count().collect()}
+    new = jobs.migrate_references(spark, sf0001).select("PK", "SK")
+    assert counts["references"] == new.union(t.target_refs.select("PK", "SK")).distinct().count()
+    assert counts["catalog"] == jobs.upsert_by_key(spark, sf0001).count()
+    assert {r.item_part for r in rows.where("written_table = 'audit'").collect()} <= {"extra"}
+
+
+def test_missing_listings_fail_the_run_and_publish_nothing(spark, sf0001, scratch, monkeypatch):
+    migrate = runs.M.migrate_segments
+    monkeypatch.setattr(runs.M, "migrate_segments", lambda *a, **k: migrate(*a, **k).where("catalog_id > 'AE#30000005'"))
+    t = Tables(spark, sf0001)
+    monkeypatch.setattr(runs, "Tables", lambda *a: SimpleNamespace(
+        listing_rows=t.listing_rows, reference_rows=t.reference_rows, state_map=t.state_map, target_refs=t.target_refs,
+        catalog_rows=t.catalog_rows.limit(0)))
+    with pytest.raises(runs.CoverageError):
+        runs.run_catalog(spark, sf0001, os.path.join(scratch, "run"))
+    assert not os.path.exists(os.path.join(scratch, "run"))
+
+
+def test_scope_without_listings_is_refused(spark, sf0001, scratch):
+    none = spark.createDataFrame([("unknown",)], "listing_id string")
+    with pytest.raises(ScopeRequired):
+        runs.run_catalog(spark, sf0001, os.path.join(scratch, "run"), scope_ids=none)
+    assert os.listdir(scratch) == []
 
 
 def test_search_run_counts_media_and_upserts(spark, sf001, scratch):
