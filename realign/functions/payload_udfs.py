@@ -76,6 +76,11 @@ def _rule_expand(segment, text):
     return P.to_text(P.expand_embedded(value))
 
 
+def _rule_fields(segment, text):
+    value = P.loads(text)
+    return json.dumps(P.pointer_fields(value)) if isinstance(value, dict) else None
+
+
 def _rule_canonical(segment, text):
     value = P.loads(text)
     return f"text {text}" if value is P._MISSING else f"json {P.to_text(P.canonical(value), sort=True)}"
@@ -135,6 +140,7 @@ RULES: dict[str, Callable] = {
     "prune_shallow": _rule_prune_shallow,
     "coerce_by_name": _rule_coerce,
     "expand_embedded": _rule_expand,
+    "fields": _rule_fields,
     "canonical": _rule_canonical,
     "unwrap_choice": _rule_unwrap_choice,
 }

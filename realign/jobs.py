@@ -29,8 +29,8 @@ from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import partial
 from realign.plans import reconcile as V
-from realign.plans import runs, sync
-from realign.session import checkpoint_dir, new_folder
+from realign.plans import runs, sync, typed
+from realign.session import checkpoint_dir, materialize, new_folder
 from realign.sources import index, ingest, items, sinks
 from realign.sources.tables import Tables, stream_source
 from realign.streaming import changes
@@ -422,6 +422,14 @@ def migrate_attributes(spark: SparkSession, base: str) -> DataFrame:
                                                      "category", "type", "created_at", "updated_at", "data"))
 
 
+def typed_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the migrated ATTRIBUTES payloads with the type that all payloads share, also written as typed columns."""
+    fields = typed.payload_fields(migrate_attributes(spark, base), "catalog_id")
+    schema = materialize(typed.field_schema(fields))
+    typed.write_typed(fields, schema, "catalog_id", new_folder(spark, "typed-attributes"))
+    return typed.typed_fields(fields, schema)
+
+
 def migrate_description(spark: SparkSession, base: str) -> DataFrame:
     """Current DESCRIPTION segments with the bilingual text column."""
     return _migrate_one(spark, base, "DESCRIPTION", ("catalog_id", "segment", "created_at", "updated_at",

@@ -18,6 +18,7 @@ from realign.functions.keys import prefix_id
 from realign.functions.times import run_time_text, run_version
 from realign.operators.broadcast import bounded_broadcast
 from realign.session import materialize
+from realign.sources.sinks import write_keyed_table
 
 log = logging.getLogger(__name__)
 
@@ -149,3 +150,14 @@ def upsert_by_key(target: DataFrame, incoming: DataFrame, keys: Sequence[str],
         target.schema[c].dataType).alias(c) for c in target.columns],
         *[c for c in incoming.columns if c not in target.columns])
     return kept.unionByName(aligned, allowMissingColumns=True)
+
+
+def upsert_keyed_table(name: str, incoming: DataFrame, into: str, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Upsert rows into a table written by ``write_keyed_table`` and write the result as such a table again.
+
+    Only the incoming rows are moved, to the buckets of their keys.  The target
+    ``name`` is left as it is.
+    """
+    target = incoming.sparkSession.table(name)
+    placed = checked_rows(incoming, keys).repartition(buckets, *keys)
+    write_keyed_table(upsert_by_key(target, placed, keys, check=False), into, path, keys, buckets)

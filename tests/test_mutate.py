@@ -1,11 +1,15 @@
 """Deletes, purges, tombstones and upserts (rows made up for the test)."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from realign.operators.mutate import (
     ScopeRequired, delete_catalog, delete_references, purge_all, purge_country, tombstone_and_delete,
-    upsert_by_key,
+    upsert_by_key, upsert_keyed_table,
 )
+from realign.sources.sinks import write_keyed_table
 from tests.rows import catalog, search
 
 
@@ -101,3 +105,24 @@ def test_deleted_plus_remaining_is_the_input(spark, scope, country):
     gone = sorted(tuple(r) for r in deleted.collect())
     assert sorted(left + gone) == sorted(tuple(r) for r in cat.select("catalog_id", "segment").collect())
     assert {c for c, _ in gone} == {f"{country}#{s}" for s in scope} & {c for c, _ in left + gone}
+
+
+def test_keyed_tables_are_upserted_in_place(spark, scratch):
+    keys, buckets = ["catalog_id", "segment"], 16
+    old = spark.range(4000).select(F.concat(F.lit("AE#"), "id").alias("catalog_id"), F.concat(F.lit("SEGMENT#"), F.col("id") % 3).alias("segment"), F.lit("old").alias("data"))
+    new = old.where("catalog_id like '%7'").withColumn("data", F.lit("new"))
+    name = "keyed_" + os.path.basename(scratch).replace("-", "_")
+    write_keyed_table(old, name, scratch + "/one", keys, buckets)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert_by_key(spark.table(name), new, keys, check=False)._jdf.queryExecution().executedPlan().toString()
+        upsert_keyed_table(name, new, name + "_next", scratch + "/two", keys, buckets)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    joined = plan[plan.index("SortMergeJoin"):]
+    target = joined[:joined.index("FileScan")]
+    assert "Exchange" not in target and "Bucketed: true" in joined
+    after = spark.table(name + "_next")
+    assert {r.data: r["count"] for r in after.groupBy("data").count().collect()} == {"old": 3600, "new": 400}
+    assert len(after.inputFiles()) <= 2 * buckets
