@@ -26,7 +26,7 @@ def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
     row, path = "_row", work_folder(spark, "rows")
     while row in docs.columns:
         row += "_"
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path), row
 
 
