@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ from realign.sources.tables import LISTING_ROWS
 
 # Version of the checkpoint and log layout; a new layout starts from a fresh folder instead of
 # resuming a checkpoint whose logs were written in another form.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def state_folder(spark: SparkSession, job: str, source: str, *settings: object) -> str:
@@ -72,65 +71,10 @@ def _quarantine(batch: DataFrame, state: str, batch_id: int) -> None:
         os.path.join(state, "quarantine", f"batch={batch_id}"))
 
 
-def read_log(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Every batch folder of a log (empty with the given schema when nothing was logged yet)."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder)
-
-
-def read_change_log(spark: SparkSession, state: str) -> DataFrame:
-    """All logged item versions, shaped like the change export (newest wins downstream)."""
-    logged = read_log(spark, os.path.join(state, "log"), LISTING_ROWS)
-    cols = [F.col(f.name) if f.name in logged.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in LISTING_ROWS.fields]
-    return logged.select(*cols)
-
-
-# A new base folder is written once this many batches have been logged since the last one.
-COMPACT_EVERY = 20
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(path)]
-
-
-def current_view(spark: SparkSession, state: str, log_name: str, reduce, compact_every: int = COMPACT_EVERY):
-    """The reduced current view of a batch log, reading the latest base plus newer batches only.
-
-    When ``compact_every`` batches have been logged since the last base, the
-    view is written as ``<log_name>-base-<batch>.<attempt>`` (old folders are
-    left in place, and one that a stop left without its success mark is passed over), so reading the view stays bounded by the current state plus
-    recent batches rather than by the whole history.
-    """
-    log_dir = os.path.join(state, log_name)
-    prefix = f"{log_name}-base-"
-    bases = [(int(n[len(prefix):].split(".")[0]), n) for n in child_names(spark, state)
-             if n.startswith(prefix) and path_exists(spark, os.path.join(state, n, "_SUCCESS"))]
-    base_id, base = max(bases, default=(-1, ""))
-    logged = spark.read.parquet(log_dir)
-    recent = logged.where(F.col("batch") > base_id).drop("batch")
-    if base_id >= 0:
-        recent = spark.read.parquet(os.path.join(state, base)).unionByName(
-            recent, allowMissingColumns=True)
-    view = reduce(recent)
-    last = logged.agg(F.max("batch")).first()[0]
-    if last is not None and last - base_id >= compact_every:
-        target = os.path.join(state, f"{prefix}{last}.{uuid.uuid4().hex[:8]}")
-        view.write.parquet(target)
-        view = spark.read.parquet(target)
-    return view
-
-
 def _latest_envelopes(df: DataFrame) -> DataFrame:
-    """Per ``(PK, SK)``, the envelope of the latest batch (``batch_id`` kept for later reads)."""
-    cols = [c for c in df.columns if c not in ("PK", "SK")]
-    current = df.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
+    """Per ``(PK, SK)``, the envelope of the latest batch."""
+    cols = [c for c in df.columns if c not in ("PK", "SK", "batch")]
+    current = df.groupBy("PK", "SK").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return current.select("PK", "SK", *[F.col("_r")[c].alias(c) for c in cols])
 
 
@@ -144,7 +88,7 @@ def _newest_by_version(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "AE",
                           file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                          compact_every: int = COMPACT_EVERY, state: str | None = None) -> DataFrame:
+                          state: str | None = None) -> DataFrame:
     """The country catalog kept current from the change stream, upserted per micro-batch.
 
     Each batch migrates only the newest item versions it holds and appends
@@ -166,15 +110,12 @@ def stream_catalog_upsert(spark: SparkSession, folder: str, state_map: DataFrame
     _writer(change_stream(spark, folder, file_glob, max_files_per_trigger), state, write_batch).awaitTermination()
     if not path_exists(spark, log_dir):
         return migrate_segments(spark.createDataFrame([], LISTING_ROWS), state_map, country)
-    view = current_view(spark, state, "catalog-log", lambda df: _newest_by_version(df, ["catalog_id", "segment"]),
-                        compact_every)
-    return view.drop("change_seq")
+    return _newest_by_version(spark.read.parquet(log_dir).drop("batch"), ["catalog_id", "segment"]).drop("change_seq")
 
 
 def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFrame, country: str = "ae",
                             file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                            run_time: str | None = None, compact_every: int = COMPACT_EVERY,
-                            state: str | None = None) -> DataFrame:
+                            run_time: str | None = None, state: str | None = None) -> DataFrame:
     """Search envelopes kept current from the change stream, upserted per micro-batch.
 
     The per-listing aggregate of the batch job runs as a streaming
@@ -193,7 +134,6 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         documents_of_view(document_view(changed, state_map), country, stamp) \
-            .withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
 
     entities = document_entities(stream.where(F.col("listing_id").isNotNull()))
@@ -208,15 +148,12 @@ def stream_search_documents(spark: SparkSession, folder: str, state_map: DataFra
     if not path_exists(spark, docs_dir):
         return search_documents(spark.createDataFrame([], LISTING_ROWS), state_map, country,
                                 run_time or "1970-01-01T00:00:00Z")
-    current = current_view(spark, state, "documents", _latest_envelopes, compact_every)
-    return current.select(
-        "PK", "SK", "country", "data", "status", "updated_at", "version")
+    return _latest_envelopes(spark.read.parquet(docs_dir)).select(*ENVELOPE_COLUMNS)
 
 
 def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae", file_glob: str = "*.parquet",
                            max_files_per_trigger: int | None = None, run_time: str | None = None,
-                           limit: int = MEDIA_DOCUMENT_LIMIT, compact_every: int = COMPACT_EVERY,
-                           state: str | None = None) -> DataFrame:
+                           limit: int = MEDIA_DOCUMENT_LIMIT, state: str | None = None) -> DataFrame:
     """Media envelopes kept current from the change stream, upserted per micro-batch.
 
     The newest MEDIA item per listing is a streaming aggregation (state
@@ -233,7 +170,7 @@ def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae"
         stamp = run_time or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         sized = sized_media_of_view(decoded_media(changed), country, stamp)
         # an oversized document stays in the log without its text, so that it ends the older one
-        sized.withColumn("data", F.when(F.col("chars") <= limit, F.col("data"))).select(*ENVELOPE_COLUMNS).withColumn("batch_id", F.lit(batch_id)) \
+        sized.withColumn("data", F.when(F.col("chars") <= limit, F.col("data"))).select(*ENVELOPE_COLUMNS) \
             .write.mode("overwrite").parquet(os.path.join(docs_dir, f"batch={batch_id}"))
 
     latest = latest_of_segment(stream, "MEDIA", MEDIA_COLUMNS)
@@ -244,5 +181,4 @@ def stream_media_documents(spark: SparkSession, folder: str, country: str = "ae"
         empty = spark.createDataFrame([], LISTING_ROWS)
         return sized_media_of_view(decoded_media(latest_of_segment(empty, "MEDIA", MEDIA_COLUMNS)), country,
                                    run_time or "1970-01-01T00:00:00Z").select(*ENVELOPE_COLUMNS)
-    current = current_view(spark, state, "documents", _latest_envelopes, compact_every)
-    return current.where(F.col("data").isNotNull()).select(*ENVELOPE_COLUMNS)
+    return _latest_envelopes(spark.read.parquet(docs_dir)).where(F.col("data").isNotNull()).select(*ENVELOPE_COLUMNS)
