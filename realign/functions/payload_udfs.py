@@ -147,7 +147,7 @@ RULES: dict[str, Callable] = {
 
 
 @lru_cache(maxsize=None)
-def _udf(rule: str):
+def _udf(rule: str, once: bool):
     fn = RULES[rule]
 
     @pandas_udf("string")
@@ -155,17 +155,21 @@ def _udf(rule: str):
         out = [None if d is None else fn(s, d) for s, d in zip(segment, data)]
         return pd.Series(out, dtype=object)
 
-    return apply_rule
+    return apply_rule.asNondeterministic() if once else apply_rule
 
 
-def payload_rule(rule: str, data: Column | str, segment: Column | str | None = None) -> Column:
-    """Apply a named payload rule to a JSON text column (null stays null)."""
+def payload_rule(rule: str, data: Column | str, segment: Column | str | None = None, once: bool = False) -> Column:
+    """Apply a named payload rule to a JSON text column (null stays null).
+
+    With ``once``, filters on what is made of the result stay above it, where
+    the optimizer would otherwise apply the rule a second time for the filter.
+    """
     d = F.col(data) if isinstance(data, str) else data
     if segment is None:
         s = F.lit(None).cast("string")
     else:
         s = F.col(segment) if isinstance(segment, str) else segment
-    return _udf(rule)(s, d)
+    return _udf(rule, once)(s, d)
 
 
 def decode_payload(data: Column | str, segment: Column | str | None = None) -> Column:

@@ -881,6 +881,12 @@ def rebuild_country(spark: SparkSession, base: str, country: str = COUNTRY, out:
                           F.col("SK").alias("item_part"), "catalog_id", "client_id"), allowMissingColumns=True)
 
 
+def rebuild_search(spark: SparkSession, base: str, country: str = "ae", run_time: str = RUN_TIME,
+                   out: str | None = None) -> DataFrame:
+    """The search table after building one country's documents afresh from the raw export lines."""
+    return partial.rebuild_search(_t(spark, base), out or new_folder(spark, "search"), country, run_time, "rebuild", clear=True)
+
+
 def validate_clients(spark: SparkSession, base: str, country: str = COUNTRY, run_time: str = RUN_TIME,
                      prefix: str | None = None) -> DataFrame:
     """Validation metrics of the scoped clients' listings, as published."""

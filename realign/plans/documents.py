@@ -348,7 +348,7 @@ def media_view(rows: DataFrame) -> DataFrame:
 
 def decoded_media(latest: DataFrame) -> DataFrame:
     """Current MEDIA rows with their payload decoded (``plain``)."""
-    return latest.withColumn("plain", payload_rule("decode", "data", "segment"))
+    return latest.withColumn("plain", payload_rule("decode", "data", "segment", once=True))
 
 
 def media_document(country: str, run_time: str, trace_id: Column | None = None) -> Column:
@@ -377,10 +377,10 @@ def media_documents_sized(rows: DataFrame, country: str = "ae",
     return sized_media_of_view(media_view(rows), country, run_time)
 
 
-def sized_media_of_view(view: DataFrame, country: str, run_time: str) -> DataFrame:
+def sized_media_of_view(view: DataFrame, country: str, run_time: str, trace_id: Column | None = None) -> DataFrame:
     """Media envelopes of :func:`decoded_media` rows with their character length."""
     docs = view.select(*envelope(F.col("listing_id"), MEDIA_SK, country,
-                                 media_document(country, run_time), MEDIA_STATUS, run_time))
+                                 media_document(country, run_time, trace_id), MEDIA_STATUS, run_time))
     return docs.withColumn("chars", F.char_length("data").cast("bigint"))
 
 

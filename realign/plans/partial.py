@@ -17,6 +17,7 @@ from realign.operators import scope as S
 from realign.plans import documents as D
 from realign.plans import migrate as M
 from realign.plans import reconcile as V
+from realign.sources.items import exported_listings
 from realign.sources.sinks import write_report, write_table
 from realign.sources.tables import Tables
 
@@ -104,6 +105,36 @@ def rebuild_country(t: Tables, out: str, country: str = "AE", clear: bool = Fals
             _written(other_references.unionByName(references), f"{out}/references"))
 
 
+def rebuild_search(t: Tables, out: str, country: str = "ae", run_time: str = "2025-01-01T00:00:00Z",
+                   trace_id: str | None = None, limit: int = D.MEDIA_DOCUMENT_LIMIT, clear: bool = False) -> DataFrame:
+    """The search table with all documents of one country built afresh from the raw export lines.
+
+    Nothing that earlier runs left for the country stays, which needs
+    ``clear``.  Each line is parsed once, into ``out/lines``; those that hold
+    no listing item are set aside there under ``quarantined=true``.  New
+    documents are in ``out/documents``, with the length of media documents;
+    those over ``limit`` characters don't reach the search table.
+    """
+    if not clear:
+        raise X.ScopeRequired("clearing a whole country needs clear=True")
+    lines = exported_listings(t.export_lines)
+    write_table(lines, f"{out}/lines", ("quarantined",))
+    lines = t.spark.read.schema(lines.schema).parquet(f"{out}/lines")
+    rows = lines.where("not quarantined").drop("export_file", "line", "quarantined")
+    trace = None if trace_id is None else F.lit(trace_id)
+    media = D.sized_media_of_view(D.media_view(rows), country, run_time, trace)
+    built = _written(D.search_documents(rows, t.state_map, country, run_time).unionByName(media, allowMissingColumns=True),
+                     f"{out}/documents")
+    fits = F.coalesce(F.col("chars") <= limit, F.lit(True))
+    incoming = built.where(fits).drop("chars")
+    X.assert_unique_keys(incoming, DOCUMENT_KEY)
+    n = built.agg(F.count_if(F.col("SK") == D.CATALOG_SK), F.count_if((F.col("SK") == D.MEDIA_SK) & fits), F.count_if(~fits)).first()
+    log.info("%d lines set aside; %d catalog and %d media documents written, %d media documents over %d characters left out",
+             lines.where("quarantined").count(), *n, limit)
+    return _written(X.upsert_by_key(X.purge_country(t.search_rows, country.lower()), incoming, DOCUMENT_KEY, check=False),
+                    f"{out}/search")
+
+
 def validate_scope(t: Tables, prefix: str, scope_listings: DataFrame | None, scope_clients: DataFrame | None,
                    country: str = "AE", run_time: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Validation metrics of the scoped listings alone, published as JSON under ``prefix``.

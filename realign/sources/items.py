@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, BinaryType, BooleanType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
-    LongType, MapType, ShortType, ByteType, StringType, StructType,
+    LongType, MapType, ShortType, ByteType, StringType, StructField, StructType,
 )
 
 from realign.functions.json_cols import base64_text
 from realign.functions.payload_udfs import payload_rule
+from realign.sources.tables import LISTING_ROWS
 
 _ITEM = "struct<Item:map<string,string>>"
 
@@ -68,6 +69,55 @@ def decode_items(lines: DataFrame) -> DataFrame:
         "export_file")
 
 
+def tagged_type(dtype: DataType) -> StructType:
+    """Schema of the tagged JSON of a value; numbers are read as their text."""
+    if isinstance(dtype, ArrayType):
+        tags = {"L": ArrayType(tagged_type(dtype.elementType))}
+    elif isinstance(dtype, MapType):
+        tags = {"M": MapType(StringType(), tagged_type(dtype.valueType))}
+    elif isinstance(dtype, StructType):
+        tags = {"M": StructType([StructField(f.name, tagged_type(f.dataType)) for f in dtype.fields])}
+    elif isinstance(dtype, BinaryType):
+        tags = {"B": StringType()}
+    else:
+        tags = {"S": StringType(), "N": StringType()}
+    return StructType([StructField(tag, t) for tag, t in tags.items()])
+
+
+def untagged(col: Column, dtype: DataType) -> Column:
+    """The value of a column of :func:`tagged_type`; what has another tag or doesn't fit the type is null."""
+    if isinstance(dtype, ArrayType):
+        return F.transform(col["L"], lambda e: untagged(e, dtype.elementType))
+    if isinstance(dtype, MapType):
+        return F.transform_values(col["M"], lambda k, v: untagged(v, dtype.valueType))
+    if isinstance(dtype, StructType):
+        fields = F.struct(*[untagged(col["M"][f.name], f.dataType).alias(f.name) for f in dtype.fields])
+        return F.when(col["M"].isNotNull(), fields)
+    if isinstance(dtype, BinaryType):
+        return F.try_to_binary(col["B"], F.lit("base64"))
+    text = F.coalesce(col["S"], col["N"])
+    return text if isinstance(dtype, StringType) else text.try_cast(dtype)
+
+
+def exported_listings(lines: DataFrame) -> DataFrame:
+    """Every line of a raw export as a row of the change export, its line number as ``change_seq``.
+
+    ``quarantined`` marks lines that aren't a JSON object with an ``Item``
+    object and a listing id; only these keep their ``line``.  Payloads stay
+    tagged, so that only those of current versions are decoded, later on.
+    """
+    fields = [f for f in LISTING_ROWS.fields if f.name not in ("change_seq", "exported_at")]
+    item = StructType([StructField(f.name, StringType() if f.name == "data" else tagged_type(f.dataType)) for f in fields])
+    read = lines.withColumn("_item", F.from_json("line", StructType([StructField("Item", item)]))["Item"])
+    data = F.col("_item.data")
+    payload = F.coalesce(F.get_json_object(data, "$.S"), F.when(F.get_json_object(data, "$.NULL").isNull(), data))
+    rows = read.select(
+        *[(payload if f.name == "data" else untagged(F.col("_item")[f.name], f.dataType)).alias(f.name) for f in fields],
+        F.col("line_no").alias("change_seq"), F.lit(None).cast("timestamp").alias("exported_at"), "export_file", "line")
+    aside = F.col("listing_id").isNull()
+    return rows.withColumn("line", F.when(aside, F.col("line"))).withColumn("quarantined", aside)
+
+
 def tagged(col: Column, dtype: DataType, in_list: bool = False) -> Column:
     """The type-tagged form of a column, generated from its Spark type; null stays null, but is tagged in a list."""
     if isinstance(dtype, StringType):

@@ -69,6 +69,7 @@ SEARCH_ROWS = StructType([
 SCOPE_LISTINGS = StructType([StructField("listing_id", S)])
 SCOPE_CLIENTS = StructType([StructField("client_id", S)])
 ITEM_LINES = StructType([StructField("line", S), StructField("export_file", S)])
+EXPORT_LINES = StructType([StructField("line_no", LongType()), StructField("export_file", S), StructField("line", S)])
 STATE_MAP = StructType([StructField("from_state", S), StructField("to_state", S)])
 
 SCHEMAS = {
@@ -81,6 +82,7 @@ SCHEMAS = {
     "scope_listings": SCOPE_LISTINGS,
     "scope_clients": SCOPE_CLIENTS,
     "item_lines": ITEM_LINES,
+    "export_lines": EXPORT_LINES,
     "state_map": STATE_MAP,
 }
 

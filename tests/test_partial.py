@@ -104,3 +104,41 @@ def test_validation_sees_the_scope_alone(spark, tables, scratch):
     assert ("shapes", "SEGMENT#MEDIA", "rows") not in got
     missing = spark.read.json(f"{scratch}/ae/20250101T000000Z/missing").collect()
     assert [(r.catalog_id, r.segment) for r in missing] == [("AE#1", "SEGMENT#STATE")]
+
+
+def export_line(n, segment, day, listing="1", **attributes):
+    """A made-up export line; every attribute comes with its type tag."""
+    item = {"listing_id": {"S": listing}, "segment": {"S": f"SEGMENT#{segment}"}, "updated_at": {"S": f"2024-01-0{day}T00:00:00Z"}}
+    return n, "f1", json.dumps({"Item": item | attributes})
+
+
+def test_a_rebuilt_search_table_comes_from_the_export_lines_alone(spark, tables, scratch):
+    image = {"M": {"original": {"M": {"url": {"S": "a"}, "height": {"N": "3"}, "width": {"N": "4"}}}, "watermarked": {"NULL": True}}}
+    lines = [
+        export_line(1, "METADATA", 1, client_id={"S": "c1"}, version={"N": "7"}, web_ids={"L": [{"S": "w"}]}, reference={"NULL": True}),
+        export_line(2, "STATE", 1, data={"M": {"type": {"S": "LIVE"}}}), export_line(3, "STATE", 2, data={"S": '{"type": "draft"}'}),
+        export_line(4, "MEDIA", 1, client_id={"S": "c1"}, data={"M": {"images": {"L": [image]}}}),
+        export_line(5, "MEDIA", 1, listing="3", data={"M": {"images": {"L": [image] * 9}}}), export_line(6, "METADATA", 1, listing="2"),
+        (7, "f2", '{"Item": {"listing_id": {"S": "8"'), (8, "f2", '{"Item": {"listing_id": {"NULL": true}}}'), (9, "f3", '{"Item": [1]}'),
+        (10, "f3", "[]"), (11, "f3", None)]
+    lines += [(n + 20, *rest) for n, *rest in lines[:4]]
+    tables.export_lines = spark.createDataFrame(lines, "line_no long, export_file string, line string")
+    tables.state_map = spark.createDataFrame([("draft", "draft"), ("live", "live")], "from_state string, to_state string")
+    with pytest.raises(ScopeRequired):
+        partial.rebuild_search(tables, f"{scratch}/a")
+    once = partial.rebuild_search(tables, f"{scratch}/a", trace_id="t", limit=1500, clear=True)
+    found = {(r.PK, r.SK): r for r in once.collect()}
+    assert {k: r.country for k, r in found.items()} == {("1", DOC): "ae", ("1", MEDIA): "ae", ("2", DOC): "ae"}
+    listing, media = (json.loads(found["1", sk].data) for sk in (DOC, MEDIA))
+    assert (listing["client"], listing["reference"], listing["state"]["type"]) == ({"id": "c1"}, "1", "draft")
+    assert media["audit"]["trace_id"] == "t" and media["images"][0]["original"] == {"url": "a", "height": 3, "width": 4}
+    aside = spark.read.parquet(f"{scratch}/a/lines/quarantined=true").collect()
+    assert sorted((r.change_seq, r.export_file) for r in aside) == [(7, "f2"), (8, "f2"), (9, "f3"), (10, "f3"), (11, "f3")]
+    tables.search_rows = once
+    again = partial.rebuild_search(tables, f"{scratch}/b", trace_id="t", limit=1500, clear=True)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_no_lines_clear_the_country(spark, tables, scratch):
+    tables.export_lines = spark.createDataFrame([], "line_no long, export_file string, line string")
+    assert [r.country for r in partial.rebuild_search(tables, scratch + "/a", clear=True).collect()] == ["sa"]

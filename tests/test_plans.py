@@ -77,3 +77,8 @@ def test_cluster_profile_sizes_shuffles_for_large_inputs():
     assert int(CLUSTER_CONF["spark.sql.shuffle.partitions"]) >= 10_000
     assert int(CLUSTER_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) <= 512 << 20
     assert int(CLUSTER_CONF["spark.sql.files.maxPartitionBytes"]) <= 512 << 20
+
+
+def test_media_payloads_are_decoded_once(spark, sf0001):
+    ran = executed(jobs.media_documents(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"ArrowEvalPython", ran)) == 1
