@@ -7,6 +7,8 @@ keeps the time in proportion to the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,40 @@ CONTEXT = 40
 BETWEEN = r"^[^\p{L}\p{N}]*+(?:\p{L}{1,3}[^\p{L}\p{N}]++)?$"
 
 SPAN = "struct<start:int,end:int,near:boolean>"
+# Lists grow by copying, so long ones are made in parts of this length.
+PART = 256
+# Characters of the blocks that a text is cut into, so that no place in it is looked up from its beginning.
+BLOCK = 1024
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(items: Column, start: dict[str, Column], step: Callable[[Column, Column], dict[str, Column]], kind: str) -> Column:
+    """All that ``step`` puts into ``out`` on its way through a list; null adds nothing.
+
+    ``step`` gets the other values that it gave for the item before, at first
+    those of ``start``, and an item.  The time grows with the length of the list.
+    """
+    def struct(values: dict[str, Column]) -> Column:
+        return F.struct(*(v.alias(name) for name, v in values.items()))
+
+    def add(done: Column, item: Column) -> Column:
+        values = step(done, item)
+        found = values.pop("out")
+        return struct(values | {"out": F.when(found.isNotNull(), F.array_append(done["out"], found)).otherwise(done["out"])})
+
+    def add_part(done: Column, part: Column) -> Column:
+        empty = struct({name: done[name] for name in start} | {"out": F.array().cast(f"array<{kind}>")})
+        return _named(F.aggregate(part, empty, add), lambda p: struct(
+            {name: p[name] for name in start} | {"parts": F.array_append(done["parts"], p["out"])}))
+
+    parts = _named(items, lambda all_items: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(PART)), lambda at: F.slice(all_items, at, F.lit(PART))))
+    first = struct(start | {"parts": F.array().cast(f"array<array<{kind}>>")})
+    return F.flatten(F.aggregate(parts, first, add_part)["parts"])
 
 
 def _digits(value: Column) -> Column:
@@ -88,7 +124,7 @@ def _spans(text: Column, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
 
-    def place(done: Column, p: Column) -> Column:
+    def place(done: Column, p: Column) -> dict[str, Column]:
         start = done["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["value"]), F.lit(0))
         context = F.right(F.concat(done["before"], p["gap"]), F.lit(CONTEXT))
@@ -97,14 +133,11 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), near.alias("near"))
         keep = p["value"].isNotNull() & _confirmed(kind, p["value"])
         taken = F.left(p["value"], F.lit(1)) if ahead else p["value"]
-        return F.struct((start + 1 if ahead else end).alias("at"), end.alias("end"),
-                        F.right(F.concat(context, taken), F.lit(CONTEXT)).alias("before"), near.alias("near"),
-                        F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-    first = F.struct(F.lit(0).alias("at"), F.lit(0).alias("end"), F.lit("").alias("before"), F.lit(False).alias("near"), none.alias("spans"))
-    placed = F.aggregate(pairs, first, place)["spans"]
-    scored = F.transform(F.when(text.rlike(hint), placed).otherwise(none), lambda s: F.struct(
+        return {"at": start + 1 if ahead else end, "end": end, "before": F.right(F.concat(context, taken), F.lit(CONTEXT)),
+                "near": near, "out": F.when(keep, span)}
+
+    placed = _fold(pairs, {"at": F.lit(0), "end": F.lit(0), "before": F.lit(""), "near": F.lit(False)}, place, SPAN)
+    scored = F.transform(F.when(text.rlike(hint), placed).otherwise(F.array().cast(f"array<{SPAN}>")), lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         F.when(s["near"], beside).otherwise(plain).alias("score")))
     return scored if kind in BASE else F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
@@ -132,15 +165,20 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     sort_key = F.array_sort(F.transform(found, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def cut(done: Column, s: Column) -> Column:
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, end - start)
+
+    def cut(blocks: Column, done: Column, s: Column) -> dict[str, Column]:
         fresh = s["start"] >= done["at"]
-        piece = F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(fresh, F.array_append(done["parts"], piece))
-                        .otherwise(done["parts"]).alias("parts"))
+        piece = F.concat(between(blocks, done["at"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        return {"at": F.greatest(done["at"], s["end"]), "out": F.when(fresh, piece)}
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(sort_key, start, cut, lambda d: F.concat(
-        F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
+    rest = F.substring(text, F.array_max(F.transform(found, lambda s: s["end"])) + 1, F.length(text))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    pieces = _named(blocks, lambda b: _fold(sort_key, {"at": F.lit(0)}, lambda done, s: cut(b, done, s), "string"))
+    clean = F.concat(F.array_join(pieces, ""), rest)
     return find_spans(docs, text_col, found).withColumn(
         text_col, F.when(F.size(found) > 0, clean).otherwise(text)).drop(found)
 

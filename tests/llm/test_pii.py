@@ -69,3 +69,10 @@ def test_every_number_of_a_list_has_the_context_of_the_list(spark):
         assert [s["kind"] for s in r.pii] == ["ssn"] * r.numbers, r.text
     accounts = "iban DE89 3704 0044 0532 0130 00, BE68 5390 0754 7034, DE89 3704 0044 0532 0130 00"  # published examples
     assert [s["score"] for s in pii.find_spans(spark.createDataFrame([(accounts,)], "text string")).first().pii] == [1.0] * 3
+
+
+def test_long_lists_and_texts_keep_every_span(spark):
+    text = "".join(f"é{'x y ' * (n % 7)}😀 u{n}@ex.org" for n in range(900))  # made-up addresses, over several parts and blocks
+    docs = spark.createDataFrame([(text,)], "text string")
+    assert [(s["kind"], s["start"], s["end"]) for s in pii.find_spans(docs).first().pii] == plain_spans(text)
+    assert pii.redact(docs).first().text == re.sub(r"u[0-9]+@ex\.org", "[EMAIL]", text)
