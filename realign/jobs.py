@@ -707,10 +707,7 @@ def reference_presence(spark: SparkSession, base: str, country: str = COUNTRY) -
 def sample_failures(spark: SparkSession, base: str, country: str = COUNTRY) -> DataFrame:
     """Deterministic samples of missing pairs, missing media and state mismatches."""
     t = _t(spark, base)
-    ids = V.reconcile_ids(t.listing_rows, t.catalog_rows, country)
-    media = V.diff_media(t.listing_rows, t.search_rows, country.lower(), state_map=t.state_map)
-    pairs = V.state_pairs(t.listing_rows, t.catalog_rows, t.state_map, country)
-    return V.sample_failures(ids, media, pairs, country=country)
+    return V.sample_failures(V.listing_failures(t.listing_rows, t.catalog_rows, t.search_rows, t.state_map, country))
 
 
 def image_total(spark: SparkSession, base: str) -> DataFrame:

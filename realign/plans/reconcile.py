@@ -8,12 +8,12 @@ and reports that share inputs read and shuffle them once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from realign.functions.keys import MIGRATED_SEGMENTS, prefix_id, seg, strip_prefix
 from realign.functions.times import instant
-from realign.operators.latest import entity_rows, keyed_rows
+from realign.operators.latest import ENTITY_PRIORITY, entity_rows, keyed_rows
 from realign.plans.documents import (
     CATALOG_SK, MEDIA_SK, attribute_fields, media_view, price_fields, with_state,
 )
@@ -463,7 +463,6 @@ def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
     sections) and the state join.  TOTAL rows come from a window over the
     few per-segment rows rather than from a second pass over the data.
     """
-    from pyspark.sql import Window
     ids = reconcile_ids(rows, catalog, country).groupBy("segment").agg(
         F.count(F.lit(1)).alias("expected"), F.count_if("present").alias("present"))
     shapes = _shapes()
@@ -517,19 +516,48 @@ def validation_report(rows: DataFrame, catalog: DataFrame, state_map: DataFrame,
     return sections.unionByName(state_rows)
 
 
-def sample_failures(ids: DataFrame, media_diff: DataFrame, pairs: DataFrame,
-                    missing_pairs: int = 500, missing_media: int = 10, state_mismatches: int = 200,
-                    country: str = "AE") -> DataFrame:
-    """Deterministic samples: smallest missing pairs, missing media listings and state mismatches."""
-    a = ids.where(~F.col("present")).select(
-        F.lit("missing_pair").alias("kind"),
-        F.concat_ws("|", "catalog_id", "segment").alias("id")).orderBy("id").limit(missing_pairs)
-    b = media_diff.where(~F.col("present")).select(
-        F.lit("missing_media").alias("kind"), F.col("listing_id").alias("id")).orderBy("id").limit(missing_media)
-    c = pairs.where("differs").select(
-        F.lit("state_mismatch").alias("kind"),
-        prefix_id(country, "listing_id").alias("id")).orderBy("id").limit(state_mismatches)
-    return a.unionByName(b).unionByName(c)
+def listing_failures(rows: DataFrame, catalog: DataFrame, search: DataFrame, state_map: DataFrame,
+                     country: str = "AE") -> DataFrame:
+    """``(kind, id)`` of every missing catalog item, missing media document and state mismatch.
+
+    Each table is read once and reduced to a row per listing before they are joined.
+    """
+    held = {s: F.col(s.lower()) for s in ENTITY_PRIORITY}
+    expected = F.array_compact(F.array(*(F.when(held[s].isNotNull(), seg(s)) for s in ENTITY_PRIORITY if seg(s) in SIX)))
+    source = entity_rows(rows, {s: ("data", "state_type") if s == "STATE" else ("change_seq",) for s in ENTITY_PRIORITY}).select(
+        "listing_id", expected.alias("expected"), held["MEDIA"].isNotNull().alias("has_media"), held["STATE"].isNotNull().alias("has_state"),
+        F.col("state.state_type").alias("_type"), payload_rule("decode", F.col("state.data"), F.lit(seg("STATE"))).alias("_plain"))
+    source = translate_states(source.withColumn("_raw", state_fields(F.col("_plain"), F.col("_type"))[0]), "_raw", "source_state", state_map)
+    is_state = F.col("segment") == seg("STATE")
+    state = F.lower(F.coalesce(F.col("state_type"), F.get_json_object("data", "$.type")))
+    target = target_in_country(catalog, country).groupBy(strip_prefix(country, "catalog_id").alias("listing_id")).agg(
+        F.collect_set("segment").alias("written"), F.max(F.when(is_state, state)).alias("target_state"))
+    media = media_docs(search, country).select(F.col("PK").alias("listing_id"), F.lit(True).alias("media_found")).distinct()
+    both = source.join(target, "listing_id", "left").join(media, "listing_id", "left")
+
+    def failure(kind: str, id_: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), id_.alias("id"))
+
+    catalog_id = prefix_id(country, "listing_id")
+    written = F.coalesce("written", F.array().cast("array<string>"))
+    same_state = F.coalesce(F.lower("source_state") == F.col("target_state"), F.lit(False))
+    others = F.array_compact(F.array(
+        F.when(F.col("has_media") & F.col("media_found").isNull(), failure("missing_media", F.col("listing_id"))),
+        F.when(F.col("has_state") & F.array_contains(written, seg("STATE")) & ~same_state, failure("state_mismatch", catalog_id))))
+    missing = F.transform(F.array_except("expected", written), lambda s: failure("missing_pair", F.concat_ws("|", catalog_id, s)))
+    return both.select(F.inline(F.concat(missing, others)))
+
+
+# How many failures of each kind a sample holds.
+SAMPLE_SIZES = {"missing_pair": 500, "missing_media": 10, "state_mismatch": 200}
+
+
+def sample_failures(failures: DataFrame, sizes: dict[str, int] = SAMPLE_SIZES) -> DataFrame:
+    """The smallest ids of each kind of :func:`listing_failures`, in text order."""
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("id"))
+    size = F.create_map(*(F.lit(v) for pair in sizes.items() for v in pair))[F.col("kind")]
+    return failures.withColumn("_place", place).where(F.col("_place") <= max(sizes.values())).where(
+        F.col("_place") <= size).drop("_place")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

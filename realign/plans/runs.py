@@ -212,7 +212,7 @@ def run_validation(spark: SparkSession, base: str, prefix: str, country: str = "
         .orderBy(F.col("state").asc_nulls_first()),
         "missing": ids.where("not present").select("catalog_id", "segment"),
         "state_mismatches": pairs.where("differs").select("listing_id", "source_state", "target_state"),
-        "samples": V.sample_failures(ids, media, pairs, country=country),
+        "samples": V.sample_failures(V.listing_failures(t.listing_rows, t.catalog_rows, t.search_rows, t.state_map, country)),
         "resync": docs.where("needs_resync").select(F.lit("catalog").alias("kind"), "listing_id")
         .unionByName(media.where("needs_resync").select(F.lit("media").alias("kind"), "listing_id")),
     }

@@ -82,3 +82,10 @@ def test_cluster_profile_sizes_shuffles_for_large_inputs():
 def test_media_payloads_are_decoded_once(spark, sf0001):
     ran = executed(jobs.media_documents(spark, sf0001)).split("== Initial Plan ==")[0]
     assert len(re.findall(r"ArrowEvalPython", ran)) == 1
+
+
+def test_failure_samples_read_each_table_once(spark, sf0001):
+    ran = executed(jobs.sample_failures(spark, sf0001)).split("== Initial Plan ==")[0]
+    scans = [line for line in ran.splitlines() if "FileScan" in line]
+    assert all(sum(table in line for line in scans) == 1 for table in ("listing_rows", "catalog_rows", "search_rows"))
+    assert "WindowGroupLimit" in ran and len(re.findall("ArrowEvalPython", ran)) == 1
