@@ -6,7 +6,7 @@ from hypothesis import given, strategies as st
 from pyspark.sql import functions as F
 
 from realign.functions import payload as P
-from realign.functions.payload_udfs import payload_rule
+from realign.functions.payload_udfs import RULES, payload_rule
 
 PLAIN = {"type": "live", "reasons": [{"ar": "x", "en": "y"}], "size": 12}
 
@@ -201,3 +201,15 @@ def test_members_that_look_like_tags_stay_behind_a_tag():
     assert P.to_text(P.decode('{"M":{"x":{"M":{"S":{"S":"k"}}},"y":{"L":[{"N":"1"}]}}}')) == '{"x":{"S":"k"},"y":[1]}'
     deep = json.dumps({"struct": json.dumps({"M": {"struct": {"M": {"a": {"S": "b"}}}, "array": {"NULL": True}}}), "array": None})
     assert P.to_text(P.decode(json.dumps(deep), "SEGMENT#PRICE")) == '{"a":"b"}'
+
+
+def test_a_worker_holds_few_of_many_long_payloads(spark, monkeypatch):
+    def memory(_segment, _text):
+        with open("/proc/self/statm") as f:
+            return str(int(f.read().split()[1]) * 4096)
+
+    monkeypatch.setitem(RULES, "memory", memory)
+    n, size = 6000, 64 << 10
+    rows = spark.range(0, n, 1, 1).select(F.concat(F.repeat(F.lit("x"), size), F.col("id").cast("string")).alias("data"))
+    held = rows.select(payload_rule("memory", "data", by_row=True).cast("long").alias("b")).agg(F.max("b")).first()[0]
+    assert held < n * size

@@ -89,3 +89,8 @@ def test_failure_samples_read_each_table_once(spark, sf0001):
     scans = [line for line in ran.splitlines() if "FileScan" in line]
     assert all(sum(table in line for line in scans) == 1 for table in ("listing_rows", "catalog_rows", "search_rows"))
     assert "WindowGroupLimit" in ran and len(re.findall("ArrowEvalPython", ran)) == 1
+
+
+def test_document_comparisons_hand_over_payloads_by_row(spark, sf0001):
+    ran = executed(jobs.reconcile_summary(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert re.findall(r"\w+EvalPython", ran) == ["BatchEvalPython"]
