@@ -92,5 +92,6 @@ def test_failure_samples_read_each_table_once(spark, sf0001):
 
 
 def test_document_comparisons_hand_over_payloads_by_row(spark, sf0001):
-    ran = executed(jobs.reconcile_summary(spark, sf0001)).split("== Initial Plan ==")[0]
-    assert re.findall(r"\w+EvalPython", ran) == ["BatchEvalPython"]
+    for job in (jobs.reconcile_summary, jobs.count_flags):
+        ran = executed(job(spark, sf0001)).split("== Initial Plan ==")[0]
+        assert re.findall(r"\w+EvalPython", ran) == ["BatchEvalPython"], job.__name__
